@@ -3,7 +3,8 @@
 All folders come from the session so that a cluster can point them at shared
 storage.  ``spark.checkpoint.dir`` is where lineage is cut; job outputs go to
 ``sparsefeat.output.dir`` when it is set, else to a folder beside the
-checkpoints.
+checkpoints.  Without either setting, both fall back to folders under the
+session's ``spark.sql.warehouse.dir``.
 """
 
 from __future__ import annotations
@@ -24,15 +25,19 @@ DEFAULT_MAX_DENSE_WEIGHTS = 50_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder, registered with the context."""
+    """The session's reliable checkpoint folder, registered with the context.
+
+    ``spark.checkpoint.dir`` names it; when that is unset, a folder under the
+    session's table warehouse (``spark.sql.warehouse.dir``) is used.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = warehouse.rstrip("/") + "/sparsefeat-checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -41,7 +46,9 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if root:
         return root.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        configured = spark.conf.get("spark.sql.warehouse.dir")
     return configured.rstrip("/") + "/sparsefeat-tables"
 
 

@@ -52,17 +52,21 @@ def hash_mapping(obs: DataFrame, num_buckets: int, keys: list[str]) -> DataFrame
             .select(*keys, "token", digest_bucket(F.md5("token"), num_buckets).alias("bucket")))
 
 
+def _tag_with_size(n: int):
+    def tag(e):
+        return F.struct(F.lit(int(n)).alias("num_buckets"), e.getField("bucket").alias("bucket"),
+                        e.getField("count").alias("count"))
+    return tag
+
+
 def bucket_comparison(obs: DataFrame, sizes: list[int], keys: list[str]) -> DataFrame:
     """One row per ``(row, num_buckets, bucket)`` holding tokens, with the token count."""
     staged = obs.select(*keys, digests_of(tokens_of(F.col("feats"))).alias("_d"))
     per_size = []
     for n in sizes:
         indices, values = counts_of_sorted(buckets_of(F.col("_d"), n))
-        per_size.append(F.transform(
-            F.arrays_zip(indices.alias("bucket"), values.alias("count")),
-            lambda e, n=n: F.struct(F.lit(int(n)).alias("num_buckets"),
-                                    e.getField("bucket").alias("bucket"),
-                                    e.getField("count").alias("count"))))
+        per_size.append(F.transform(F.arrays_zip(indices.alias("bucket"), values.alias("count")),
+                                    _tag_with_size(n)))
     return (staged.select(*keys, F.explode(F.concat(*per_size)).alias("_e"))
             .select(*keys, "_e.num_buckets", "_e.bucket", "_e.count"))
 

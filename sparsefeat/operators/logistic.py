@@ -34,6 +34,16 @@ from pyspark.sql import functions as F
 from sparsefeat.config import max_dense_weights
 
 INTERCEPT_IDX = -1
+# Stored entries per training partition; smaller inputs use fewer, larger tasks.
+ENTRIES_PER_PARTITION = 2_000_000
+# Up to this many partial-gradient values are summed in the Spark driver;
+# beyond it the partials are combined by a shuffle on the index.
+DRIVER_SUM_LIMIT = 4_000_000
+
+
+def training_partitions(nnz: int, current: int) -> int:
+    """Partitions for the persisted training vectors: about 2M entries each."""
+    return max(1, min(current, -(-nnz // ENTRIES_PER_PARTITION)))
 
 
 class TrainingDataError(ValueError):
@@ -138,13 +148,20 @@ def train_logistic(df: DataFrame, size: int, iterations: int = 50, step: float =
             F.count(F.when(~F.col("label").isin(0.0, 1.0) | F.col("label").isNull(), 1))
             .alias("bad"),
             F.max(F.array_max("indices")).alias("hi"),
-            F.min(F.array_min("indices")).alias("lo")).first()
+            F.min(F.array_min("indices")).alias("lo"),
+            F.sum(F.size("indices")).alias("nnz")).first()
         if check["n"] == 0:
             raise TrainingDataError("no training rows")
         if check["bad"]:
             raise TrainingDataError(f"{check['bad']} training rows have a label other than 0 or 1")
         if check["hi"] is not None and (check["hi"] >= size or check["lo"] < 0):
             raise TrainingDataError(f"vector index outside [0, {size})")
+        parts = training_partitions(int(check["nnz"] or 0), data.rdd.getNumPartitions())
+        if parts < data.rdd.getNumPartitions():
+            packed = data.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+            packed.count()
+            data.unpersist()
+            data = packed
         n = float(check["n"])
         w = np.zeros(size + 1)
         w[size] = 1.0 if intercept else 0.0
@@ -153,11 +170,15 @@ def train_logistic(df: DataFrame, size: int, iterations: int = 50, step: float =
         for t in range(1, iterations + 1):
             bc = sc.broadcast(w)
             kernel = _gradient_kernel(bc, size, values is not None)
-            sums = (data.mapInArrow(kernel, "idx int, g double")
-                    .groupBy("idx").agg(F.sum("g").alias("g")).toArrow())
+            partials = data.mapInArrow(kernel, "idx int, g double")
+            if parts * (size + 1) <= DRIVER_SUM_LIMIT:
+                # Few partitions: add their sparse partial sums in the Spark driver.
+                sums = partials.toArrow()
+            else:
+                sums = partials.groupBy("idx").agg(F.sum("g").alias("g")).toArrow()
             bc.unpersist()
-            g = np.zeros(size + 1)
-            g[sums.column("idx").to_numpy()] = sums.column("g").to_numpy()
+            g = np.bincount(sums.column("idx").to_numpy(), weights=sums.column("g").to_numpy(),
+                            minlength=size + 1)
             g /= n
             if not intercept:
                 g[size] = 0.0

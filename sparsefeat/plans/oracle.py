@@ -1,0 +1,3 @@
+"""Reference SQL for the jobs, runnable in DuckDB over the input tables as views."""
+
+ORACLE_SQL: dict[str, str] = {}
