@@ -76,3 +76,16 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-partitioned input over the cluster before heavy per-row work.
+
+    A scan of a few large files can yield fewer partitions than there are
+    cores; then the rows are redistributed round-robin.  A scan that already
+    has at least one partition per core is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

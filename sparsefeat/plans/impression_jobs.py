@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparsefeat.config import run_dir, write_table
+from sparsefeat.config import run_dir, spread, write_table
 from sparsefeat.functions.loss import log_loss
 from sparsefeat.operators.dictionary import (PAIR, Dictionary, checked_dictionary,
                                              dictionary_stats, distinct_features, fit_dictionary)
@@ -52,26 +52,19 @@ def approx_feature_cardinality(spark: SparkSession, data_dir: str,
                                rsd: float = 0.01) -> DataFrame:
     """Approximate distinct values per field (HyperLogLog++), exact impression count.
 
-    Copies of an impression are identical, so they do not change the distinct
-    values; each field is sketched on its raw column in one pass, and a NULL
-    adds the empty category exactly.  ``''`` in a text field and NULL are one
-    category, so for text fields the NULLs are folded into ``''`` first.
+    Copies of an impression are identical and do not change the distinct
+    values, so the sketch reads the raw rows without de-duplication.  Each
+    pair is folded to a 64-bit hash, and one sketch per feature id is built
+    with partial aggregation: the shuffle carries a fixed-size sketch per
+    partition and feature, whatever the number of distinct values.
     """
     imps = read_table(spark, data_dir, "impressions")
     rows = imps.select("imp_id").distinct().count()
-    aggs = []
-    for name in src.COUNT_FIELDS:
-        aggs.append((F.approx_count_distinct(name, rsd)
-                     + F.max(F.col(name).isNull().cast("int"))).alias(name))
-    for name in src.CATEGORY_FIELDS:
-        aggs.append(F.approx_count_distinct(src.field_value(name), rsd).alias(name))
-    wide = imps.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(k).cast("int").alias("feature_id"),
-                 F.col(name).cast("double").alias("distinct_estimate"))
-        for k, name in enumerate(src.FEATURE_FIELDS)]))
-    return wide.select(stacked.alias("_s")).select(
-        "_s.feature_id", "_s.distinct_estimate", F.lit(rows).cast("bigint").alias("rows"))
+    pairs = spread(imps.select(*src.FEATURE_FIELDS)).select(F.inline(src.pairs_column()))
+    return pairs.groupBy("feature_id").agg(
+        F.approx_count_distinct(F.xxhash64("value"), rsd).cast("double")
+        .alias("distinct_estimate")).select(
+        "feature_id", "distinct_estimate", F.lit(rows).cast("bigint").alias("rows"))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str,
