@@ -24,8 +24,8 @@ class InvalidDictionaryError(ValueError):
 
 
 def pair_entries(obs: DataFrame, keys: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
-    """Long form: one row per distinct pair within each observation."""
-    return (obs.select(*keys, *carry, F.explode(F.array_distinct("feats")).alias("_p"))
+    """Long form: one row per pair of each observation (pairs are distinct per row)."""
+    return (obs.select(*keys, *carry, F.explode("feats").alias("_p"))
             .select(*keys, *carry, F.col("_p.feature_id").alias("feature_id"),
                     F.col("_p.value").alias("value")))
 

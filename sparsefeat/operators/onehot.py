@@ -23,7 +23,7 @@ class UnknownPairError(ValueError):
 def one_hot_indices(obs: DataFrame, dictionary: Dictionary, keys: list[str],
                     carry: tuple[str, ...] = ()) -> DataFrame:
     """``keys, carry, indices``: ascending indices of the observation's known pairs."""
-    entries = (obs.select(*keys, *carry, F.explode_outer(F.array_distinct("feats")).alias("_p"))
+    entries = (obs.select(*keys, *carry, F.explode_outer("feats").alias("_p"))
                .select(*keys, *carry, F.col("_p.feature_id").alias("feature_id"),
                        F.col("_p.value").alias("value")))
     joined = lookup_join(entries, dictionary.table, PAIR, dictionary.size, "left")
@@ -40,7 +40,7 @@ def one_hot(obs: DataFrame, dictionary: Dictionary, keys: list[str],
 
 
 def missing_pairs(obs: DataFrame, dictionary: Dictionary, keys: list[str]) -> DataFrame:
-    entries = (obs.select(*keys, F.explode(F.array_distinct("feats")).alias("_p"))
+    entries = (obs.select(*keys, F.explode("feats").alias("_p"))
                .select(F.col("_p.feature_id").alias("feature_id"), F.col("_p.value").alias("value")))
     return lookup_join(entries, dictionary.table, PAIR, dictionary.size, "left_anti")
 

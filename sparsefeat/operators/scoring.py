@@ -100,7 +100,7 @@ def stored_model_dots(obs: DataFrame, keys: list[str], carry: tuple[str, ...],
     encodings = (["one_hot"] if has_one_hot else []) + [f"hashed:{n}" for n in hashed_sizes]
     parts = []
     if has_one_hot:
-        pairs = (obs.select(*keys, *carry, F.explode(F.array_distinct("feats")).alias("_p"))
+        pairs = (obs.select(*keys, *carry, F.explode("feats").alias("_p"))
                  .select(*keys, *carry, "_p.feature_id", "_p.value"))
         parts.append(lookup_join(pairs, dictionary.table, PAIR, dictionary.size, "inner")
                      .select(*keys, *carry, F.lit("one_hot").alias("enc"), "idx"))

@@ -112,7 +112,7 @@ def unseen_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: lines, distinct entries, entries missing from the dictionary, kept, empty."""
     lines = SplitLines.of(read_log_lines(spark, data_dir))
     dictionary = train_dictionary(lines)
-    staged = lines.lines.withColumn("_entries", F.size(F.array_distinct("feats")))
+    staged = lines.lines.withColumn("_entries", F.size("feats"))
     enc = one_hot_lines(staged, dictionary, ("split", "_entries"))
     return enc.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -128,7 +128,7 @@ def nnz_total(spark: SparkSession, data_dir: str) -> DataFrame:
     dictionary = train_dictionary(lines)
     indices, _ = hashing_ops.hashed_vector(F.col("feats"), HASH_BUCKETS)
     staged = lines.lines.select(*LINE_KEY, "split", "feats",
-                                F.size(F.array_distinct("feats")).alias("_pairs"),
+                                F.size("feats").alias("_pairs"),
                                 F.size(indices).alias("_hashed"))
     enc = one_hot_lines(staged, dictionary, ("split", "_pairs", "_hashed"))
     return enc.groupBy("split").agg(
@@ -325,7 +325,7 @@ def test_split_evaluation(spark: SparkSession, data_dir: str,
     lines, _, vectors, model, table = _train_one_hot(spark, data_dir, out)
     rate = label_rate(lines.split("train"))
     test = vectors.filter(F.col("split") == "test")
-    entries = (lines.split("test").select(*LINE_KEY, F.size(F.array_distinct("feats")).alias("_e")))
+    entries = (lines.split("test").select(*LINE_KEY, F.size("feats").alias("_e")))
     scored = _score(test, model, table).join(entries, LINE_KEY)
     kept = test.select(*LINE_KEY, F.size("indices").alias("_k"))
     return scored.join(kept, LINE_KEY).agg(
