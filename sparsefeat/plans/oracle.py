@@ -1,3 +1,31 @@
-"""Reference SQL for the jobs, runnable in DuckDB over the input tables as views."""
+"""Reference SQL of the jobs by query name, for DuckDB over the input tables as views."""
 
-ORACLE_SQL: dict[str, str] = {}
+from sparsefeat.plans import log_line_sql as lines
+
+ORACLE_SQL: dict[str, str] = {
+    "read_records": lines.READ_RECORDS_SQL,
+    "with_row_index": lines.ROW_INDEX_SQL,
+    "parse_records": lines.PARSED_RECORDS_SQL,
+    "random_split": lines.LINE_SPLITS_SQL,
+    "split_counts": lines.SPLIT_COUNTS_SQL,
+    "base_rate": lines.BASE_RATE_SQL,
+    "baseline_log_loss": lines.BASELINE_LOSS_SQL,
+    "distinct_features": lines.TRAIN_FEATURES_SQL,
+    "feature_cardinality": lines.TRAIN_CARDINALITY_SQL,
+    "fit_dictionary": lines.TRAIN_DICTIONARY_SQL,
+    "dictionary_lookup": lines.VALIDATION_LOOKUP_SQL,
+    "unseen_pair_counts": lines.UNSEEN_PAIRS_SQL,
+    "nnz_total": lines.NNZ_TOTAL_SQL,
+    "head_summary": lines.HEAD_SUMMARY_SQL,
+    "hashed_density_report": lines.HASHED_DENSITY_SQL,
+    "hash_collision_report": lines.HASH_COLLISIONS_SQL,
+    "line_quality_report": lines.LINE_QUALITY_SQL,
+    "quarantine_lines": lines.QUARANTINE_SQL,
+    "ingest_log_lines": lines.OBSERVATIONS_SQL,
+    "ingest_log_lines_stream": lines.OBSERVATIONS_SQL,
+    "build_hashed_training_set": lines.HASHED_TRAINING_SET_SQL,
+    "stream_hash_records": lines.HASHED_TRAINING_SET_SQL,
+    "stream_split_counts": lines.SPLIT_COUNTS_SQL,
+    "build_one_hot_training_set": lines.ONE_HOT_TRAINING_SET_SQL,
+    "one_hot_lines_with_vocab": lines.VOCAB_LINES_SQL,
+}
