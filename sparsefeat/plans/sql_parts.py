@@ -94,3 +94,61 @@ def hashed_vectors_cte(source: str, keys: str, carry: str, num_buckets: int,
     SELECT {keys}, list(bucket ORDER BY bucket) AS indices, list(cnt ORDER BY bucket) AS "values"
     FROM {name}_buckets GROUP BY ALL
 )"""
+
+
+def md5_bucket_any_sql(text_sql: str, n_sql: str) -> str:
+    """DuckDB expression: the same bucket with the bucket count as an SQL expression."""
+    digest = f"md5({text_sql})"
+    words = [f"('0x' || substr({digest}, {offset}, 8))::BIGINT" for offset in (1, 9, 17, 25)]
+    r = f"({words[0]} % {n_sql})"
+    for word in words[1:]:
+        r = f"(({r} * {TWO_32} + {word}) % {n_sql})"
+    return f"{r}::INTEGER"
+
+
+def _impression_pairs() -> str:
+    names = [f"i{k}" for k in range(1, 14)] + [f"c{k}" for k in range(1, 27)]
+    items = ", ".join(f"{{'feature_id': {k}::INTEGER, 'value': coalesce({n}::VARCHAR, '')}}"
+                      for k, n in enumerate(names))
+    return f"[{items}]"
+
+
+# One row per imp_id with its 39 pairs, long-form entries and the supplied vocab.
+IMPRESSIONS_CTE = f"""
+imps AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY imp_id) AS rn FROM impressions) WHERE rn = 1
+),
+obs AS (
+    SELECT imp_id, label::DOUBLE AS label, event_time, {_impression_pairs()} AS feats FROM imps
+),
+entries AS (
+    SELECT imp_id, label, event_time, p.feature_id AS feature_id, p.value AS value
+    FROM (SELECT imp_id, label, event_time, unnest(feats) AS p FROM obs)
+),
+vocab_entries AS (SELECT DISTINCT feature_id, value, idx::INTEGER AS idx FROM vocab)
+"""
+
+# Dot product of every impression with every stored model.
+STORED_DOTS_CTE = f"""
+tokens AS (SELECT DISTINCT imp_id, value || feature_id::VARCHAR AS token FROM entries),
+model_entries AS (
+    SELECT m.model_id, e.imp_id, v.idx
+    FROM entries e JOIN vocab_entries v USING (feature_id, value)
+    CROSS JOIN (SELECT model_id FROM models WHERE encoding = 'one_hot') m
+    UNION ALL
+    SELECT m.model_id, t.imp_id, {md5_bucket_any_sql('t.token', 'm.num_features')} AS idx
+    FROM tokens t CROSS JOIN (SELECT model_id, num_features FROM models WHERE encoding = 'hashed') m
+),
+model_dots AS (
+    SELECT e.model_id, e.imp_id, sum(w.weight) AS dot
+    FROM model_entries e LEFT JOIN model_weights w USING (model_id, idx)
+    GROUP BY e.model_id, e.imp_id
+),
+stored_dots AS (
+    SELECT m.model_id, o.imp_id, o.label, o.event_time, m.intercept,
+           coalesce(d.dot, 0.0) AS dot
+    FROM obs o CROSS JOIN models m
+    LEFT JOIN model_dots d ON d.model_id = m.model_id AND d.imp_id = o.imp_id
+)
+"""
