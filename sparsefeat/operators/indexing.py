@@ -31,17 +31,17 @@ def with_row_index(df: DataFrame, order_by: list[str], name: str = "row_index",
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order_by)
               .sortWithinPartitions(*order_by)
-              .withColumn("_pos", F.monotonically_increasing_id()))
+              .withColumn("_rix_pos", F.monotonically_increasing_id()))
     ranged = materialize(ranged)
     tagged = ranged.select(
         "*",
-        F.shiftrightunsigned(F.col("_pos"), 33).alias("_part"),
-        F.col("_pos").bitwiseAND(F.lit(_LOW_BITS)).alias("_local"))
+        F.shiftrightunsigned(F.col("_rix_pos"), 33).alias("_rix_part"),
+        F.col("_rix_pos").bitwiseAND(F.lit(_LOW_BITS)).alias("_rix_local"))
     # One row per partition: the window and the broadcast are bounded by n.
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = tagged.groupBy("_rix_part").agg(F.count(F.lit(1)).alias("_rix_n"))
+    before = Window.orderBy("_rix_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (tagged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, F.col("_offset") + F.col("_local"))
-            .drop("_pos", "_part", "_local", "_offset"))
+        "_rix_part", F.coalesce(F.sum("_rix_n").over(before), F.lit(0)).alias("_rix_offset"))
+    return (tagged.join(F.broadcast(offsets), "_rix_part")
+            .withColumn(name, F.col("_rix_offset") + F.col("_rix_local"))
+            .drop("_rix_pos", "_rix_part", "_rix_local", "_rix_offset"))

@@ -75,8 +75,8 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
                    F.monotonically_increasing_id().alias("_seq"),
                    F.col("value").alias("line"),
                    F.col("_metadata.file_modification_time").alias("received_at")))
-    indexed = with_row_index(raw, ["file_name", "_block", "_seq"], "_pos")
-    first = indexed.groupBy("file_name").agg(F.min("_pos").alias("_first"))
+    indexed = with_row_index(raw, ["file_name", "_block", "_seq"], "_index")
+    first = indexed.groupBy("file_name").agg(F.min("_index").alias("_first"))
     return (indexed.join(first, "file_name")
-            .select("file_name", (F.col("_pos") - F.col("_first") + 1).alias("line_no"),
+            .select("file_name", (F.col("_index") - F.col("_first") + 1).alias("line_no"),
                     "line", "received_at"))
