@@ -20,6 +20,8 @@ def counts_of_sorted(sorted_values: Column) -> tuple[Column, Column]:
 
     In a sorted array the count of ``v`` is ``last - first + 1``, with both
     positions found by ``array_position`` on the array and its reverse.
+    ``sorted_values`` should be a column reference: it is read once per
+    distinct value.
     """
     k = F.size(sorted_values)
     rev = F.reverse(sorted_values)
@@ -36,7 +38,7 @@ def from_entries(size: Column, entries: Column) -> tuple[Column, Column, Column]
 
     Entries are sorted by index and zero values dropped.
     """
-    kept = F.array_sort(F.filter(entries, lambda e: e.getField("value") != 0.0))
+    kept = F.sort_array(F.filter(entries, lambda e: e.getField("value") != 0.0))
     return (size.cast("int"),
             F.transform(kept, lambda e: e.getField("idx").cast("int")),
             F.transform(kept, lambda e: e.getField("value").cast("double")))

@@ -28,12 +28,12 @@ def digests_of(tokens: Column) -> Column:
 
 def buckets_of(digests: Column, num_buckets: int) -> Column:
     """Ascending buckets of the digests, with repeats."""
-    return F.array_sort(F.transform(digests, lambda d: digest_bucket(d, num_buckets)))
+    return F.sort_array(F.transform(digests, lambda d: digest_bucket(d, num_buckets)))
 
 
-def hashed_vector(feats: Column, num_buckets: int) -> tuple[Column, Column]:
-    """``(indices, values)`` of the count vector of ``feats``."""
-    return counts_of_sorted(buckets_of(digests_of(tokens_of(feats)), num_buckets))
+def hashed_indices(feats: Column, num_buckets: int) -> Column:
+    """Ascending distinct buckets of ``feats`` (the indices of its hashed vector)."""
+    return F.array_distinct(buckets_of(digests_of(tokens_of(feats)), num_buckets))
 
 
 def hash_features(obs: DataFrame, num_buckets: int, keys: list[str],
@@ -61,10 +61,13 @@ def _tag_with_size(n: int):
 
 def bucket_comparison(obs: DataFrame, sizes: list[int], keys: list[str]) -> DataFrame:
     """One row per ``(row, num_buckets, bucket)`` holding tokens, with the token count."""
+    # Sorted buckets are staged as columns: the count expressions read each
+    # several times, and a column is not recomputed per read.
     staged = obs.select(*keys, digests_of(tokens_of(F.col("feats"))).alias("_d"))
+    staged = staged.select(*keys, *[buckets_of(F.col("_d"), n).alias(f"_b{n}") for n in sizes])
     per_size = []
     for n in sizes:
-        indices, values = counts_of_sorted(buckets_of(F.col("_d"), n))
+        indices, values = counts_of_sorted(F.col(f"_b{n}"))
         per_size.append(F.transform(F.arrays_zip(indices.alias("bucket"), values.alias("count")),
                                     _tag_with_size(n)))
     return (staged.select(*keys, F.explode(F.concat(*per_size)).alias("_e"))

@@ -28,7 +28,7 @@ def one_hot_indices(obs: DataFrame, dictionary: Dictionary, keys: list[str],
                        F.col("_p.value").alias("value")))
     joined = lookup_join(entries, dictionary.table, PAIR, dictionary.size, "left")
     return joined.groupBy(*keys, *carry).agg(
-        F.array_sort(F.collect_set("idx")).alias("indices"))
+        F.sort_array(F.collect_set("idx")).alias("indices"))
 
 
 def one_hot(obs: DataFrame, dictionary: Dictionary, keys: list[str],

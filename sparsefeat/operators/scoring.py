@@ -89,7 +89,7 @@ def _encoding_key(encoding, num_features):
 
 def stored_model_dots(obs: DataFrame, keys: list[str], carry: tuple[str, ...],
                       dictionary: Dictionary, models: DataFrame, model_weights: DataFrame,
-                      model_rows: list) -> DataFrame:
+                      model_rows: list, weight_rows: int | None = None) -> DataFrame:
     """``model_id, keys, carry, intercept, dot`` for every model and observation.
 
     A one-hot model reads the dictionary index of each distinct pair found; a
@@ -120,7 +120,8 @@ def stored_model_dots(obs: DataFrame, keys: list[str], carry: tuple[str, ...],
     model_keys = models.select("model_id", "intercept",
                                _encoding_key(F.col("encoding"), F.col("num_features")).alias("enc"))
     per_model = entries.join(F.broadcast(model_keys), "enc")
-    weight_rows = model_weights.count()
+    if weight_rows is None:
+        weight_rows = model_weights.count()
     weighted = lookup_join(per_model, model_weights.select("model_id", "idx", "weight"),
                            ["model_id", "idx"], weight_rows, "left")
     return weighted.groupBy("model_id", *keys, *carry, "intercept").agg(
@@ -129,8 +130,9 @@ def stored_model_dots(obs: DataFrame, keys: list[str], carry: tuple[str, ...],
 
 def stored_model_scores(obs: DataFrame, keys: list[str], carry: tuple[str, ...],
                         dictionary: Dictionary, models: DataFrame, model_weights: DataFrame,
-                        model_rows: list) -> DataFrame:
+                        model_rows: list, weight_rows: int | None = None) -> DataFrame:
     """``model_id, keys, carry, p`` with ``p = sigmoid(clamp(dot + intercept))``."""
-    dots = stored_model_dots(obs, keys, carry, dictionary, models, model_weights, model_rows)
+    dots = stored_model_dots(obs, keys, carry, dictionary, models, model_weights, model_rows,
+                             weight_rows)
     return dots.select("model_id", *keys, *carry,
                        clamped_sigmoid(F.col("dot") + F.col("intercept")).alias("p"))

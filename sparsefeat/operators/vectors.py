@@ -30,7 +30,7 @@ def weights_vector(models: DataFrame, model_weights: DataFrame) -> DataFrame:
     """Each model's weights as one canonical sparse vector (zero weights left out)."""
     nonzero = model_weights.filter(F.col("weight") != 0.0)
     grouped = nonzero.groupBy("model_id").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("idx").cast("int").alias("idx"),
+        F.sort_array(F.collect_list(F.struct(F.col("idx").cast("int").alias("idx"),
                                              F.col("weight").alias("weight")))).alias("_e"))
     return (models.select("model_id", "intercept", F.col("num_features").cast("int").alias("size"))
             .join(grouped, "model_id", "left")

@@ -126,7 +126,7 @@ def nnz_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: distinct pairs, one-hot non-zeros and hashed non-zeros."""
     lines = SplitLines.of(read_log_lines(spark, data_dir))
     dictionary = train_dictionary(lines)
-    indices, _ = hashing_ops.hashed_vector(F.col("feats"), HASH_BUCKETS)
+    indices = hashing_ops.hashed_indices(F.col("feats"), HASH_BUCKETS)
     staged = lines.lines.select(*LINE_KEY, "split", "feats",
                                 F.size("feats").alias("_pairs"),
                                 F.size(indices).alias("_hashed"))
@@ -148,7 +148,7 @@ def head_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: hashed non-zeros of the first 20 lines, positives of the first 100."""
     lines = SplitLines.of(read_log_lines(spark, data_dir)).lines
     head = first_rows(lines, "split", LINE_KEY, 100)
-    indices, _ = hashing_ops.hashed_vector(F.col("feats"), HASH_BUCKETS)
+    indices = hashing_ops.hashed_indices(F.col("feats"), HASH_BUCKETS)
     return head.groupBy("split").agg(
         F.coalesce(F.sum(F.when(F.col("_rank") <= 20, F.size(indices))), F.lit(0))
         .cast("bigint").alias("nnz_first_20"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 def clean_pairs(feats: Column) -> Column:
     """Pairs with a feature id, a NULL value as ``''``, sorted; a NULL list gives []."""
     kept = F.filter(F.coalesce(feats, F.array()), lambda p: p.getField("feature_id").isNotNull())
-    return F.array_sort(F.transform(
+    return F.sort_array(F.transform(
         kept, lambda p: F.struct(p.getField("feature_id").cast("int").alias("feature_id"),
                                  F.coalesce(p.getField("value"), F.lit("")).alias("value"))))
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparsefeat.sources.tables import one_per_key
+
 COUNT_FIELDS = [f"i{k}" for k in range(1, 14)]
 CATEGORY_FIELDS = [f"c{k}" for k in range(1, 27)]
 FEATURE_FIELDS = COUNT_FIELDS + CATEGORY_FIELDS
@@ -29,7 +31,7 @@ def pairs_column() -> Column:
 
 def distinct_impressions(impressions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``imp_id`` over the label, the feature fields and ``keep``."""
-    return impressions.select("imp_id", "label", *keep, *FEATURE_FIELDS).dropDuplicates(["imp_id"])
+    return one_per_key(impressions.select("imp_id", "label", *keep, *FEATURE_FIELDS), ["imp_id"])
 
 
 def impressions_to_observations(impressions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparsefeat.sources.tables import one_per_key
 from sparsefeat.functions.records import fields, label_of, pairs_of, strip_one_cr, to_record
 
 LINE_KEY = ["file_name", "line_no"]
@@ -17,7 +18,7 @@ LINE_KEY = ["file_name", "line_no"]
 
 def distinct_lines(log_lines: DataFrame) -> DataFrame:
     """One row per ``(file_name, line_no)``."""
-    return log_lines.dropDuplicates(LINE_KEY)
+    return one_per_key(log_lines, LINE_KEY)
 
 
 def read_records(log_lines: DataFrame) -> DataFrame:

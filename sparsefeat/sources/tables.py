@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -11,3 +12,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep one row per key (copies of a delivered record are identical).
+
+    An aggregate that carries the other columns as one struct: a single
+    shuffle on the key with map-side combining, cheaper than dropping
+    duplicates column by column.
+    """
+    others = [c for c in df.columns if c not in keys]
+    if not others:
+        return df.distinct()
+    return (df.groupBy(*keys).agg(F.any_value(F.struct(*others)).alias("_row"))
+            .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]))

@@ -58,10 +58,11 @@ class StoredModels:
         self.models = models
         self.weights = model_weights
         self.rows = require_valid_models(models, model_weights, self.vocab.size)
+        self.weight_rows = model_weights.count()
 
     def score(self, obs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         return stored_model_scores(obs, KEY, carry, self.vocab, self.models, self.weights,
-                                   self.rows)
+                                   self.rows, self.weight_rows)
 
 
 def stream_score_impressions(spark: SparkSession, landing_dir: str, schema, models: StoredModels,

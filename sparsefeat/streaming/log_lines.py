@@ -40,9 +40,11 @@ def ingest_log_lines_stream(spark: SparkSession, landing_dir: str, table_dir: st
                             wait: bool = True) -> StreamingQuery:
     """Upsert valid lines into ``table_dir/observations``; rejected lines into quarantine."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         valid, rejected = observations_of(batch)
         write_batch(valid, f"{table_dir}/observations", batch_id)
         write_batch(rejected, f"{table_dir}/quarantine", batch_id)
+        batch.unpersist()
 
     query = _start(read_log_stream(spark, landing_dir, max_files_per_trigger), handle,
                    checkpoint, "ingest_log_lines_stream")
