@@ -88,12 +88,12 @@ def feature_rows_model_report(spark: SparkSession, data_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     """One-hot click model on labelled feature_rows, with baseline and model loss per split.
 
-    The ragged rows carry many rare pairs, so a smaller step (1.0) than the
-    click-log default keeps the descent from overfitting them in 50 steps.
+    The project's settings (50 iterations, step 10, L2 1e-6) apply; on the
+    larger tables they give the lowest held-out loss among the steps tried.
     """
     out = out_dir or run_dir(spark, "feature_rows_model_report")
     return fitted_model_report(_rows(spark, data_dir), "row_id", out,
-                               ("train", "validation", "test"), step=1.0)
+                               ("train", "validation", "test"), step=10.0)
 
 
 def documents_quality_model(spark: SparkSession, data_dir: str,
