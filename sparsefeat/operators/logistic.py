@@ -34,15 +34,16 @@ from pyspark.sql import functions as F
 from sparsefeat.config import max_dense_weights
 
 INTERCEPT_IDX = -1
-# Stored entries per training partition; smaller inputs use fewer, larger tasks.
-ENTRIES_PER_PARTITION = 2_000_000
+# Stored entries per training partition: a small input is packed into fewer
+# tasks, which cuts per-iteration overhead; a large one keeps its partitions.
+ENTRIES_PER_PARTITION = 500_000
 # Up to this many partial-gradient values are summed in the Spark driver;
 # beyond it the partials are combined by a shuffle on the index.
 DRIVER_SUM_LIMIT = 4_000_000
 
 
 def training_partitions(nnz: int, current: int) -> int:
-    """Partitions for the persisted training vectors: about 2M entries each."""
+    """Partitions for the persisted training vectors: about 500k entries each, never more than now."""
     return max(1, min(current, -(-nnz // ENTRIES_PER_PARTITION)))
 
 
