@@ -27,9 +27,11 @@ def with_row_index(df: DataFrame, order_by: list[str], name: str = "row_index",
     The order key must be unique, so that the numbering does not depend on how
     the input is stored or partitioned.  Strings order by UTF-8 bytes.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order_by)
+    # Without an explicit count, adaptive execution may merge adjacent ranges;
+    # merged partitions keep their order, so the numbering is unchanged.
+    ranged = (df.repartitionByRange(num_partitions, *order_by) if num_partitions
+              else df.repartitionByRange(*order_by))
+    ranged = (ranged
               .sortWithinPartitions(*order_by)
               .withColumn("_rix_pos", F.monotonically_increasing_id()))
     ranged = materialize(ranged)
@@ -37,7 +39,8 @@ def with_row_index(df: DataFrame, order_by: list[str], name: str = "row_index",
         "*",
         F.shiftrightunsigned(F.col("_rix_pos"), 33).alias("_rix_part"),
         F.col("_rix_pos").bitwiseAND(F.lit(_LOW_BITS)).alias("_rix_local"))
-    # One row per partition: the window and the broadcast are bounded by n.
+    # One row per partition: the window and the broadcast are bounded by the
+    # number of partitions.
     counts = tagged.groupBy("_rix_part").agg(F.count(F.lit(1)).alias("_rix_n"))
     before = Window.orderBy("_rix_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -16,7 +16,7 @@ from sparsefeat.functions.loss import log_loss
 from sparsefeat.operators.dictionary import checked_dictionary
 from sparsefeat.operators.scoring import require_valid_models, stored_model_scores
 from sparsefeat.sources.impressions import impressions_to_observations
-from sparsefeat.streaming.sinks import read_batches, run_to_end, write_batch
+from sparsefeat.streaming.sinks import read_batches, run_to_end, start_query, write_batch
 
 KEY = ["imp_id"]
 
@@ -29,9 +29,11 @@ def read_impression_stream(spark: SparkSession, landing_dir: str, schema,
     return reader.parquet(landing_dir).dropDuplicates(KEY)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, name: str, wait: bool) -> StreamingQuery:
-    query = (stream.writeStream.queryName(name).foreachBatch(handler)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def _start(stream: DataFrame, handler, checkpoint: str, name: str, wait: bool,
+           state_partitions: int | None = None) -> StreamingQuery:
+    writer = (stream.writeStream.queryName(name).foreachBatch(handler)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    query = start_query(writer, stream.sparkSession, state_partitions)
     if wait:
         run_to_end(query)
     return query
@@ -39,7 +41,7 @@ def _start(stream: DataFrame, handler, checkpoint: str, name: str, wait: bool) -
 
 def ingest_impressions_stream(spark: SparkSession, landing_dir: str, schema, table_dir: str,
                               checkpoint: str, max_files_per_trigger: int | None = None,
-                              wait: bool = True) -> StreamingQuery:
+                              wait: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Upsert observations (label, 39 pairs, event_time) keyed by imp_id."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         obs = impressions_to_observations(batch, ("event_time",))
@@ -47,7 +49,7 @@ def ingest_impressions_stream(spark: SparkSession, landing_dir: str, schema, tab
                     f"{table_dir}/observations", batch_id)
 
     stream = read_impression_stream(spark, landing_dir, schema, max_files_per_trigger)
-    return _start(stream, handle, checkpoint, "ingest_impressions_stream", wait)
+    return _start(stream, handle, checkpoint, "ingest_impressions_stream", wait, state_partitions)
 
 
 class StoredModels:
@@ -68,19 +70,19 @@ class StoredModels:
 def stream_score_impressions(spark: SparkSession, landing_dir: str, schema, models: StoredModels,
                              table_dir: str, checkpoint: str,
                              max_files_per_trigger: int | None = None,
-                             wait: bool = True) -> StreamingQuery:
+                             wait: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Write ``model_id, imp_id, p`` once per model and impression."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         scores = models.score(impressions_to_observations(batch))
         write_batch(scores.select("model_id", "imp_id", "p"), f"{table_dir}/scores", batch_id)
 
     stream = read_impression_stream(spark, landing_dir, schema, max_files_per_trigger)
-    return _start(stream, handle, checkpoint, "stream_score_impressions", wait)
+    return _start(stream, handle, checkpoint, "stream_score_impressions", wait, state_partitions)
 
 
 def stream_log_loss(spark: SparkSession, landing_dir: str, schema, models: StoredModels,
                     table_dir: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                    wait: bool = True) -> StreamingQuery:
+                    wait: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Per micro-batch partial sums of loss per model and event day.
 
     Each labelled imp_id enters exactly one batch, so the partial sums add up
@@ -98,7 +100,7 @@ def stream_log_loss(spark: SparkSession, landing_dir: str, schema, models: Store
         write_batch(partial, f"{table_dir}/daily_partials", batch_id)
 
     stream = read_impression_stream(spark, landing_dir, schema, max_files_per_trigger)
-    return _start(stream, handle, checkpoint, "stream_log_loss", wait)
+    return _start(stream, handle, checkpoint, "stream_log_loss", wait, state_partitions)
 
 
 def read_daily_loss(spark: SparkSession, table_dir: str) -> DataFrame:

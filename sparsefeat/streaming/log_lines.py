@@ -15,7 +15,7 @@ from sparsefeat.operators.hashing import hash_features
 from sparsefeat.operators.splits import line_key, random_split
 from sparsefeat.plans.ingest import observations_of
 from sparsefeat.sources.log_lines import LINE_KEY, parse_lines
-from sparsefeat.streaming.sinks import read_batches, run_to_end, write_batch
+from sparsefeat.streaming.sinks import read_batches, run_to_end, start_query, write_batch
 
 LOG_LINES_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp"
 HASH_BUCKETS = 2**15
@@ -30,14 +30,17 @@ def read_log_stream(spark: SparkSession, landing_dir: str,
     return reader.parquet(landing_dir).dropDuplicates(LINE_KEY)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, name: str) -> StreamingQuery:
-    return (stream.writeStream.queryName(name).foreachBatch(handler)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def _start(stream: DataFrame, handler, checkpoint: str, name: str,
+           state_partitions: int | None = None) -> StreamingQuery:
+    writer = (stream.writeStream.queryName(name).foreachBatch(handler)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    return start_query(writer, stream.sparkSession, state_partitions)
 
 
 def ingest_log_lines_stream(spark: SparkSession, landing_dir: str, table_dir: str,
                             checkpoint: str, max_files_per_trigger: int | None = None,
-                            wait: bool = True) -> StreamingQuery:
+                            wait: bool = True,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Upsert valid lines into ``table_dir/observations``; rejected lines into quarantine."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -47,7 +50,7 @@ def ingest_log_lines_stream(spark: SparkSession, landing_dir: str, table_dir: st
         batch.unpersist()
 
     query = _start(read_log_stream(spark, landing_dir, max_files_per_trigger), handle,
-                   checkpoint, "ingest_log_lines_stream")
+                   checkpoint, "ingest_log_lines_stream", state_partitions)
     if wait:
         run_to_end(query)
     return query
@@ -56,7 +59,8 @@ def ingest_log_lines_stream(spark: SparkSession, landing_dir: str, table_dir: st
 def stream_hash_records(spark: SparkSession, landing_dir: str, table_dir: str,
                         checkpoint: str, num_buckets: int = HASH_BUCKETS,
                         max_files_per_trigger: int | None = None,
-                        wait: bool = True) -> StreamingQuery:
+                        wait: bool = True,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Write hashed vectors of every valid line to ``table_dir/vectors``, each once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(batch).filter(F.col("valid"))
@@ -66,7 +70,7 @@ def stream_hash_records(spark: SparkSession, landing_dir: str, table_dir: str,
                     f"{table_dir}/vectors", batch_id)
 
     query = _start(read_log_stream(spark, landing_dir, max_files_per_trigger), handle,
-                   checkpoint, "stream_hash_records")
+                   checkpoint, "stream_hash_records", state_partitions)
     if wait:
         run_to_end(query)
     return query
@@ -74,7 +78,8 @@ def stream_hash_records(spark: SparkSession, landing_dir: str, table_dir: str,
 
 def stream_split_counts(spark: SparkSession, landing_dir: str, table_dir: str,
                         checkpoint: str, max_files_per_trigger: int | None = None,
-                        wait: bool = True) -> StreamingQuery:
+                        wait: bool = True,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Running rows and positives per split, kept as streaming aggregation state.
 
     Each trigger rewrites ``table_dir/counts`` with the complete current counts.
@@ -88,9 +93,10 @@ def stream_split_counts(spark: SparkSession, landing_dir: str, table_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table_dir}/counts")
 
-    query = (counts.writeStream.queryName("stream_split_counts").outputMode("complete")
-             .foreachBatch(handle).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    writer = (counts.writeStream.queryName("stream_split_counts").outputMode("complete")
+              .foreachBatch(handle).option("checkpointLocation", checkpoint)
+              .trigger(availableNow=True))
+    query = start_query(writer, spark, state_partitions)
     if wait:
         run_to_end(query)
     return query

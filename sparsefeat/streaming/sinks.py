@@ -30,3 +30,21 @@ def run_to_end(query) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+def start_query(writer, spark: SparkSession, state_partitions: int | None = None):
+    """Start a streaming query, optionally with its own number of state partitions.
+
+    The number of state partitions is fixed when a query first starts and kept
+    in its checkpoint; it is set only for the start, and the session setting
+    is restored afterwards.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)

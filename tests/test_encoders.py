@@ -35,7 +35,7 @@ def test_row_index_is_gapless_at_any_partitioning(spark):
     df = spark.range(0, 5000).select(
         F.concat(F.lit("f"), (F.col("id") % 17).cast("string")).alias("file_name"),
         (F.col("id") * 7 % 5003).alias("line_no")).repartition(11)
-    for parts in (1, 3, 8):
+    for parts in (None, 1, 3, 8):
         got = with_row_index(df, ["file_name", "line_no"], "i", parts).collect()
         ordered = sorted(got, key=lambda r: (r.file_name.encode(), r.line_no))
         assert [r.i for r in ordered] == list(range(5000))
