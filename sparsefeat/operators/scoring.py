@@ -87,6 +87,13 @@ def _encoding_key(encoding, num_features):
         F.concat(F.lit("hashed:"), num_features.cast("string")))
 
 
+def _bucket_entry(entry, n: int):
+    def make(digest):
+        null = F.lit(None)
+        return entry(F.lit(f"hashed:{n}"), null, null, digest_bucket(digest, n))
+    return make
+
+
 def stored_model_dots(obs: DataFrame, keys: list[str], carry: tuple[str, ...],
                       dictionary: Dictionary, models: DataFrame, model_weights: DataFrame,
                       model_rows: list, weight_rows: int | None = None) -> DataFrame:
@@ -94,32 +101,41 @@ def stored_model_dots(obs: DataFrame, keys: list[str], carry: tuple[str, ...],
 
     A one-hot model reads the dictionary index of each distinct pair found; a
     hashed model with ``N`` features reads bucket ``N`` of each distinct token.
+    Each observation is read once: its pairs, its bucketed tokens for every
+    hashed size and one entry without an index per encoding (which keeps
+    empty vectors scored) go into one array, exploded once and looked up in
+    the dictionary once; hashed and index-less entries carry no pair and so
+    never match it.
     """
     hashed_sizes = sorted({int(r["num_features"]) for r in model_rows if r["encoding"] == "hashed"})
     has_one_hot = any(r["encoding"] == "one_hot" for r in model_rows)
     encodings = (["one_hot"] if has_one_hot else []) + [f"hashed:{n}" for n in hashed_sizes]
-    parts = []
+
+    def entry(enc, feature_id, value, idx):
+        return F.struct(enc.alias("enc"), feature_id.cast("int").alias("feature_id"),
+                        value.cast("string").alias("value"), idx.cast("int").alias("idx"))
+
+    null = F.lit(None)
+    parts = [F.array(*[entry(F.lit(e), null, null, null) for e in encodings])]
     if has_one_hot:
-        pairs = (obs.select(*keys, *carry, F.explode("feats").alias("_p"))
-                 .select(*keys, *carry, "_p.feature_id", "_p.value"))
-        parts.append(lookup_join(pairs, dictionary.table, PAIR, dictionary.size, "inner")
-                     .select(*keys, *carry, F.lit("one_hot").alias("enc"), "idx"))
+        parts.append(F.transform(F.col("feats"), lambda p: entry(
+            F.lit("one_hot"), p.getField("feature_id"), p.getField("value"), null)))
+    staged = obs.select(*keys, *carry, "feats")
     if hashed_sizes:
-        toks = obs.select(*keys, *carry, F.explode(tokens_of(F.col("feats"))).alias("_t"))
-        digest = F.md5("_t")
-        parts.append(toks.select(*keys, *carry, F.explode(F.array(*[
-            F.struct(F.lit(f"hashed:{n}").alias("enc"), digest_bucket(digest, n).alias("idx"))
-            for n in hashed_sizes])).alias("_b")).select(*keys, *carry, "_b.enc", "_b.idx"))
-    # One entry without an index per row and encoding keeps empty vectors scored.
-    parts.append(obs.select(*keys, *carry,
-                            F.explode(F.array(*[F.lit(e) for e in encodings])).alias("enc"),
-                            F.lit(None).cast("int").alias("idx")))
-    entries = parts[0]
-    for part in parts[1:]:
-        entries = entries.unionByName(part)
+        staged = staged.withColumn("_d", F.transform(tokens_of(F.col("feats")), lambda t: F.md5(t)))
+        for n in hashed_sizes:
+            parts.append(F.transform(F.col("_d"), _bucket_entry(entry, n)))
+    entries = (staged.select(*keys, *carry, F.explode(F.concat(*parts)).alias("_e"))
+               .select(*keys, *carry, "_e.enc", "_e.feature_id", "_e.value",
+                       F.col("_e.idx").alias("_idx")))
+    if has_one_hot:
+        found = lookup_join(entries, dictionary.table, PAIR, dictionary.size, "left")
+        entries = found.withColumn("idx", F.coalesce("idx", "_idx"))
+    else:
+        entries = entries.withColumnRenamed("_idx", "idx")
     model_keys = models.select("model_id", "intercept",
                                _encoding_key(F.col("encoding"), F.col("num_features")).alias("enc"))
-    per_model = entries.join(F.broadcast(model_keys), "enc")
+    per_model = entries.select(*keys, *carry, "enc", "idx").join(F.broadcast(model_keys), "enc")
     if weight_rows is None:
         weight_rows = model_weights.count()
     weighted = lookup_join(per_model, model_weights.select("model_id", "idx", "weight"),
