@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the jobs over raw click-log lines."""
 
 from sparsefeat.plans.sql_parts import (LOG_LINES_CTE, hashed_vectors_cte, log_loss_sql,
-                                        md5_bucket_sql)
+                                        md5_bucket_any_sql, md5_bucket_sql, sigmoid_sql)
 
 READ_RECORDS_SQL = f"""
 WITH {LOG_LINES_CTE}
@@ -216,3 +216,26 @@ SELECT l.file_name, l.line_no, l.label,
        list_transform(coalesce(f.indices, []::INTEGER[]), lambda x: 1.0::DOUBLE) AS "values"
 FROM valid l LEFT JOIN found f USING (file_name, line_no)
 """
+
+LINE_SCORES_SQL = f"""
+WITH {LOG_LINES_CTE},
+vocab_entries AS (SELECT DISTINCT feature_id, value, idx::INTEGER AS idx FROM vocab),
+tokens AS (SELECT DISTINCT file_name, line_no, value || feature_id::VARCHAR AS token FROM entries),
+model_entries AS (
+    SELECT m.model_id, e.file_name, e.line_no, v.idx
+    FROM entries e JOIN vocab_entries v USING (feature_id, value)
+    CROSS JOIN (SELECT model_id FROM models WHERE encoding = 'one_hot') m
+    UNION ALL
+    SELECT m.model_id, t.file_name, t.line_no, {md5_bucket_any_sql('t.token', 'm.num_features')}
+    FROM tokens t CROSS JOIN (SELECT model_id, num_features FROM models WHERE encoding = 'hashed') m
+),
+dots AS (
+    SELECT e.model_id, e.file_name, e.line_no, sum(w.weight) AS dot
+    FROM model_entries e LEFT JOIN model_weights w USING (model_id, idx)
+    GROUP BY ALL
+)
+SELECT m.model_id, v.file_name, v.line_no,
+       {sigmoid_sql('coalesce(d.dot, 0.0) + m.intercept')} AS p
+FROM valid v CROSS JOIN models m
+LEFT JOIN dots d ON d.model_id = m.model_id AND d.file_name = v.file_name AND d.line_no = v.line_no
+"""

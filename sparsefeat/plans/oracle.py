@@ -30,6 +30,7 @@ ORACLE_SQL: dict[str, str] = {
     "stream_split_counts": lines.SPLIT_COUNTS_SQL,
     "build_one_hot_training_set": lines.ONE_HOT_TRAINING_SET_SQL,
     "one_hot_lines_with_vocab": lines.VOCAB_LINES_SQL,
+    "score_log_lines": lines.LINE_SCORES_SQL,
     "impressions_to_observations": imps.IMPRESSION_OBSERVATIONS_SQL,
     "ingest_impressions_stream": imps.IMPRESSION_STREAM_TABLE_SQL,
     "approx_frequent_values": imps.FREQUENT_VALUES_SQL,

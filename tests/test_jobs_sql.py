@@ -23,6 +23,7 @@ JOBS = {
     "build_hashed_training_set": lines.build_hashed_training_set,
     "build_one_hot_training_set": lines.build_one_hot_training_set,
     "one_hot_lines_with_vocab": lines.one_hot_lines_with_vocab,
+    "score_log_lines": lines.score_log_lines,
     "impressions_to_observations": imp.impressions_to_observations,
     "approx_frequent_values": imp.approx_frequent_values, "load_dictionary": imp.load_dictionary,
     "vocab_coverage": imp.vocab_coverage, "one_hot": imp.one_hot,
