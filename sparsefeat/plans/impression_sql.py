@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs over impressions, the vocab and stored models."""
+"""SQL statement (DuckDB) for the jobs over impressions, the vocab and stored models."""
 
 from sparsefeat.plans.sql_parts import (IMPRESSIONS_CTE, STORED_DOTS_CTE, hashed_vectors_cte,
                                         log_loss_sql, sigmoid_sql)

@@ -1,10 +1,10 @@
-"""Reference SQL of the jobs by query name, for DuckDB over the input tables as views."""
+"""SQL statements of what the jobs return, by job name, for DuckDB over the input tables as views."""
 
 from sparsefeat.plans import impression_sql as imps
 from sparsefeat.plans import log_line_sql as lines
 from sparsefeat.plans import observation_sql as rows
 
-ORACLE_SQL: dict[str, str] = {
+JOB_SQL: dict[str, str] = {
     "read_records": lines.READ_RECORDS_SQL,
     "with_row_index": lines.ROW_INDEX_SQL,
     "parse_records": lines.PARSED_RECORDS_SQL,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs over raw click-log lines."""
+"""SQL statement (DuckDB) for the jobs over raw click-log lines."""
 
 from sparsefeat.plans.sql_parts import (LOG_LINES_CTE, hashed_vectors_cte, log_loss_sql,
                                         md5_bucket_any_sql, md5_bucket_sql, sigmoid_sql)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs over ragged feature rows."""
+"""SQL statement (DuckDB) for the jobs over ragged feature rows."""
 
 from sparsefeat.plans.sql_parts import md5_bucket_sql
 

@@ -1,6 +1,6 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) that state what the jobs return.
+"""Shared pieces of the SQL (DuckDB dialect) that state what the jobs return.
 
-The reference queries run over the input tables registered as views under
+The statements run over the input tables registered as views under
 their names.  They restate each job's result in plain SQL, so tests can
 compare the Spark jobs with an independent computation.
 """

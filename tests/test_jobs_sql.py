@@ -1,11 +1,11 @@
-"""Every job with reference SQL agrees with DuckDB on the sf0.01 tables."""
+"""Every job with an SQL statement of its result agrees with DuckDB on the sf0.01 tables."""
 
 import pytest
 
 from sparsefeat.plans import impression_jobs as imp
 from sparsefeat.plans import log_line_jobs as lines
 from sparsefeat.plans import observation_jobs as rows
-from sparsefeat.plans.oracle import ORACLE_SQL
+from sparsefeat.plans.job_sql import JOB_SQL
 from tests.compare import assert_same, duckdb_over
 
 JOBS = {
@@ -44,8 +44,8 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, sf001, con, name):
-    assert_same(JOBS[name](spark, sf001), con, ORACLE_SQL[name], rel=1e-9)
+def test_job_matches_its_sql(spark, sf001, con, name):
+    assert_same(JOBS[name](spark, sf001), con, JOB_SQL[name], rel=1e-9)
 
 
 def test_odd_tables_match_where_vocab_is_not_involved(spark, data_root):
@@ -54,4 +54,4 @@ def test_odd_tables_match_where_vocab_is_not_involved(spark, data_root):
     for name in ["parse_records", "split_counts", "fit_dictionary", "line_quality_report",
                  "quarantine_lines", "impressions_to_observations", "hash_features",
                  "feature_rows_to_observations", "one_hot_dataset", "load_dictionary"]:
-        assert_same(JOBS[name](spark, odd), con, ORACLE_SQL[name], rel=1e-9)
+        assert_same(JOBS[name](spark, odd), con, JOB_SQL[name], rel=1e-9)
