@@ -72,8 +72,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet at a new ``path`` and return the table read back.
+
+    An existing path is never replaced: jobs write into fresh run folders.
+    """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
 

@@ -71,7 +71,7 @@ class LogisticModel:
     def write(self, spark: SparkSession, path: str) -> DataFrame:
         """Write the model as ``idx, weight, size`` rows and return the table."""
         table = self.weights_table(spark).withColumn("size", F.lit(self.size).cast("int"))
-        table.write.mode("overwrite").parquet(path)
+        table.write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path)
 
     @classmethod

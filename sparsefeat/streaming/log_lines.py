@@ -15,7 +15,8 @@ from sparsefeat.operators.hashing import hash_features
 from sparsefeat.operators.splits import line_key, random_split
 from sparsefeat.plans.ingest import observations_of
 from sparsefeat.sources.log_lines import LINE_KEY, parse_lines
-from sparsefeat.streaming.sinks import read_batches, run_to_end, start_query, write_batch
+from sparsefeat.streaming.sinks import (BATCH_COLUMN, read_batches, run_to_end, start_query,
+                                        write_batch)
 
 LOG_LINES_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp"
 HASH_BUCKETS = 2**15
@@ -82,7 +83,8 @@ def stream_split_counts(spark: SparkSession, landing_dir: str, table_dir: str,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Running rows and positives per split, kept as streaming aggregation state.
 
-    Each trigger rewrites ``table_dir/counts`` with the complete current counts.
+    Each trigger writes the complete current counts as its own batch of
+    ``table_dir/counts``; ``read_counts`` returns the newest.
     """
     parsed = parse_lines(read_log_stream(spark, landing_dir, max_files_per_trigger))
     lines = random_split(parsed.filter(F.col("valid")), line_key())
@@ -91,7 +93,7 @@ def stream_split_counts(spark: SparkSession, landing_dir: str, table_dir: str,
         F.count(F.when(F.col("label") == 1.0, 1)).alias("positives"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/counts")
+        write_batch(batch, f"{table_dir}/counts", batch_id)
 
     writer = (counts.writeStream.queryName("stream_split_counts").outputMode("complete")
               .foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -111,4 +113,7 @@ def read_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/counts")
+    """The counts of the newest trigger."""
+    counts = spark.read.parquet(f"{table_dir}/counts")
+    newest = counts.agg(F.max(BATCH_COLUMN)).first()[0]
+    return counts.filter(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
