@@ -96,6 +96,7 @@ def hash_collision_report(obs: DataFrame, sizes: list[int]) -> DataFrame:
     lines = collided.select(F.explode(F.array(*[
         F.struct(F.lit(int(n)).alias("num_buckets"), F.col(f"c{n}").alias("collided_lines"))
         for n in sizes])).alias("_c")).select("_c.*")
+    # One row per bucket count: a broadcast bounded by len(sizes).
     return (summary.join(F.broadcast(lines), "num_buckets", "right")
             .select(F.col("num_buckets").cast("int"),
                     F.coalesce("tokens", F.lit(0)).cast("bigint").alias("tokens"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparsefeat.config import broadcast_rows
 from sparsefeat.functions.hashing import digest_bucket
 from sparsefeat.functions.loss import clamped_sigmoid
 from sparsefeat.operators.dictionary import PAIR, Dictionary
@@ -135,7 +136,10 @@ def stored_model_dots(obs: DataFrame, keys: list[str], carry: tuple[str, ...],
         entries = entries.withColumnRenamed("_idx", "idx")
     model_keys = models.select("model_id", "intercept",
                                _encoding_key(F.col("encoding"), F.col("num_features")).alias("enc"))
-    per_model = entries.select(*keys, *carry, "enc", "idx").join(F.broadcast(model_keys), "enc")
+    # The model registry is collected above, so its row count is known here.
+    if len(model_rows) <= broadcast_rows(obs.sparkSession):
+        model_keys = F.broadcast(model_keys)
+    per_model = entries.select(*keys, *carry, "enc", "idx").join(model_keys, "enc")
     if weight_rows is None:
         weight_rows = model_weights.count()
     weighted = lookup_join(per_model, model_weights.select("model_id", "idx", "weight"),

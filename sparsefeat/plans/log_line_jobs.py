@@ -296,6 +296,7 @@ def lowest_weights(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     _, dictionary, _, model, table = _train_one_hot(spark, data_dir, out)
     low = (table.filter(F.col("idx") >= 0).orderBy("weight", "idx").limit(5)
            .withColumn("rank", F.row_number().over(Window.orderBy("weight", "idx"))))
+    # The dictionary rows of the five weights: a broadcast of at most five rows.
     return (low.join(F.broadcast(dictionary.table.join(low.select("idx"), "idx", "left_semi")),
                      "idx", "left")
             .select(F.col("rank").cast("int"), "idx", "feature_id", "value", "weight",
