@@ -136,3 +136,29 @@ def test_large_dictionary_join_splits_hot_keys(spark):
 def test_hashing_plan_has_no_shuffle_or_python(spark, obs):
     plan = hash_features(obs, 32768, ["row_id"])._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_strict_encoding_succeeds_when_every_pair_is_known(spark, obs):
+    dictionary = checked_dictionary(spark.createDataFrame(
+        HAND_DICTIONARY, "feature_id int, value string, idx int"))
+    strict = sorted(tuple(r) for r in one_hot_strict(obs, dictionary, ["row_id"]).collect())
+    plain = sorted(tuple(r) for r in one_hot(obs, dictionary, ["row_id"]).collect())
+    assert strict == plain and len(strict) == 3
+
+
+def test_invalid_stored_models_are_refused(spark):
+    from sparsefeat.operators.scoring import InvalidModelError, model_check, require_valid_models
+
+    models = spark.createDataFrame(
+        [(1, "one_hot", 7, 0.5), (2, "hashed", 4, -0.1), (3, "one_hot", 9, 0.0)],
+        "model_id bigint, encoding string, num_features int, intercept double")
+    weights = spark.createDataFrame(
+        [(1, 0, 0.1), (1, 6, -0.2), (2, 3, 1.0), (2, 4, 2.0), (3, 1, 0.0)],
+        "model_id bigint, idx int, weight double")
+    got = {r.model_id: r for r in model_check(models, weights, 7).collect()}
+    assert got[1].valid and got[1].nonzero == 2 and abs(got[1].max_abs_weight - 0.2) < 1e-12
+    assert got[2].out_of_range == 1 and not got[2].valid
+    assert not got[3].size_ok and not got[3].valid and got[3].nonzero == 0
+    with pytest.raises(InvalidModelError):
+        require_valid_models(models, weights, 7)
+    assert len(require_valid_models(models.filter("model_id = 1"), weights, 7)) == 1
