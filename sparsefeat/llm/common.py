@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 32
+SLOTS = 1 << 22
 
 
 def id_remainder(column: str, modulus: int) -> Column:
@@ -39,3 +41,21 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by:
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"),
                                                              F.lit(SALTS - 1).cast("long"))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+class Slots:
+    """Tells which numbers are surely not among given ones, in the same half megabyte for any number of them.
+
+    Rows that can't find a partner are thus dropped before a shuffle; the join behind it
+    stays exact.  Numbers share a slot if their last 22 bits agree.
+    """
+
+    def __init__(self, numbers: Column, rows: DataFrame) -> None:
+        filled = rows.select(numbers.bitwiseAND(SLOTS - 1).cast("int").alias("slot")).distinct().toArrow()
+        full = np.zeros(SLOTS, dtype=bool)
+        full[filled["slot"].drop_null().to_numpy()] = True
+        self._bits = rows.sparkSession.sparkContext.broadcast(np.packbits(full))
+
+    def may_hold(self, numbers: np.ndarray) -> np.ndarray:
+        slot = numbers & (SLOTS - 1)
+        return (self._bits.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 > 0

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparsefeat.config import run_dir, write_table
-from sparsefeat.llm.common import salted_join
+from sparsefeat.llm.common import Slots, salted_join
 from sparsefeat.llm.components import connected_components
 from sparsefeat.llm.words import SPACED, blocks, mix, window_hashes
 
@@ -76,6 +76,13 @@ def _keys(ngrams: np.ndarray, like: Likeness) -> np.ndarray:
     return np.concatenate(out)
 
 
+def _name(ngrams: np.ndarray) -> int | None:
+    """A number that tells a set from all others; the empty set has none."""
+    if not len(ngrams):
+        return None
+    return int(mix(mix(ngrams).sum(keepdims=True) + np.uint64(len(ngrams))).view(np.int64)[0])
+
+
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     for block in blocks(texts, SPACED):
         hashes, bounds = window_hashes(block, width)
@@ -92,8 +99,7 @@ def _described(documents: DataFrame, like: Likeness) -> DataFrame:
                 sizes, names, keys = [], [], []
                 for ngrams in _sets(part.column("text"), like.width):
                     sizes.append(len(ngrams))
-                    names.append(int(mix(mix(ngrams).sum(keepdims=True) + np.uint64(len(ngrams)))
-                                     .view(np.int64)[0]) if len(ngrams) else None)
+                    names.append(_name(ngrams))
                     keys.append(_keys(ngrams, like).tobytes() if len(ngrams) else b"")
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
@@ -103,43 +109,64 @@ def _described(documents: DataFrame, like: Likeness) -> DataFrame:
         described, "doc_id long, n_shingles long, set long, keys binary")
 
 
-def _shared_prefixes(sets: DataFrame) -> DataFrame:
-    """``(key, set)`` for all prefixes that more than one set has."""
+def _prefix_rows(sets: DataFrame, among: Slots | None = None) -> DataFrame:
+    """``(key, set)`` for every prefix of every set, or for those whose key may be ``among`` given ones."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 keys = [np.frombuffer(k, np.int64) for k in part.column("keys").to_pylist()]
                 owners = np.repeat(part.column("set").to_numpy(), [len(k) for k in keys])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([*keys, np.empty(0, np.int64)])), pa.array(owners)], ["key", "set"])
+                keys = np.concatenate([*keys, np.empty(0, np.int64)])
+                if among is not None:
+                    kept = among.may_hold(keys)
+                    keys, owners = keys[kept], owners[kept]
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(owners)], ["key", "set"])
+
+    return sets.filter("set IS NOT NULL").select("set", "keys").mapInArrow(listed, "key long, set long")
+
 
-    rows = sets.filter("set IS NOT NULL").select("set", "keys").mapInArrow(listed, "key long, set long")
-    shared = rows.groupBy("key").count().filter(F.col("count") > 1).select("key")
-    return rows.join(shared, "key").distinct()
+def _shared_prefixes(sets: DataFrame, folder: str) -> DataFrame:
+    """``(key, set, n)`` for all prefixes that ``n`` sets have, more than one."""
+    repeated = write_table(_prefix_rows(sets).groupBy("key").count().filter(F.col("count") > 1).select("key"),
+                           f"{folder}/keys")
+    rows = _prefix_rows(sets, Slots(F.col("key"), repeated)).join(repeated, "key").distinct()
+    rows = write_table(rows, f"{folder}/prefixes")
+    sizes = rows.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
+    return rows.join(sizes, "key")
 
 
-def _meetings(shared: DataFrame) -> DataFrame:
-    """Which sets meet in which block: ``(key, i, j, set)``; groups of the same sets meet once."""
-    groups = (shared.groupBy("key").agg(F.count("*").alias("n"),
-                                        F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("members"))
-              .filter(F.col("n") > 1).groupBy("n", "members").agg(F.min("key").alias("key"))
-              .select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")))
-    block = F.pmod(F.xxhash64("set", F.lit(1)), F.col("blocks"))
-    return (shared.join(groups, "key").withColumn("block", block)
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-            .select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "set"))
+def _meetings(members: DataFrame) -> DataFrame:
+    """Which sets meet in which block: ``members`` with ``i`` and ``j``, for groups of ``n`` sets."""
+    blocks_ = F.ceil(F.col("n") / BLOCK)
+    return (members.withColumn("block", F.pmod(F.xxhash64("set", F.lit(1)), blocks_))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks_ - 1)))
+            .select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                    "set", "component"))
 
 
-def links(sets: list[np.ndarray], like: Likeness) -> list[tuple[int, int]]:
-    """Pairs of positions that keep all sets together which links among ``sets`` connect."""
+def _still_apart(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """The groups in which not all sets are connected yet; groups of the same sets count once."""
+    members = (shared.join(components.withColumnRenamed("node", "set"), "set", "left")
+               .withColumn("component", F.coalesce("component", "set")))
+    groups = (members.groupBy("key", "n")
+              .agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                   F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("members"))
+              .filter(F.col("low") != F.col("high")).groupBy("n", "members").agg(F.min("key").alias("key")))
+    return members.join(groups.select("key"), "key")
+
+
+def links(sets: list[np.ndarray], group: np.ndarray, like: Likeness) -> list[tuple[int, int]]:
+    """Pairs of positions that keep all sets together which links among ``sets`` connect.
+
+    Sets with the same number in ``group`` are already known to be together.
+    """
     sizes = np.array([len(s) for s in sets])
     starts = np.r_[0, np.cumsum(sizes)[:-1]]
     known, ngrams = np.unique(np.concatenate(sets), return_inverse=True)
     slices = like.slices(max(like.band(int(n)) for n in sizes))
     orders = [np.stack([prefixes(s, slices, order) for s in sets]) for order in range(1, ORDERS)]
-    group = np.arange(len(sets))
-    out = []
+    group, out = group.copy(), []
     mark = np.zeros(len(known), dtype=np.int64)
     for i in range(len(sets) - 1):
         fit = (group != group[i]) & (np.minimum(sizes, sizes[i]) * 100 >= np.maximum(sizes, sizes[i]) * like.percent)
@@ -160,44 +187,68 @@ def links(sets: list[np.ndarray], like: Likeness) -> list[tuple[int, int]]:
     return out
 
 
-def near_copies(documents: DataFrame, like: Likeness = Likeness()) -> DataFrame:
-    """Each row of ``documents`` with the group of near copies that it belongs to.
-
-    Returns ``doc_id``, ``n_shingles`` (size of its set) and ``component_id``, the smallest
-    ``doc_id`` that links lead to, its own included.  Words are what stands between white
-    space, with A-Z in lower case; a text of fewer words than an n-gram takes is one
-    n-gram.  A null text or one without words has an empty set and is linked with
-    nothing.  Repeated rows are in the same group; other columns are ignored.  Sets are
-    told apart by 64-bit hashes.
-    """
-    spark = documents.sparkSession
-    folder = run_dir(spark, "near-copies")
-    sets = write_table(_described(documents, like), f"{folder}/sets")
-    meetings = write_table(_meetings(_shared_prefixes(sets)), f"{folder}/meetings")
-    first = (sets.join(meetings.select("set").distinct(), "set", "left_semi")
+def _ngrams(documents: DataFrame, sets: DataFrame, shared: DataFrame, width: int) -> DataFrame:
+    """The n-grams themselves, of one document for each set that shares a prefix."""
+    first = (sets.join(shared.select("set").distinct(), "set", "left_semi")
              .groupBy("set").agg(F.min("doc_id").alias("doc_id")))
-    width = like.width
+    wanted = Slots(F.col("doc_id"), first)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(wanted.may_hold(batch.column("doc_id").to_numpy())))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 100):
                 part = batch.slice(at, 100)
+                # Where an id is repeated with another text, that text's set has another name.
+                found = [(name, s.tobytes()) for name, s in zip(part.column("set").to_pylist(),
+                                                                _sets(part.column("text"), width)) if _name(s) == name]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("set"), pa.array([s.tobytes() for s in _sets(part.column("text"), width)],
-                                                  pa.binary())], ["set", "ngrams"])
+                    [pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.binary())],
+                    ["set", "ngrams"])
+
+    texts = (documents.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
+             .mapInArrow(chosen, "doc_id long, text string").join(first, "doc_id"))
+    return texts.select("set", "text").mapInArrow(hashed, "set long, ngrams binary")
+
 
+def _edges(meetings: DataFrame, ngrams: DataFrame, like: Likeness) -> DataFrame:
+    """Links that connect the like sets of each block, as ``(a, b)``."""
     def linked(key: tuple, table: pa.Table) -> pa.Table:
-        names = table["set"].to_numpy()
-        _, once = np.unique(names, return_index=True)
-        found = links([np.frombuffer(table["ngrams"][int(i)].as_py(), np.uint64) for i in once], like)
-        return pa.table({"a": pa.array([names[once[i]] for i, _ in found], pa.int64()),
-                         "b": pa.array([names[once[j]] for _, j in found], pa.int64())})
-
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(first.hint("shuffle_hash"), "doc_id")
-    ngrams = texts.select("set", "text").mapInArrow(hashed, "set long, ngrams binary")
-    edges = (meetings.join(ngrams, "set").groupBy("key", "i", "j")
-             .applyInArrow(linked, "a long, b long"))
-    components = connected_components(edges)
+        names, once = np.unique(table["set"].to_numpy(), return_index=True)
+        table = table.take(pa.array(once))
+        _, together = np.unique(table["component"].to_numpy(), return_inverse=True)
+        found = links([np.frombuffer(x.as_py(), np.uint64) for x in table["ngrams"]], together, like)
+        return pa.table({"a": pa.array([names[i] for i, _ in found], pa.int64()),
+                         "b": pa.array([names[j] for _, j in found], pa.int64())})
+
+    return (meetings.join(ngrams, "set").groupBy("key", "i", "j")
+            .applyInArrow(linked, "a long, b long"))
+
+
+def near_copies(documents: DataFrame, like: Likeness = Likeness()) -> DataFrame:
+    """Each row of ``documents`` with the group of near copies that it belongs to.
+
+    Returns ``doc_id``, ``n_shingles`` (size of its set) and ``component_id``, the smallest
+    ``doc_id`` that links lead to, its own included.  Words are what stands between white
+    space, with A-Z in lower case; a text of fewer words than an n-gram takes is one
+    n-gram.  A null text or one without words has an empty set and is linked with
+    nothing.  Repeated rows are in the same group, a row without an id is grouped only
+    with equal sets, and other columns are ignored.  Sets are told apart by 64-bit hashes.
+    """
+    folder = run_dir(documents.sparkSession, "near-copies")
+    sets = write_table(_described(documents, like), f"{folder}/sets")
+    shared = write_table(_shared_prefixes(sets, folder), f"{folder}/shared")
+    ngrams = write_table(_ngrams(documents, sets, shared, like.width), f"{folder}/ngrams")
+    # First each set meets the largest group that it belongs to; that connects most copies of
+    # a text.  Then all groups meet that still hold sets which nothing connects.
+    largest = (shared.groupBy("set").agg(F.max(F.struct("n", "key")).alias("g"))
+               .select("g.key", "g.n", "set", F.col("set").alias("component")))
+    edges = write_table(_edges(_meetings(largest), ngrams, like), f"{folder}/edges-1")
+    rest = _meetings(_still_apart(shared, connected_components(edges)))
+    components = connected_components(edges.unionByName(
+        write_table(_edges(rest, ngrams, like), f"{folder}/edges-2")))
     least = sets.filter("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("least"))
     named = (least.join(components.withColumnRenamed("node", "set"), "set", "left")
              .withColumn("component", F.coalesce("component", "set")))
