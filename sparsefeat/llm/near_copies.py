@@ -3,9 +3,9 @@
 A global order of all n-grams is cut into slices.  Rotating the order so that it
 begins with a slice makes the n-grams of that slice a document's prefix.  Two sets
 that differ in no more than ``d`` n-grams have, of ``d + 1`` slices, at least one in
-common, and that holds for every order.  Candidates therefore share a whole prefix
-under the first order; among them, pairs that share none under one of the further
-orders are dropped before the sets themselves are compared.
+common: candidates share a whole prefix under the first order.  Under every further
+order, cut finely, they may differ in no more than ``d`` slices.  Only pairs that pass
+under all orders are compared by their sets.
 
 Equal sets are one node from the start.  Groups of candidates are compared in square
 blocks of bounded size, and each block returns only as many links as keep its
@@ -27,8 +27,8 @@ from sparsefeat.llm.common import Slots, salted_join
 from sparsefeat.llm.components import connected_components
 from sparsefeat.llm.words import SPACED, blocks, mix, window_hashes
 
-#: Orders of the n-grams: the first finds candidates, the others thin them out.
-ORDERS = 3
+#: Orders that thin out the candidates which the first order finds.
+FURTHER_ORDERS = 2
 #: Documents of a group that meet in one task are at most twice so many.
 BLOCK = 400
 #: Sizes up to this factor apart are sliced alike.
@@ -127,68 +127,88 @@ def _prefix_rows(sets: DataFrame, among: Slots | None = None) -> DataFrame:
 
 
 def _shared_prefixes(sets: DataFrame, folder: str) -> DataFrame:
-    """``(key, set, n)`` for all prefixes that ``n`` sets have, more than one."""
+    """``(group, set, n)`` for prefixes that ``n`` sets have, more than one; equal groups are one."""
     repeated = write_table(_prefix_rows(sets).groupBy("key").count().filter(F.col("count") > 1).select("key"),
                            f"{folder}/keys")
-    rows = _prefix_rows(sets, Slots(F.col("key"), repeated)).join(repeated, "key").distinct()
-    rows = write_table(rows, f"{folder}/prefixes")
-    sizes = rows.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
-    return rows.join(sizes, "key")
+    rows = write_table(_prefix_rows(sets, Slots(F.col("key"), repeated)).join(repeated, "key").distinct(),
+                       f"{folder}/prefixes")
+    groups = (rows.groupBy("key").agg(F.count("*").alias("n"),
+                                      F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("members"))
+              .filter(F.col("n") > 1).groupBy("n", "members").agg(F.min("key").alias("key")))
+    return rows.join(groups.select("key", "n"), "key").withColumnRenamed("key", "group")
 
 
 def _meetings(members: DataFrame) -> DataFrame:
-    """Which sets meet in which block: ``members`` with ``i`` and ``j``, for groups of ``n`` sets."""
+    """Which sets meet in which block: ``(group, i, j, set)`` for groups of ``n`` sets."""
     blocks_ = F.ceil(F.col("n") / BLOCK)
     return (members.withColumn("block", F.pmod(F.xxhash64("set", F.lit(1)), blocks_))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks_ - 1)))
-            .select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                    "set", "component"))
+            .select("group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "set"))
 
 
-def _still_apart(shared: DataFrame, components: DataFrame) -> DataFrame:
-    """The groups in which not all sets are connected yet; groups of the same sets count once."""
-    members = (shared.join(components.withColumnRenamed("node", "set"), "set", "left")
-               .withColumn("component", F.coalesce("component", "set")))
-    groups = (members.groupBy("key", "n")
-              .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                   F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("members"))
-              .filter(F.col("low") != F.col("high")).groupBy("n", "members").agg(F.min("key").alias("key")))
-    return members.join(groups.select("key"), "key")
+def parities(ngrams: np.ndarray, order: int) -> np.ndarray:
+    """Of each fine slice of an order, whether it holds an odd number of the set's n-grams.
 
+    Where two sets' parities differ, the sets do.  The number of slices is a power of
+    two near the set's size; halves can be laid over each other to get fewer.
+    """
+    slices = max(64, 1 << int(len(ngrams)).bit_length())
+    at = (mix(ngrams + np.uint64(order * 0x51ED2701)) & np.uint64(slices - 1)).astype(np.int64)
+    return np.packbits(np.bincount(at, minlength=slices).astype(np.uint8) & 1).view(np.uint64)
 
-def links(sets: list[np.ndarray], group: np.ndarray, like: Likeness) -> list[tuple[int, int]]:
-    """Pairs of positions that keep all sets together which links among ``sets`` connect.
 
-    Sets with the same number in ``group`` are already known to be together.
-    """
+def _folded(found: list[np.ndarray]) -> np.ndarray:
+    least = min(map(len, found))
+    return np.stack([np.bitwise_xor.reduce(x.reshape(-1, least), axis=0) for x in found])
+
+
+def _joined(n: int, partners) -> list[tuple[int, int]]:
+    """As many of the pairs ``(i, j)``, ``j`` in ``partners(i, apart)``, as keep together what they connect."""
+    group, out = np.arange(n), []
+    for i in range(n - 1):
+        apart = group != group[i]
+        apart[:i] = False
+        for j in partners(i, apart) if apart.any() else ():
+            if group[j] != group[i]:
+                group[group == group[j]] = group[i]
+                out.append((i, int(j)))
+    return out
+
+
+def candidates(sizes: np.ndarray, orders: list[list[np.ndarray]], like: Likeness) -> list[tuple[int, int]]:
+    """Pairs that connect all sets which pass as alike under every order."""
+    folded = [_folded(order) for order in orders]
+
+    def partners(i: int, apart: np.ndarray) -> np.ndarray:
+        at = np.flatnonzero(apart & (np.minimum(sizes, sizes[i]) * 100 >= np.maximum(sizes, sizes[i]) * like.percent))
+        most = (sizes[at] + sizes[i]) * (100 - like.percent) // (100 + like.percent)
+        for order in folded:
+            near = np.bitwise_count(order[at] ^ order[i]).sum(axis=1) <= most
+            at, most = at[near], most[near]
+        return at
+
+    return _joined(len(sizes), partners)
+
+
+def links(sets: list[np.ndarray], like: Likeness) -> list[tuple[int, int]]:
+    """Pairs that connect all sets which are alike, by comparing the sets themselves."""
     sizes = np.array([len(s) for s in sets])
     starts = np.r_[0, np.cumsum(sizes)[:-1]]
     known, ngrams = np.unique(np.concatenate(sets), return_inverse=True)
-    slices = like.slices(max(like.band(int(n)) for n in sizes))
-    orders = [np.stack([prefixes(s, slices, order) for s in sets]) for order in range(1, ORDERS)]
-    group, out = group.copy(), []
     mark = np.zeros(len(known), dtype=np.int64)
-    for i in range(len(sets) - 1):
-        fit = (group != group[i]) & (np.minimum(sizes, sizes[i]) * 100 >= np.maximum(sizes, sizes[i]) * like.percent)
-        fit[:i + 1] = False
-        for found in orders:
-            at = np.flatnonzero(fit)
-            fit[at] = (found[at] == found[i]).any(axis=1)
-        if not fit.any():
-            continue
+
+    def partners(i: int, apart: np.ndarray) -> np.ndarray:
         own = ngrams[starts[i]:starts[i] + sizes[i]]
         mark[own] = 1
         common = np.add.reduceat(mark[ngrams], starts)
         mark[own] = 0
-        for j in np.flatnonzero(fit & (common * 100 >= (sizes + sizes[i] - common) * like.percent)):
-            if group[j] != group[i]:
-                group[group == group[j]] = group[i]
-                out.append((i, int(j)))
-    return out
+        return np.flatnonzero(apart & (common * 100 >= (sizes + sizes[i] - common) * like.percent))
+
+    return _joined(len(sets), partners)
 
 
 def _ngrams(documents: DataFrame, sets: DataFrame, shared: DataFrame, width: int) -> DataFrame:
-    """The n-grams themselves, of one document for each set that shares a prefix."""
+    """``(set, n, orders, ngrams)`` from one document for each set that shares a prefix."""
     first = (sets.join(shared.select("set").distinct(), "set", "left_semi")
              .groupBy("set").agg(F.min("doc_id").alias("doc_id")))
     wanted = Slots(F.col("doc_id"), first)
@@ -202,29 +222,30 @@ def _ngrams(documents: DataFrame, sets: DataFrame, shared: DataFrame, width: int
             for at in range(0, batch.num_rows, 100):
                 part = batch.slice(at, 100)
                 # Where an id is repeated with another text, that text's set has another name.
-                found = [(name, s.tobytes()) for name, s in zip(part.column("set").to_pylist(),
-                                                                _sets(part.column("text"), width)) if _name(s) == name]
+                found = [(name, s) for name, s in zip(part.column("set").to_pylist(),
+                                                      _sets(part.column("text"), width)) if _name(s) == name]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.binary())],
-                    ["set", "ngrams"])
+                    [pa.array([name for name, _ in found], pa.int64()),
+                     pa.array([len(s) for _, s in found], pa.int64()),
+                     pa.array([[parities(s, k).tobytes() for k in range(1, FURTHER_ORDERS + 1)] for _, s in found],
+                              pa.list_(pa.binary())),
+                     pa.array([s.tobytes() for _, s in found], pa.binary())], ["set", "n", "orders", "ngrams"])
 
     texts = (documents.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
              .mapInArrow(chosen, "doc_id long, text string").join(first, "doc_id"))
-    return texts.select("set", "text").mapInArrow(hashed, "set long, ngrams binary")
+    return texts.select("set", "text").mapInArrow(hashed, "set long, n long, orders array<binary>, ngrams binary")
 
 
-def _edges(meetings: DataFrame, ngrams: DataFrame, like: Likeness) -> DataFrame:
-    """Links that connect the like sets of each block, as ``(a, b)``."""
-    def linked(key: tuple, table: pa.Table) -> pa.Table:
+def _edges(meetings: DataFrame, described: DataFrame, compare) -> DataFrame:
+    """What ``compare`` connects in each block, as edges ``(a, b)`` between sets."""
+    def connected(key: tuple, table: pa.Table) -> pa.Table:
         names, once = np.unique(table["set"].to_numpy(), return_index=True)
-        table = table.take(pa.array(once))
-        _, together = np.unique(table["component"].to_numpy(), return_inverse=True)
-        found = links([np.frombuffer(x.as_py(), np.uint64) for x in table["ngrams"]], together, like)
+        found = compare(table.take(pa.array(once)))
         return pa.table({"a": pa.array([names[i] for i, _ in found], pa.int64()),
                          "b": pa.array([names[j] for _, j in found], pa.int64())})
 
-    return (meetings.join(ngrams, "set").groupBy("key", "i", "j")
-            .applyInArrow(linked, "a long, b long"))
+    return (meetings.join(described, "set").groupBy("group", "i", "j")
+            .applyInArrow(connected, "a long, b long"))
 
 
 def near_copies(documents: DataFrame, like: Likeness = Likeness()) -> DataFrame:
@@ -241,14 +262,16 @@ def near_copies(documents: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     sets = write_table(_described(documents, like), f"{folder}/sets")
     shared = write_table(_shared_prefixes(sets, folder), f"{folder}/shared")
     ngrams = write_table(_ngrams(documents, sets, shared, like.width), f"{folder}/ngrams")
-    # First each set meets the largest group that it belongs to; that connects most copies of
-    # a text.  Then all groups meet that still hold sets which nothing connects.
-    largest = (shared.groupBy("set").agg(F.max(F.struct("n", "key")).alias("g"))
-               .select("g.key", "g.n", "set", F.col("set").alias("component")))
-    edges = write_table(_edges(_meetings(largest), ngrams, like), f"{folder}/edges-1")
-    rest = _meetings(_still_apart(shared, connected_components(edges)))
-    components = connected_components(edges.unionByName(
-        write_table(_edges(rest, ngrams, like), f"{folder}/edges-2")))
+    passed = _edges(_meetings(shared), ngrams.drop("ngrams"), lambda table: candidates(
+        table["n"].to_numpy(), [[np.frombuffer(x[k], np.uint64) for x in table["orders"].to_pylist()]
+                                for k in range(FURTHER_ORDERS)], like))
+    clusters = connected_components(write_table(passed, f"{folder}/candidates"))
+    clusters = clusters.withColumnsRenamed({"node": "set", "component": "group"})
+    sizes = clusters.groupBy("group").agg(F.count("*").alias("n"))
+    together = _meetings(salted_join(clusters, sizes, ["group"], "set"))
+    edges = _edges(together, ngrams.select("set", "ngrams"), lambda table: links(
+        [np.frombuffer(x.as_py(), np.uint64) for x in table["ngrams"]], like))
+    components = connected_components(write_table(edges, f"{folder}/links"))
     least = sets.filter("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("least"))
     named = (least.join(components.withColumnRenamed("node", "set"), "set", "left")
              .withColumn("component", F.coalesce("component", "set")))
