@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A label is a plain decimal number: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Plain decimal spellings of 0 and of 1; \z, unlike $, admits no line end behind them.
+ZERO = r"\A[+-]?(0+(\.0*)?|\.0+)\z"
+ONE = r"\A[+]?0*1(\.0*)?\z"
 
 
 def strip_one_cr(line: Column) -> Column:
@@ -31,8 +32,7 @@ def fields(record: Column) -> Column:
 
 def label_of(field0: Column) -> Column:
     """Field 0 as a 0/1 label; NULL for anything else (header, '?', '')."""
-    number = F.when(field0.rlike(PLAIN_DECIMAL), field0.try_cast("double"))
-    return F.when(number.isin(0.0, 1.0), number).cast("double")
+    return F.when(field0.rlike(ZERO), F.lit(0.0)).when(field0.rlike(ONE), F.lit(1.0))
 
 
 def pairs_of(fields_col: Column) -> Column:

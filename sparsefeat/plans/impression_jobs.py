@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparsefeat.config import run_dir, spread, write_table
 from sparsefeat.functions.loss import log_loss
+from sparsefeat.functions.time import utc_day
 from sparsefeat.operators.dictionary import (PAIR, Dictionary, checked_dictionary,
                                              dictionary_stats, distinct_features, fit_dictionary)
 from sparsefeat.operators.hashing import hash_features as hash_vectors
@@ -209,7 +210,7 @@ def daily_evaluation(scores: DataFrame) -> DataFrame:
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored model and UTC event day: log loss and calibration on labelled impressions."""
     scores = _scores(spark, data_dir, labelled=True, keep=("event_time",))
-    return daily_evaluation(scores.withColumn("day", F.to_date("event_time")))
+    return daily_evaluation(scores.withColumn("day", utc_day(F.col("event_time"))))
 
 
 # Training on impressions --------------------------------------------------------

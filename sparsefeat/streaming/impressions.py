@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparsefeat.functions.loss import log_loss
+from sparsefeat.functions.time import utc_day
 from sparsefeat.operators.dictionary import checked_dictionary
 from sparsefeat.operators.scoring import require_valid_models, stored_model_scores
 from sparsefeat.sources.impressions import impressions_to_observations
@@ -92,7 +93,7 @@ def stream_log_loss(spark: SparkSession, landing_dir: str, schema, models: Store
         obs = impressions_to_observations(batch.filter(F.col("label").isNotNull()),
                                           ("event_time",))
         scores = models.score(obs, ("label", "event_time"))
-        partial = scores.groupBy("model_id", F.to_date("event_time").alias("day")).agg(
+        partial = scores.groupBy("model_id", utc_day(F.col("event_time")).alias("day")).agg(
             F.count(F.lit(1)).alias("rows"),
             F.count(F.when(F.col("label") == 1.0, 1)).alias("positives"),
             F.sum("p").alias("expected_positives"),
