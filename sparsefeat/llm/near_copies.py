@@ -91,46 +91,50 @@ def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def _described(documents: DataFrame, like: Likeness) -> DataFrame:
-    """Size, identity and prefixes of each document's set."""
+    """Size and name of each document's set."""
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                sizes, names, keys = [], [], []
+                sizes, names = [], []
                 for ngrams in _sets(part.column("text"), like.width):
                     sizes.append(len(ngrams))
                     names.append(_name(ngrams))
-                    keys.append(_keys(ngrams, like).tobytes() if len(ngrams) else b"")
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-                     pa.array(keys, pa.binary())], ["doc_id", "n_shingles", "set", "keys"])
+                    [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64())],
+                    ["doc_id", "n_shingles", "set"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        described, "doc_id long, n_shingles long, set long, keys binary")
+        described, "doc_id long, n_shingles long, set long")
 
 
-def _prefix_rows(sets: DataFrame, among: Slots | None = None) -> DataFrame:
-    """``(key, set)`` for every prefix of every set, or for those whose key may be ``among`` given ones."""
+def _prefix_rows(documents: DataFrame, like: Likeness, among: Slots | None = None) -> DataFrame:
+    """``(key, set)`` for every prefix of every set, or for those whose key may be ``among`` given ones.
+
+    Prefixes take more room than texts, so they are worked out anew rather than stored.
+    """
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                keys = [np.frombuffer(k, np.int64) for k in part.column("keys").to_pylist()]
-                owners = np.repeat(part.column("set").to_numpy(), [len(k) for k in keys])
-                keys = np.concatenate([*keys, np.empty(0, np.int64)])
+            for at in range(0, batch.num_rows, 500):
+                keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+                for ngrams in _sets(batch.column("text").slice(at, 500), like.width):
+                    if len(ngrams):
+                        keys.append(_keys(ngrams, like))
+                        owners.append(np.full(len(keys[-1]), _name(ngrams)))
+                found, owner = np.concatenate(keys).view(np.int64), np.concatenate(owners)
                 if among is not None:
-                    kept = among.may_hold(keys)
-                    keys, owners = keys[kept], owners[kept]
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(owners)], ["key", "set"])
+                    kept = among.may_hold(found)
+                    found, owner = found[kept], owner[kept]
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(owner)], ["key", "set"])
 
-    return sets.filter("set IS NOT NULL").select("set", "keys").mapInArrow(listed, "key long, set long")
+    return documents.select("text").mapInArrow(listed, "key long, set long")
 
 
-def _shared_prefixes(sets: DataFrame, folder: str) -> DataFrame:
+def _shared_prefixes(documents: DataFrame, like: Likeness, folder: str) -> DataFrame:
     """``(group, set, n)`` for prefixes that ``n`` sets have, more than one; equal groups are one."""
-    repeated = write_table(_prefix_rows(sets).groupBy("key").count().filter(F.col("count") > 1).select("key"),
+    repeated = write_table(_prefix_rows(documents, like).groupBy("key").count().filter(F.col("count") > 1).select("key"),
                            f"{folder}/keys")
-    rows = write_table(_prefix_rows(sets, Slots(F.col("key"), repeated)).join(repeated, "key").distinct(),
+    rows = write_table(_prefix_rows(documents, like, Slots(F.col("key"), repeated)).join(repeated, "key").distinct(),
                        f"{folder}/prefixes")
     groups = (rows.groupBy("key").agg(F.count("*").alias("n"),
                                       F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("members"))
@@ -207,9 +211,15 @@ def links(sets: list[np.ndarray], like: Likeness) -> list[tuple[int, int]]:
     return _joined(len(sets), partners)
 
 
-def _ngrams(documents: DataFrame, sets: DataFrame, shared: DataFrame, width: int) -> DataFrame:
-    """``(set, n, orders, ngrams)`` from one document for each set that shares a prefix."""
-    first = (sets.join(shared.select("set").distinct(), "set", "left_semi")
+def _spark_schema(fields: list[tuple[str, pa.DataType]]) -> str:
+    names = {pa.int64(): "long", pa.binary(): "binary", pa.list_(pa.binary()): "array<binary>"}
+    return ", ".join(["set long", *(f"{name} {names[kind]}" for name, kind in fields)])
+
+
+def _ngrams(documents: DataFrame, sets: DataFrame, chosen_sets: DataFrame, width: int, describe,
+            schema: list[tuple[str, pa.DataType]]) -> DataFrame:
+    """``describe`` of each chosen set's n-grams, taken from one document for each set."""
+    first = (sets.join(chosen_sets.select("set").distinct(), "set", "left_semi")
              .groupBy("set").agg(F.min("doc_id").alias("doc_id")))
     wanted = Slots(F.col("doc_id"), first)
 
@@ -217,6 +227,8 @@ def _ngrams(documents: DataFrame, sets: DataFrame, shared: DataFrame, width: int
         for batch in batches:
             yield batch.filter(pa.array(wanted.may_hold(batch.column("doc_id").to_numpy())))
 
+    fields = pa.schema([("set", pa.int64()), *schema])
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 100):
@@ -224,16 +236,11 @@ def _ngrams(documents: DataFrame, sets: DataFrame, shared: DataFrame, width: int
                 # Where an id is repeated with another text, that text's set has another name.
                 found = [(name, s) for name, s in zip(part.column("set").to_pylist(),
                                                       _sets(part.column("text"), width)) if _name(s) == name]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name for name, _ in found], pa.int64()),
-                     pa.array([len(s) for _, s in found], pa.int64()),
-                     pa.array([[parities(s, k).tobytes() for k in range(1, FURTHER_ORDERS + 1)] for _, s in found],
-                              pa.list_(pa.binary())),
-                     pa.array([s.tobytes() for _, s in found], pa.binary())], ["set", "n", "orders", "ngrams"])
+                yield pa.RecordBatch.from_pylist([{"set": name, **describe(s)} for name, s in found], schema=fields)
 
     texts = (documents.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
              .mapInArrow(chosen, "doc_id long, text string").join(first, "doc_id"))
-    return texts.select("set", "text").mapInArrow(hashed, "set long, n long, orders array<binary>, ngrams binary")
+    return texts.select("set", "text").mapInArrow(hashed, _spark_schema(schema))
 
 
 def _edges(meetings: DataFrame, described: DataFrame, compare) -> DataFrame:
@@ -260,16 +267,20 @@ def near_copies(documents: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     """
     folder = run_dir(documents.sparkSession, "near-copies")
     sets = write_table(_described(documents, like), f"{folder}/sets")
-    shared = write_table(_shared_prefixes(sets, folder), f"{folder}/shared")
-    ngrams = write_table(_ngrams(documents, sets, shared, like.width), f"{folder}/ngrams")
-    passed = _edges(_meetings(shared), ngrams.drop("ngrams"), lambda table: candidates(
+    shared = write_table(_shared_prefixes(documents, like, folder), f"{folder}/shared")
+    orders = _ngrams(documents, sets, shared, like.width, lambda s: {
+        "n": len(s), "orders": [parities(s, k).tobytes() for k in range(1, FURTHER_ORDERS + 1)]},
+        [("n", pa.int64()), ("orders", pa.list_(pa.binary()))])
+    passed = _edges(_meetings(shared), orders, lambda table: candidates(
         table["n"].to_numpy(), [[np.frombuffer(x[k], np.uint64) for x in table["orders"].to_pylist()]
                                 for k in range(FURTHER_ORDERS)], like))
     clusters = connected_components(write_table(passed, f"{folder}/candidates"))
     clusters = clusters.withColumnsRenamed({"node": "set", "component": "group"})
     sizes = clusters.groupBy("group").agg(F.count("*").alias("n"))
     together = _meetings(salted_join(clusters, sizes, ["group"], "set"))
-    edges = _edges(together, ngrams.select("set", "ngrams"), lambda table: links(
+    ngrams = _ngrams(documents, sets, clusters, like.width, lambda s: {"ngrams": s.tobytes()},
+                     [("ngrams", pa.binary())])
+    edges = _edges(together, ngrams, lambda table: links(
         [np.frombuffer(x.as_py(), np.uint64) for x in table["ngrams"]], like))
     components = connected_components(write_table(edges, f"{folder}/links"))
     least = sets.filter("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("least"))
