@@ -16,12 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "sparsefeat.output.dir"
 BROADCAST_ROWS_KEY = "sparsefeat.broadcast.maxRows"
-MAX_DENSE_WEIGHTS_KEY = "sparsefeat.train.maxFeatures"
 
 # A dimension table is broadcast only when its row count is at most this.
 DEFAULT_BROADCAST_ROWS = 2_000_000
-# The trainer keeps the weights as one dense array in the Spark driver.
-DEFAULT_MAX_DENSE_WEIGHTS = 50_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -62,10 +59,6 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_KEY, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def max_dense_weights(spark: SparkSession) -> int:
-    return int(spark.conf.get(MAX_DENSE_WEIGHTS_KEY, str(DEFAULT_MAX_DENSE_WEIGHTS)))
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint."""
     checkpoint_dir(df.sparkSession)

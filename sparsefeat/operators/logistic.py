@@ -13,38 +13,34 @@ With the intercept as one more weight on a constant feature 1, starting from
 
 The intercept is regularised like every other weight.
 
-Each iteration is one Spark job over the persisted training vectors: the
-weights go out as a broadcast, every partition adds up its sparse gradient in
-an Arrow batch kernel and emits one row per touched index, and
-``groupBy('idx').sum()`` combines the partitions.  The Spark driver holds the
-dense weights and the gradient (O(dimension) numbers), never a data row, and
-the plan does not grow from one iteration to the next.
+Weights and gradient are tables with a row per index, so a model may be wider
+than any one machine's memory.  The training vectors are packed once into
+blocks of bounded size.  In each iteration a block receives the weights of the
+indices that occur in it and returns one partial sum for each of them; a hot
+index costs one row per block, not one per training row.  Every iteration's
+weights are stored, which keeps plans short and lets a run survive lost
+executors.  The Spark driver sees only the intercept and two norms.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sparsefeat.config import max_dense_weights
+from sparsefeat.config import run_dir, write_table
 
 INTERCEPT_IDX = -1
-# Stored entries per training partition: a small input is packed into fewer
-# tasks, which cuts per-iteration overhead; a large one keeps its partitions.
-ENTRIES_PER_PARTITION = 500_000
-# Up to this many partial-gradient values are summed in the Spark driver;
-# beyond it the partials are combined by a shuffle on the index.
-DRIVER_SUM_LIMIT = 4_000_000
-
-
-def training_partitions(nnz: int, current: int) -> int:
-    """Partitions for the persisted training vectors: about 500k entries each, never more than now."""
-    return max(1, min(current, -(-nnz // ENTRIES_PER_PARTITION)))
+# Stored entries of a block; only a single longer vector makes a larger one.
+ENTRIES_PER_BLOCK = 500_000
+BLOCK_SCHEMA = ("rows long, bad long, lo int, hi int, known array<int>, "
+                "labels binary, lengths binary, positions binary, vals binary")
 
 
 class TrainingDataError(ValueError):
@@ -53,76 +49,102 @@ class TrainingDataError(ValueError):
 
 @dataclass
 class LogisticModel:
-    """Dense weights, intercept and vector size of a trained model."""
-    weights: np.ndarray
+    """A trained model: ``weights`` holds ``idx, weight``; an index without a row weighs 0."""
+    weights: DataFrame
     intercept: float
     size: int
     iterations: int
 
-    def weights_table(self, spark: SparkSession) -> DataFrame:
-        """``idx int, weight double``: one row per index and ``idx = -1`` for the intercept."""
-        idx = np.concatenate([np.arange(self.size, dtype=np.int32),
-                              np.array([INTERCEPT_IDX], dtype=np.int32)])
-        weight = np.concatenate([self.weights, np.array([self.intercept])])
-        table = pa.table({"idx": pa.array(idx, pa.int32()),
-                          "weight": pa.array(weight, pa.float64())})
-        return spark.createDataFrame(table)
-
     def write(self, spark: SparkSession, path: str) -> DataFrame:
-        """Write the model as ``idx, weight, size`` rows and return the table."""
-        table = self.weights_table(spark).withColumn("size", F.lit(self.size).cast("int"))
-        table.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
+        """Write ``idx, weight, size``, a row per index and ``idx = -1`` for the intercept."""
+        every = spark.range(self.size).select(F.col("id").cast("int").alias("idx"))
+        table = (every.join(self.weights, "idx", "left")
+                 .select("idx", F.coalesce("weight", F.lit(0.0)).alias("weight"))
+                 .unionByName(spark.range(1).select(F.lit(INTERCEPT_IDX).alias("idx"),
+                                                    F.lit(self.intercept).alias("weight"))))
+        return write_table(table.withColumn("size", F.lit(self.size).cast("int")), path)
 
     @classmethod
-    def from_table(cls, table: DataFrame, size: int | None = None) -> LogisticModel:
-        """Read back a model table (``idx, weight``, idx -1 the intercept)."""
-        pdf = table.select("idx", "weight").toPandas()
-        idx = pdf["idx"].to_numpy()
-        inferred = int(idx.max()) + 1 if len(idx) else 0
-        size = inferred if size is None else size
-        weights = np.zeros(size)
-        real = idx >= 0
-        weights[idx[real]] = pdf["weight"].to_numpy()[real]
-        intercept = float(pdf["weight"].to_numpy()[~real].sum())
-        return cls(weights, intercept, size, 0)
-
-
-def _gradient_kernel(weights_bc, size: int, has_values: bool):
-    """Partition function: sum of (sigmoid(x.w + b) - y) * (x, 1) over its rows."""
-
-    def kernel(batches):
-        w = weights_bc.value
-        grad = np.zeros(size + 1)
-        touched = False
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
+    def from_table(cls, table: DataFrame) -> LogisticModel:
+        """The model that ``write`` stored as ``table``."""
+        head = table.filter(F.col("idx") == INTERCEPT_IDX).first()
+        if head is None:
+            raise ValueError("model table has no intercept row (idx = -1)")
+        weights = table.filter(F.col("idx") >= 0).select("idx", "weight")
+        return cls(weights, head["weight"], head["size"], 0)
+
+
+def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Length of each list and all their elements in one array."""
+    lengths = np.diff(lists.offsets.to_numpy())
+    return lengths, lists.flatten().to_numpy(zero_copy_only=False)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack training rows into blocks whose indices are positions in the block's ``known`` list."""
+    schema = pa.schema([("rows", pa.int64()), ("bad", pa.int64()), ("lo", pa.int32()),
+                        ("hi", pa.int32()), ("known", pa.list_(pa.int32())),
+                        ("labels", pa.binary()), ("lengths", pa.binary()),
+                        ("positions", pa.binary()), ("vals", pa.binary())])
+    for batch in batches:
+        ends = np.cumsum(np.diff(batch.column(1).offsets.to_numpy()), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // ENTRIES_PER_BLOCK)) + 1
+        for start, stop in zip([0, *cuts], [*cuts, batch.num_rows]):
+            if start == stop:
                 continue
-            touched = True
-            y = batch.column(0).to_numpy(zero_copy_only=False)
-            lists = batch.column(1)
-            offsets = lists.offsets.to_numpy()
-            flat = lists.values.to_numpy(zero_copy_only=False)[offsets[0]:offsets[-1]]
-            lengths = np.diff(offsets)
-            if has_values:
-                vlists = batch.column(2)
-                voff = vlists.offsets.to_numpy()
-                vals = vlists.values.to_numpy(zero_copy_only=False)[voff[0]:voff[-1]]
-            else:
-                vals = np.ones(len(flat))
-            rows = np.repeat(np.arange(n), lengths)
-            margin = np.bincount(rows, weights=vals * w[flat], minlength=n) + w[size]
-            with np.errstate(over="ignore"):
-                residual = 1.0 / (1.0 + np.exp(-margin)) - y
-            grad[:size] += np.bincount(flat, weights=residual[rows] * vals, minlength=size)
-            grad[size] += residual.sum()
-        if touched:
-            nz = np.flatnonzero(grad)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(nz.astype(np.int32)), pa.array(grad[nz])], names=["idx", "g"])
-
-    return kernel
+            part = batch.slice(start, stop - start)
+            labels = part.column(0).to_numpy(zero_copy_only=False).astype(np.float64)
+            lengths, flat = _flat(part.column(1))
+            known, positions = np.unique(flat.astype(np.int32), return_inverse=True)
+            vals = _flat(part.column(2))[1].astype(np.float64).tobytes() if part.num_columns > 2 else None
+            yield pa.RecordBatch.from_pylist([{
+                "rows": len(labels), "bad": int((~np.isin(labels, (0.0, 1.0))).sum()),
+                "lo": int(known[0]) if len(known) else None,
+                "hi": int(known[-1]) if len(known) else None,
+                # The intercept comes first, as the smallest index.
+                "known": np.r_[np.int32(INTERCEPT_IDX), known], "labels": labels.tobytes(),
+                "lengths": lengths.astype(np.int32).tobytes(),
+                "positions": (positions + 1).astype(np.int32).tobytes(), "vals": vals}], schema=schema)
+
+
+def _block_gradient(block: pa.Table, weights: pa.Table) -> pa.Table:
+    """Sum of ``(sigmoid(x.w) - y) * x`` over one block, for each index that occurs in it."""
+    idx, w = weights["idx"].to_numpy(), weights["weight"].to_numpy()
+    order = np.argsort(idx)
+    idx, w = idx[order], w[order]
+    row = {name: block[name][0].as_py() for name in ("labels", "lengths", "positions", "vals")}
+    y = np.frombuffer(row["labels"])
+    rows = np.repeat(np.arange(len(y)), np.frombuffer(row["lengths"], np.int32))
+    at = np.frombuffer(row["positions"], np.int32)
+    vals = np.ones(len(at)) if row["vals"] is None else np.frombuffer(row["vals"])
+    margin = np.bincount(rows, weights=vals * w[at], minlength=len(y)) + w[0]
+    with np.errstate(over="ignore"):
+        residual = 1.0 / (1.0 + np.exp(-margin)) - y
+    g = np.bincount(at, weights=residual[rows] * vals, minlength=len(idx))
+    g[0] = residual.sum()
+    return pa.table({"idx": pa.array(idx, pa.int32()), "g": pa.array(g, pa.float64())})
+
+
+def _updated(w: Column, g: Column, eta: float, reg_param: float, reg_type: str | None) -> Column:
+    if reg_type == "l2":
+        return w * (1.0 - eta * reg_param) - g * eta
+    moved = w - g * eta
+    if reg_type == "l1":
+        return F.signum(moved) * F.greatest(F.abs(moved) - eta * reg_param, F.lit(0.0))
+    return moved
+
+
+def _checked_rows(blocks: DataFrame, size: int) -> int:
+    """Number of training rows, once labels and indices are known to be valid."""
+    check = blocks.agg(F.sum("rows").alias("n"), F.sum("bad").alias("bad"),
+                       F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+    if not check["n"]:
+        raise TrainingDataError("no training rows")
+    if check["bad"]:
+        raise TrainingDataError(f"{check['bad']} training rows have a label other than 0 or 1")
+    if check["hi"] is not None and (check["hi"] >= size or check["lo"] < 0):
+        raise TrainingDataError(f"vector index outside [0, {size})")
+    return check["n"]
 
 
 def train_logistic(df: DataFrame, size: int, iterations: int = 50, step: float = 10.0,
@@ -136,69 +158,48 @@ def train_logistic(df: DataFrame, size: int, iterations: int = 50, step: float =
     spark = df.sparkSession
     if reg_type not in ("l2", "l1", None):
         raise ValueError(f"reg_type must be 'l2', 'l1' or None, got {reg_type!r}")
-    if size > max_dense_weights(spark):
-        raise ValueError(f"dimension {size} exceeds the dense-weight limit "
-                         f"{max_dense_weights(spark)}; raise sparsefeat.train.maxFeatures")
+    folder = run_dir(spark, "logistic-training")
     cols = [F.col(label).cast("double").alias("label"), F.col(indices).alias("indices")]
     if values is not None:
         cols.append(F.col(values).alias("values"))
-    data = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    # Stored, so that a block holds the same rows whenever it is read again.
+    stored = write_table(df.select(*cols).mapInArrow(_pack, BLOCK_SCHEMA)
+                         .withColumn("block", F.monotonically_increasing_id()), f"{folder}/blocks")
+    n = _checked_rows(stored, size)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = (stored.select("block", "labels", "lengths", "positions", "vals")
+              .repartition(partitions, "block").persist(StorageLevel.MEMORY_AND_DISK))
+    occurs = (stored.select(F.col("block").alias("in_block"), F.explode("known").alias("idx"))
+              .repartition(partitions, "idx").persist(StorageLevel.MEMORY_AND_DISK))
+    is_intercept = F.col("idx") == INTERCEPT_IDX
+    bias, done = (1.0 if intercept else 0.0), 0
+    weights = write_table(occurs.select("idx").distinct().withColumn(
+        "weight", F.when(is_intercept, F.lit(bias)).otherwise(F.lit(0.0))), f"{folder}/weights-0")
     try:
-        check = data.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count(F.when(~F.col("label").isin(0.0, 1.0) | F.col("label").isNull(), 1))
-            .alias("bad"),
-            F.max(F.array_max("indices")).alias("hi"),
-            F.min(F.array_min("indices")).alias("lo"),
-            F.sum(F.size("indices")).alias("nnz")).first()
-        if check["n"] == 0:
-            raise TrainingDataError("no training rows")
-        if check["bad"]:
-            raise TrainingDataError(f"{check['bad']} training rows have a label other than 0 or 1")
-        if check["hi"] is not None and (check["hi"] >= size or check["lo"] < 0):
-            raise TrainingDataError(f"vector index outside [0, {size})")
-        parts = training_partitions(int(check["nnz"] or 0), data.rdd.getNumPartitions())
-        if parts < data.rdd.getNumPartitions():
-            packed = data.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
-            packed.count()
-            data.unpersist()
-            data = packed
-        n = float(check["n"])
-        w = np.zeros(size + 1)
-        w[size] = 1.0 if intercept else 0.0
-        sc = spark.sparkContext
-        done = 0
         for t in range(1, iterations + 1):
-            bc = sc.broadcast(w)
-            kernel = _gradient_kernel(bc, size, values is not None)
-            partials = data.mapInArrow(kernel, "idx int, g double")
-            if parts * (size + 1) <= DRIVER_SUM_LIMIT:
-                # Few partitions: add their sparse partial sums in the Spark driver.
-                sums = partials.toArrow()
-            else:
-                sums = partials.groupBy("idx").agg(F.sum("g").alias("g")).toArrow()
-            bc.unpersist()
-            g = np.bincount(sums.column("idx").to_numpy(), weights=sums.column("g").to_numpy(),
-                            minlength=size + 1)
-            g /= n
-            if not intercept:
-                g[size] = 0.0
-            eta = step / np.sqrt(t)
-            if reg_type == "l2":
-                new = w * (1.0 - eta * reg_param) - eta * g
-            elif reg_type == "l1":
-                v = w - eta * g
-                new = np.sign(v) * np.maximum(np.abs(v) - eta * reg_param, 0.0)
-            else:
-                new = w - eta * g
+            partial = (blocks.groupBy("block")
+                       .cogroup(occurs.join(weights, "idx").groupBy("in_block"))
+                       .applyInArrow(_block_gradient, "idx int, g double"))
+            both = (partial.withColumn("old", F.lit(None).cast("double"))
+                    .unionByName(weights.select("idx", F.lit(0.0).alias("g"), F.col("weight").alias("old")))
+                    .groupBy("idx").agg((F.sum("g") / n).alias("g"), F.max("old").alias("old")))
+            new = _updated(F.col("old"), F.col("g"), step / math.sqrt(t), reg_param, reg_type)
             if not intercept:
-                new[size] = 0.0
-            done = t
-            converged = (t > 1 and np.linalg.norm(new - w)
-                         < tol * max(np.linalg.norm(new), 1.0))
-            w = new
-            if converged:
+                new = F.when(is_intercept, F.lit(0.0)).otherwise(new)
+            seen = Observation()
+            moved = both.select("idx", new.alias("weight"), "old").observe(
+                seen, F.sum(F.pow(F.col("weight") - F.col("old"), 2)).alias("change"),
+                F.sum(F.pow("weight", 2)).alias("norm"),
+                F.max(F.when(is_intercept, F.col("weight"))).alias("intercept"))
+            # Two folders of this run take turns: one is read while the other is written.
+            path = f"{folder}/weights-{t % 2}"
+            moved.select("idx", "weight").write.mode("overwrite").parquet(path)
+            weights = spark.read.parquet(path)
+            norms, done = seen.get, t
+            bias = norms["intercept"]
+            if t > 1 and math.sqrt(norms["change"]) < tol * max(math.sqrt(norms["norm"]), 1.0):
                 break
-        return LogisticModel(w[:size].copy(), float(w[size]), size, done)
+        return LogisticModel(weights.filter(~is_intercept), bias, size, done)
     finally:
-        data.unpersist()
+        blocks.unpersist()
+        occurs.unpersist()

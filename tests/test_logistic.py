@@ -11,6 +11,14 @@ SCHEMA = "label double, indices array<int>, values array<double>"
 F5 = [(1.0, [2, 3], [1.0, 1.0]), (0.0, [1, 4, 5], [1.0] * 3), (1.0, [0, 3, 6], [1.0] * 3)]
 
 
+def dense(model):
+    """The weights of a small model as one array."""
+    out = np.zeros(model.size)
+    for idx, weight in model.weights.collect():
+        out[idx] = weight
+    return out
+
+
 def brute_force(rows, size, iterations, step, reg, reg_type, tol):
     """Dense NumPy restatement of the training rule, for comparison."""
     x = np.zeros((len(rows), size + 1))
@@ -40,15 +48,16 @@ def brute_force(rows, size, iterations, step, reg, reg_type, tol):
 def test_one_iteration_matches_published_check(spark):
     m = train_logistic(spark.createDataFrame(F5, SCHEMA), 7, iterations=1)
     assert math.isclose(m.intercept, 0.356070880, rel_tol=1e-8)
-    assert math.isclose(m.weights[3], 1.792942809, rel_tol=1e-8)
-    assert math.isclose(m.weights[0], 0.896471405, rel_tol=1e-8)
+    weights = dense(m)
+    assert math.isclose(weights[3], 1.792942809, rel_tol=1e-8)
+    assert math.isclose(weights[0], 0.896471405, rel_tol=1e-8)
 
 
 def test_fifty_iterations_match_mllib_values(spark):
     m = train_logistic(spark.createDataFrame(F5, SCHEMA), 7)
     want = [1.135586101, -2.493865466, 1.453247897, 2.588833998, -2.493865466, -2.493865466,
             1.135586101]
-    assert np.allclose(m.weights, want, rtol=1e-7)
+    assert np.allclose(dense(m), want, rtol=1e-7)
     assert math.isclose(m.intercept, 1.094841015, rel_tol=1e-7)
 
 
@@ -62,7 +71,7 @@ def test_matches_brute_force_on_random_sparse_rows(spark, reg_type):
     df = spark.createDataFrame(rows, SCHEMA).repartition(5)
     m = train_logistic(df, size, iterations=30, step=2.0, reg_param=0.01, reg_type=reg_type)
     want = brute_force(rows, size, 30, 2.0, 0.01, reg_type, 1e-3)
-    assert np.allclose(m.weights, want[:size], atol=1e-10)
+    assert np.allclose(dense(m), want[:size], atol=1e-10)
     assert math.isclose(m.intercept, want[size], abs_tol=1e-10)
 
 
@@ -81,7 +90,7 @@ def test_matches_mllib_sgd(spark):
     ref = LogisticRegressionWithSGD.train(points, iterations=20, step=10.0, regParam=1e-6,
                                           regType="l2", intercept=True)
     m = train_logistic(spark.createDataFrame(rows, SCHEMA), size, iterations=20)
-    assert np.allclose(m.weights, ref.weights.toArray(), atol=1e-9)
+    assert np.allclose(dense(m), ref.weights.toArray(), atol=1e-9)
     assert math.isclose(m.intercept, ref.intercept, abs_tol=1e-9)
 
 
@@ -97,6 +106,17 @@ def test_rejects_bad_labels_and_empty_input(spark):
 def test_model_table_round_trip(spark, scratch):
     m = train_logistic(spark.createDataFrame(F5, SCHEMA), 7, iterations=3)
     table = m.write(spark, f"{scratch}/model")
-    back = LogisticModel.from_table(table, 7)
-    assert np.allclose(back.weights, m.weights) and back.intercept == m.intercept
+    back = LogisticModel.from_table(table)
+    assert np.allclose(dense(back), dense(m)) and back.intercept == m.intercept
     assert table.filter("idx = -1").count() == 1 and table.count() == 8
+
+
+def test_many_blocks_and_a_very_wide_model(spark, monkeypatch):
+    monkeypatch.setattr("sparsefeat.operators.logistic.ENTRIES_PER_BLOCK", 3)
+    wide = 2_000_000_000
+    far = [(y, [i * 300_000_000 for i in idx], val) for y, idx, val in F5]
+    m = train_logistic(spark.createDataFrame(far * 4 + [(0.0, [], [])], SCHEMA), wide, iterations=5)
+    want = brute_force(F5 * 4 + [(0.0, [], [])], 7, 5, 10.0, 1e-6, "l2", 1e-3)
+    got = dict(m.weights.collect())
+    assert np.allclose([got[i * 300_000_000] for i in range(7)], want[:7], atol=1e-10)
+    assert math.isclose(m.intercept, want[7], abs_tol=1e-10)
