@@ -125,9 +125,9 @@ def _block_gradient(block: pa.Table, weights: pa.Table) -> pa.Table:
     return pa.table({"idx": pa.array(idx, pa.int32()), "g": pa.array(g, pa.float64())})
 
 
-def _updated(w: Column, g: Column, eta: float, reg_param: float, reg_type: str | None) -> Column:
+def _updated(w: Column, g: Column, eta: Column, reg_param: float, reg_type: str | None) -> Column:
     if reg_type == "l2":
-        return w * (1.0 - eta * reg_param) - g * eta
+        return w * (F.lit(1.0) - eta * reg_param) - g * eta
     moved = w - g * eta
     if reg_type == "l1":
         return F.signum(moved) * F.greatest(F.abs(moved) - eta * reg_param, F.lit(0.0))
@@ -174,32 +174,35 @@ def train_logistic(df: DataFrame, size: int, iterations: int = 50, step: float =
     is_intercept = F.col("idx") == INTERCEPT_IDX
     bias, done = (1.0 if intercept else 0.0), 0
     weights = write_table(occurs.select("idx").distinct().withColumn(
-        "weight", F.when(is_intercept, F.lit(bias)).otherwise(F.lit(0.0))), f"{folder}/weights-0")
+        "weight", F.when(is_intercept, F.lit(bias)).otherwise(F.lit(0.0))).withColumn(
+        "t", F.lit(1)), f"{folder}/weights-0")
     try:
         for t in range(1, iterations + 1):
             partial = (blocks.groupBy("block")
-                       .cogroup(occurs.join(weights, "idx").groupBy("in_block"))
+                       .cogroup(occurs.join(weights.drop("t"), "idx").groupBy("in_block"))
                        .applyInArrow(_block_gradient, "idx int, g double"))
-            both = (partial.withColumn("old", F.lit(None).cast("double"))
-                    .unionByName(weights.select("idx", F.lit(0.0).alias("g"), F.col("weight").alias("old")))
-                    .groupBy("idx").agg((F.sum("g") / n).alias("g"), F.max("old").alias("old")))
-            new = _updated(F.col("old"), F.col("g"), step / math.sqrt(t), reg_param, reg_type)
+            both = (partial.unionByName(weights.select("idx", F.lit(0.0).alias("g"), F.col("weight").alias("old"), "t"),
+                                        allowMissingColumns=True)
+                    .groupBy("idx").agg((F.sum("g") / n).alias("g"), F.max("old").alias("old"), F.max("t").alias("t")))
+            # The iteration is read from the table: as a number in the plan it would have
+            # Spark compile new code every time.
+            new = _updated(F.col("old"), F.col("g"), F.lit(float(step)) / F.sqrt("t"), reg_param, reg_type)
             if not intercept:
                 new = F.when(is_intercept, F.lit(0.0)).otherwise(new)
             seen = Observation()
-            moved = both.select("idx", new.alias("weight"), "old").observe(
+            moved = both.select("idx", new.alias("weight"), "old", (F.col("t") + 1).alias("t")).observe(
                 seen, F.sum(F.pow(F.col("weight") - F.col("old"), 2)).alias("change"),
                 F.sum(F.pow("weight", 2)).alias("norm"),
                 F.max(F.when(is_intercept, F.col("weight"))).alias("intercept"))
             # Two folders of this run take turns: one is read while the other is written.
             path = f"{folder}/weights-{t % 2}"
-            moved.select("idx", "weight").write.mode("overwrite").parquet(path)
-            weights = spark.read.parquet(path)
+            moved.select("idx", "weight", "t").write.mode("overwrite").parquet(path)
+            weights = spark.read.schema(weights.schema).parquet(path)
             norms, done = seen.get, t
             bias = norms["intercept"]
             if t > 1 and math.sqrt(norms["change"]) < tol * max(math.sqrt(norms["norm"]), 1.0):
                 break
-        return LogisticModel(weights.filter(~is_intercept), bias, size, done)
+        return LogisticModel(weights.filter(~is_intercept).select("idx", "weight"), bias, size, done)
     finally:
         blocks.unpersist()
         occurs.unpersist()
