@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparsefeat.config import write_table
+from sparsefeat.config import run_dir, write_table
 from sparsefeat.operators.dictionary import Dictionary, distinct_features, fit_dictionary
 from sparsefeat.operators.hashing import hash_features
 from sparsefeat.operators.onehot import one_hot
-from sparsefeat.operators.splits import line_key, random_split
-from sparsefeat.sources.log_lines import LINE_KEY, parse_records, valid_observations
+from sparsefeat.operators.splits import DEFAULT_SEED, DEFAULT_WEIGHTS, line_key, random_split
+from sparsefeat.sources.log_lines import LINE_KEY, parse_records
 from sparsefeat.sources.tables import read_table
 
 HASH_BUCKETS = 2**15
@@ -23,27 +22,24 @@ def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_lines")
 
 
-def split_lines(log_lines: DataFrame, keep: tuple[str, ...] = (), weights=(0.8, 0.1, 0.1),
-                seed: int = 42) -> DataFrame:
-    """Valid lines keyed by ``(file_name, line_no)`` with ``label``, ``feats`` and ``split``."""
-    return random_split(valid_observations(log_lines, keep), line_key(), weights, seed)
-
-
 @dataclass
 class SplitLines:
     """Parsed distinct lines of one log with the split of each valid line.
 
-    The log is parsed and de-duplicated once and persisted for the stages of
-    one job; ``lines`` holds the valid lines, ``invalid`` the others.
+    ``lines`` holds the valid lines, ``invalid`` the others.  ``of`` reads the log
+    whenever it is used and builds only the columns in use; ``stored`` parses it once,
+    into a table, for jobs that go over it several times.
     """
     parsed: DataFrame
 
     @classmethod
-    def of(cls, log_lines: DataFrame, keep: tuple[str, ...] = ()) -> SplitLines:
-        parsed = random_split(parse_records(log_lines, keep), line_key())
-        parsed = parsed.withColumn(
-            "split", F.when(F.col("valid"), F.col("split")))
-        return cls(parsed.persist(StorageLevel.MEMORY_AND_DISK))
+    def of(cls, log_lines: DataFrame, weights=DEFAULT_WEIGHTS, seed: int = DEFAULT_SEED) -> SplitLines:
+        parsed = random_split(parse_records(log_lines), line_key(), weights, seed)
+        return cls(parsed.withColumn("split", F.when(F.col("valid"), F.col("split"))))
+
+    @classmethod
+    def stored(cls, log_lines: DataFrame) -> SplitLines:
+        return cls(write_table(cls.of(log_lines).parsed, run_dir(log_lines.sparkSession, "split-lines")))
 
     @property
     def lines(self) -> DataFrame:
@@ -59,9 +55,6 @@ class SplitLines:
     def train_features(self) -> DataFrame:
         return distinct_features(self.split("train"), LINE_KEY)
 
-    def release(self) -> None:
-        self.parsed.unpersist()
-
 
 def train_dictionary(lines: SplitLines, path: str | None = None) -> Dictionary:
     """Fit the dictionary on the train lines; write it to ``path`` when given."""

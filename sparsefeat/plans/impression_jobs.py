@@ -191,11 +191,15 @@ def score_impressions(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(scores, f"{out}/scores")
 
 
+def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``model_id, imp_id, label, p`` of every stored model on the labelled impressions."""
+    return _scores(spark, data_dir, labelled=True)
+
+
 def impression_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored model and labelled impression: probability and log loss."""
-    scores = _scores(spark, data_dir, labelled=True)
-    return scores.select("model_id", "imp_id", "label", "p",
-                         log_loss(F.col("p"), F.col("label")).alias("loss"))
+    return labelled_scores(spark, data_dir).select("model_id", "imp_id", "label", "p",
+                                                   log_loss(F.col("p"), F.col("label")).alias("loss"))
 
 
 def daily_evaluation(scores: DataFrame) -> DataFrame:
@@ -220,12 +224,12 @@ def impressions_model_report(spark: SparkSession, data_dir: str,
     """Split labelled impressions by imp_id, fit the dictionary on train, train and report."""
     out = out_dir or run_dir(spark, "impressions_model_report")
     obs = _impressions(spark, data_dir).filter(F.col("label").isNotNull())
-    obs = random_split(obs, F.col("imp_id")).persist()
+    obs = write_table(random_split(obs, F.col("imp_id")), f"{out}/observations")
     train = obs.filter(F.col("split") == "train")
     table = write_table(fit_dictionary(distinct_features(train, KEY)), f"{out}/dictionary")
     dictionary = Dictionary(table, table.count())
-    vectors = encode(obs.filter(F.col("split").isin("train", "validation")), dictionary, KEY,
-                     ("split", "label")).persist()
+    vectors = write_table(encode(obs.filter(F.col("split").isin("train", "validation")), dictionary, KEY,
+                                 ("split", "label")), f"{out}/vectors")
     model = train_logistic(vectors.filter(F.col("split") == "train"), dictionary.size,
                            values=None)
     model_table = model.write(spark, f"{out}/model")

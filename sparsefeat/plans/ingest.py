@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsefeat.operators.splits import line_key, random_split
-from sparsefeat.sources.log_lines import LINE_KEY, parse_records
+from sparsefeat.sources.log_lines import LINE_KEY, distinct_lines, parse_lines, rejected_lines
 
 OBSERVATION_COLUMNS = [*LINE_KEY, "split", "label", "feats", "received_at"]
 
@@ -35,18 +35,15 @@ def append_new_keys(df: DataFrame, path: str, keys: list[str]) -> None:
     df.write.mode("append").parquet(path)
 
 
-def observations_of(log_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def observations_of(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(valid observations with split, rejected lines with reason)`` of distinct lines."""
-    from sparsefeat.plans.log_line_jobs import rejected_lines
-
-    parsed = parse_records(log_lines, ("received_at",))
-    valid = random_split(parsed.filter(F.col("valid")), line_key()).select(*OBSERVATION_COLUMNS)
-    return valid, rejected_lines(log_lines)
+    valid = random_split(parse_lines(lines, ("received_at",)).filter(F.col("valid")), line_key())
+    return valid.select(*OBSERVATION_COLUMNS), rejected_lines(lines)
 
 
 def ingest_lines(log_lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Ingest ``log_lines``; return the observation table read back."""
-    valid, rejected = observations_of(log_lines)
+    valid, rejected = observations_of(distinct_lines(log_lines.select(*LINE_KEY, "line", "received_at")))
     append_new_keys(valid, table_path, LINE_KEY)
     append_new_keys(rejected, quarantine_path, LINE_KEY)
     return log_lines.sparkSession.read.parquet(table_path).select(*OBSERVATION_COLUMNS)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparsefeat.config import run_dir, write_table
 from sparsefeat.functions.loss import log_loss
-from sparsefeat.functions.records import fields, label_of, to_record
+from sparsefeat.functions.records import fields, label_of, pairs_of, to_record
 from sparsefeat.operators import hashing as hashing_ops
 from sparsefeat.operators.dictionary import checked_dictionary, dictionary_lookup as lookup
 from sparsefeat.operators.dictionary import feature_cardinality as cardinality
@@ -21,6 +21,7 @@ from sparsefeat.operators.logistic import LogisticModel, train_logistic as train
 from sparsefeat.operators.metrics import label_rate
 from sparsefeat.operators.scoring import predict_proba as predict
 from sparsefeat.operators.scoring import require_valid_models, stored_model_scores
+from sparsefeat.operators.splits import DEFAULT_SEED, DEFAULT_WEIGHTS, line_key, random_split as split_rows
 from sparsefeat.operators.splits import split_counts as count_splits
 from sparsefeat.operators.vectors import density_summary, first_rows
 from sparsefeat.plans.click_log import (HASH_BUCKETS, SplitLines, hashed_lines, one_hot_lines,
@@ -51,14 +52,16 @@ def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.parse_records(read_log_lines(spark, data_dir))
 
 
-def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_split(spark: SparkSession, data_dir: str, weights=DEFAULT_WEIGHTS,
+                 seed: int = DEFAULT_SEED) -> DataFrame:
     """Split of every valid line by seeded hash of its key."""
-    return SplitLines.of(read_log_lines(spark, data_dir)).lines.select(*LINE_KEY, "split")
+    return SplitLines.of(read_log_lines(spark, data_dir), weights, seed).lines.select(*LINE_KEY, "split")
 
 
-def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_counts(spark: SparkSession, data_dir: str, weights=DEFAULT_WEIGHTS,
+                 seed: int = DEFAULT_SEED) -> DataFrame:
     """Valid lines and positive labels per split."""
-    return count_splits(SplitLines.of(read_log_lines(spark, data_dir)).lines)
+    return count_splits(SplitLines.of(read_log_lines(spark, data_dir), weights, seed).lines)
 
 
 def base_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,13 +98,13 @@ def feature_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the train dictionary and write it as a table."""
     out = out_dir or run_dir(spark, "fit_dictionary")
-    return train_dictionary(SplitLines.of(read_log_lines(spark, data_dir)),
+    return train_dictionary(SplitLines.stored(read_log_lines(spark, data_dir)),
                             f"{out}/dictionary").table
 
 
 def dictionary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct validation pair looked up in the train dictionary."""
-    lines = SplitLines.of(read_log_lines(spark, data_dir))
+    lines = SplitLines.stored(read_log_lines(spark, data_dir))
     dictionary = train_dictionary(lines)
     pairs = (lines.split("validation").select(F.explode("feats").alias("_p"))
              .select("_p.feature_id", "_p.value"))
@@ -110,7 +113,7 @@ def dictionary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: lines, distinct entries, entries missing from the dictionary, kept, empty."""
-    lines = SplitLines.of(read_log_lines(spark, data_dir))
+    lines = SplitLines.stored(read_log_lines(spark, data_dir))
     dictionary = train_dictionary(lines)
     staged = lines.lines.withColumn("_entries", F.size("feats"))
     enc = one_hot_lines(staged, dictionary, ("split", "_entries"))
@@ -124,7 +127,7 @@ def unseen_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nnz_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: distinct pairs, one-hot non-zeros and hashed non-zeros."""
-    lines = SplitLines.of(read_log_lines(spark, data_dir))
+    lines = SplitLines.stored(read_log_lines(spark, data_dir))
     dictionary = train_dictionary(lines)
     indices = hashing_ops.hashed_indices(F.col("feats"), HASH_BUCKETS)
     staged = lines.lines.select(*LINE_KEY, "split", "feats",
@@ -140,14 +143,17 @@ def nnz_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hash_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For several bucket counts, how distinct train tokens and train lines collide."""
-    train_lines = SplitLines.of(read_log_lines(spark, data_dir)).split("train")
+    train_lines = SplitLines.stored(read_log_lines(spark, data_dir)).split("train")
     return hashing_ops.hash_collision_report(train_lines, COLLISION_SIZES)
 
 
 def head_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: hashed non-zeros of the first 20 lines, positives of the first 100."""
-    lines = SplitLines.of(read_log_lines(spark, data_dir)).lines
-    head = first_rows(lines, "split", LINE_KEY, 100)
+    lines = src.distinct_lines(read_log_lines(spark, data_dir).select(*LINE_KEY, "line"))
+    parts = fields(to_record(F.col("line")))
+    labelled = lines.withColumn("label", label_of(F.element_at(parts, 1))).filter("label IS NOT NULL")
+    head = (first_rows(split_rows(labelled, line_key()), "split", LINE_KEY, 100)
+            .withColumn("feats", pairs_of(parts)))
     indices = hashing_ops.hashed_indices(F.col("feats"), HASH_BUCKETS)
     return head.groupBy("split").agg(
         F.coalesce(F.sum(F.when(F.col("_rank") <= 20, F.size(indices))), F.lit(0))
@@ -157,7 +163,7 @@ def head_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_density_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density of the train vectors under the train dictionary and under hashing."""
-    lines = SplitLines.of(read_log_lines(spark, data_dir))
+    lines = SplitLines.stored(read_log_lines(spark, data_dir))
     dictionary = train_dictionary(lines)
     train_lines = lines.split("train")
     one_hot = density_summary(one_hot_lines(train_lines, dictionary, ()), dictionary.size,
@@ -190,22 +196,11 @@ def line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("_copies") > 1, 1)).alias("retried"))
 
 
-def rejected_lines(log_lines: DataFrame) -> DataFrame:
-    """Distinct invalid lines with reason ('empty' or 'bad_label'), label text and raw line."""
-    lines = src.distinct_lines(log_lines.select(*LINE_KEY, "line"))
-    rec = to_record(F.col("line"))
-    field0 = F.element_at(fields(rec), 1)
-    return (lines.filter(label_of(field0).isNull())
-            .select(*LINE_KEY,
-                    F.when(src.is_empty_line(F.col("line")), F.lit("empty"))
-                    .otherwise(F.lit("bad_label")).alias("reason"),
-                    field0.alias("label_text"), "line"))
-
-
 def quarantine_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the lines an ingestion must reject, with the reason."""
     out = out_dir or run_dir(spark, "quarantine_lines")
-    return write_table(rejected_lines(read_log_lines(spark, data_dir)), f"{out}/quarantine")
+    lines = read_log_lines(spark, data_dir).select(*LINE_KEY, "line")
+    return write_table(src.rejected_lines(src.distinct_lines(lines)), f"{out}/quarantine")
 
 
 def ingest_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -234,7 +229,7 @@ def build_one_hot_training_set(spark: SparkSession, data_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """Write the train dictionary and the one-hot vectors of every valid line."""
     out = out_dir or run_dir(spark, "build_one_hot_training_set")
-    lines = SplitLines.of(read_log_lines(spark, data_dir))
+    lines = SplitLines.stored(read_log_lines(spark, data_dir))
     dictionary = train_dictionary(lines, f"{out}/dictionary")
     return write_table(one_hot_lines(lines.lines, dictionary).select(*VECTOR_COLUMNS),
                        f"{out}/vectors")
@@ -244,9 +239,10 @@ def build_one_hot_training_set(spark: SparkSession, data_dir: str,
 
 def _train_one_hot(spark, data_dir, out, reg_type="l2", iterations=50, step=10.0,
                    reg_param=1e-6, tol=1e-3):
-    lines = SplitLines.of(read_log_lines(spark, data_dir))
+    lines = SplitLines.stored(read_log_lines(spark, data_dir))
     dictionary = train_dictionary(lines, f"{out}/dictionary")
-    vectors = one_hot_lines(lines.lines, dictionary).persist()
+    counted = lines.lines.withColumn("n_pairs", F.size("feats"))
+    vectors = write_table(one_hot_lines(counted, dictionary, ("split", "label", "n_pairs")), f"{out}/vectors")
     model = train(vectors.filter(F.col("split") == "train"), dictionary.size, iterations, step,
                   reg_param, reg_type, tol=tol, values=None)
     table = model.write(spark, f"{out}/model")
@@ -285,9 +281,10 @@ def train_logistic_hashed(spark: SparkSession, data_dir: str,
     return _model_output(model.write(spark, f"{out}/model"))
 
 
-def _score(vectors: DataFrame, model: LogisticModel, table: DataFrame) -> DataFrame:
+def _score(vectors: DataFrame, model: LogisticModel, table: DataFrame,
+           carry: tuple[str, ...] = ("split", "label")) -> DataFrame:
     weights = table.filter(F.col("idx") >= 0)
-    return predict(vectors, weights, model.size, model.intercept, LINE_KEY, ("split", "label"))
+    return predict(vectors, weights, model.size, model.intercept, LINE_KEY, carry)
 
 
 def lowest_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -325,13 +322,11 @@ def test_split_evaluation(spark: SparkSession, data_dir: str,
     out = out_dir or run_dir(spark, "test_split_evaluation")
     lines, _, vectors, model, table = _train_one_hot(spark, data_dir, out)
     rate = label_rate(lines.split("train"))
-    test = vectors.filter(F.col("split") == "test")
-    entries = (lines.split("test").select(*LINE_KEY, F.size("feats").alias("_e")))
-    scored = _score(test, model, table).join(entries, LINE_KEY)
-    kept = test.select(*LINE_KEY, F.size("indices").alias("_k"))
-    return scored.join(kept, LINE_KEY).agg(
+    test = (vectors.filter(F.col("split") == "test")
+            .withColumn("unseen", F.col("n_pairs") - F.size("indices")))
+    return _score(test, model, table, ("label", "unseen")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(F.col("_e") - F.col("_k")), F.lit(0)).cast("bigint").alias("unseen"),
+        F.coalesce(F.sum("unseen"), F.lit(0)).cast("bigint").alias("unseen"),
         F.avg(log_loss(F.col("p"), F.col("label"))).alias("model_loss"),
         F.avg(log_loss(F.lit(rate), F.col("label"))).alias("baseline_loss"))
 
@@ -356,10 +351,10 @@ def hashed_model_report(spark: SparkSession, data_dir: str, out_dir: str | None
     """Train on hashed vectors and report baseline and model loss for every split."""
     out = out_dir or run_dir(spark, "hashed_model_report")
     lines = SplitLines.of(read_log_lines(spark, data_dir))
-    vectors = hashed_lines(lines.lines).persist()
+    vectors = write_table(hashed_lines(lines.lines), f"{out}/vectors")
     model = train(vectors.filter(F.col("split") == "train"), HASH_BUCKETS)
     table = model.write(spark, f"{out}/model")
-    rate = label_rate(lines.split("train"))
+    rate = label_rate(vectors.filter(F.col("split") == "train"))
     return loss_report(_score(vectors, model, table), rate)
 
 

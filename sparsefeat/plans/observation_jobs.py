@@ -70,12 +70,12 @@ def fitted_model_report(obs: DataFrame, key: str, out: str, splits: tuple[str, .
     if pool:
         mapping = F.create_map(*[F.lit(x) for kv in pool.items() for x in kv])
         split = split.withColumn("split", F.coalesce(mapping[F.col("split")], F.col("split")))
-    split = split.persist()
+    split = write_table(split, f"{out}/observations")
     train = split.filter(F.col("split") == "train")
     table = write_table(fit_dictionary(distinct_features(train, [key])), f"{out}/dictionary")
     dictionary = Dictionary(table, table.count())
-    vectors = one_hot(split.filter(F.col("split").isin(*splits)), dictionary, [key],
-                      ("split", "label")).persist()
+    vectors = write_table(one_hot(split.filter(F.col("split").isin(*splits)), dictionary, [key],
+                                  ("split", "label")), f"{out}/vectors")
     model = train_logistic(vectors.filter(F.col("split") == "train"), dictionary.size,
                            iterations, step, reg_param, values=None)
     model_table = model.write(spark=obs.sparkSession, path=f"{out}/model")

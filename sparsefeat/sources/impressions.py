@@ -36,6 +36,11 @@ def distinct_impressions(impressions: DataFrame, keep: tuple[str, ...] = ()) ->
 
 def impressions_to_observations(impressions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``imp_id, label double, feats`` with exactly 39 pairs, one row per imp_id."""
-    return distinct_impressions(impressions, keep).select(
+    return observations_of_distinct(distinct_impressions(impressions, keep), keep)
+
+
+def observations_of_distinct(impressions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The same for impressions of which no copies are left."""
+    return impressions.select(
         "imp_id", F.col("label").cast("double").alias("label"), *keep,
         pairs_column().alias("feats"))

@@ -7,7 +7,7 @@ with the same ``(file_name, line_no)``; every reader here keeps one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparsefeat.sources.tables import one_per_key
@@ -59,25 +59,49 @@ def is_empty_line(line: Column) -> Column:
     return strip_one_cr(line) == F.lit("")
 
 
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The invalid ones of some distinct lines: reason ('empty' or 'bad_label'), label text and raw line."""
+    label_text = F.element_at(fields(to_record(F.col("line"))), 1)
+    return (lines.filter(label_of(label_text).isNull())
+            .select(*LINE_KEY,
+                    F.when(is_empty_line(F.col("line")), F.lit("empty")).otherwise(F.lit("bad_label")).alias("reason"),
+                    label_text.alias("label_text"), "line"))
+
+
+def lines_of_files(log_files: DataFrame) -> DataFrame:
+    """The ``log_lines`` layout of whole files: ``file_name string, received_at timestamp, content string``.
+
+    Only a line feed ends a line, and nothing follows the last one in a file that ends
+    with it.  A carriage return stays for the parser.  Of a file delivered twice, one
+    copy is read; an empty or NULL content gives no lines.
+    """
+    files = one_per_key(log_files.select("file_name", "received_at", "content"), ["file_name"])
+    ended = F.when(F.col("content").endswith("\n"), F.expr("left(content, length(content) - 1)")
+                   ).otherwise(F.col("content"))
+    return (files.filter(F.length("content") > 0)
+            .select("file_name", "received_at", F.posexplode(F.split(ended, "\n", -1)).alias("_at", "line"))
+            .select("file_name", (F.col("_at") + 1).cast("bigint").alias("line_no"), "line", "received_at"))
+
+
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Read delivered text files into the ``log_lines`` layout.
 
-    Line numbers follow file order: the scan tags each line with its file, the
-    start of its split and a per-partition increasing id, which together sort
-    the lines as they are in the file.  ``received_at`` is the file's
-    modification time.  Lines are split on ``\\n`` only, so a CRLF file keeps
-    its carriage returns for the parser to remove.
+    Spark reads a large file in several pieces.  A line's number is its place in its
+    piece plus the lines of the file's earlier pieces, so that no line is sorted or
+    moved between tasks to be numbered.  ``received_at`` is the file's modification
+    time.  Lines are split on ``\\n`` only, so a CRLF file keeps its carriage returns
+    for the parser to remove.
     """
-    from sparsefeat.operators.indexing import with_row_index
-
+    piece = ["file_name", "_block"]
     raw = (spark.read.option("lineSep", "\n").text(path)
            .select(F.col("_metadata.file_path").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_seq"),
                    F.col("value").alias("line"),
                    F.col("_metadata.file_modification_time").alias("received_at")))
-    indexed = with_row_index(raw, ["file_name", "_block", "_seq"], "_index")
-    first = indexed.groupBy("file_name").agg(F.min("_index").alias("_first"))
-    return (indexed.join(first, "file_name")
-            .select("file_name", (F.col("_index") - F.col("_first") + 1).alias("line_no"),
-                    "line", "received_at"))
+    pieces = raw.groupBy(*piece).agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select(*piece, (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1)
+                           .alias("_shift"))
+    return (raw.join(pieces, piece)
+            .select("file_name", (F.col("_seq") + F.col("_shift")).alias("line_no"), "line", "received_at"))

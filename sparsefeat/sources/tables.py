@@ -17,12 +17,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keep one row per key (copies of a delivered record are identical).
 
-    An aggregate that carries the other columns as one struct: a single
-    shuffle on the key with map-side combining, cheaper than dropping
-    duplicates column by column.
+    An aggregate that carries the other columns as one struct, cheaper than dropping
+    duplicates column by column.  Rows meet by key first: copies are few, so combining
+    them before the shuffle would sort every row once more and save little.
     """
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.distinct()
-    return (df.groupBy(*keys).agg(F.any_value(F.struct(*others)).alias("_row"))
+    return (df.repartition(*keys).groupBy(*keys).agg(F.any_value(F.struct(*others)).alias("_row"))
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]))

@@ -16,8 +16,8 @@ from sparsefeat.functions.loss import log_loss
 from sparsefeat.functions.time import utc_day
 from sparsefeat.operators.dictionary import checked_dictionary
 from sparsefeat.operators.scoring import require_valid_models, stored_model_scores
-from sparsefeat.sources.impressions import impressions_to_observations
-from sparsefeat.streaming.sinks import read_batches, run_to_end, start_query, write_batch
+from sparsefeat.sources.impressions import observations_of_distinct
+from sparsefeat.streaming.sinks import BATCH_COLUMN, read_batches, run_to_end, start_query, write_batch
 
 KEY = ["imp_id"]
 
@@ -45,7 +45,7 @@ def ingest_impressions_stream(spark: SparkSession, landing_dir: str, schema, tab
                               wait: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Upsert observations (label, 39 pairs, event_time) keyed by imp_id."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        obs = impressions_to_observations(batch, ("event_time",))
+        obs = observations_of_distinct(batch, ("event_time",))
         write_batch(obs.select("imp_id", "event_time", "label", "feats"),
                     f"{table_dir}/observations", batch_id)
 
@@ -74,7 +74,7 @@ def stream_score_impressions(spark: SparkSession, landing_dir: str, schema, mode
                              wait: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Write ``model_id, imp_id, p`` once per model and impression."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scores = models.score(impressions_to_observations(batch))
+        scores = models.score(observations_of_distinct(batch))
         write_batch(scores.select("model_id", "imp_id", "p"), f"{table_dir}/scores", batch_id)
 
     stream = read_impression_stream(spark, landing_dir, schema, max_files_per_trigger)
@@ -90,7 +90,7 @@ def stream_log_loss(spark: SparkSession, landing_dir: str, schema, models: Store
     to the batch evaluation (``read_daily_loss``).
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        obs = impressions_to_observations(batch.filter(F.col("label").isNotNull()),
+        obs = observations_of_distinct(batch.filter(F.col("label").isNotNull()),
                                           ("event_time",))
         scores = models.score(obs, ("label", "event_time"))
         partial = scores.groupBy("model_id", utc_day(F.col("event_time")).alias("day")).agg(
@@ -106,7 +106,9 @@ def stream_log_loss(spark: SparkSession, landing_dir: str, schema, models: Store
 
 def read_daily_loss(spark: SparkSession, table_dir: str) -> DataFrame:
     """Running per-model, per-day evaluation from the partial sums written so far."""
-    partials = read_batches(spark, f"{table_dir}/daily_partials")
+    partials = read_batches(spark, f"{table_dir}/daily_partials",
+                            "model_id bigint, day date, rows bigint, positives bigint, "
+                            "expected_positives double, loss_sum double")
     return partials.groupBy("model_id", "day").agg(
         F.sum("rows").cast("bigint").alias("rows"),
         F.sum("positives").cast("bigint").alias("positives"),
@@ -115,8 +117,10 @@ def read_daily_loss(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def read_scores(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_batches(spark, f"{table_dir}/scores")
+    return read_batches(spark, f"{table_dir}/scores", "model_id bigint, imp_id bigint, p double").drop(BATCH_COLUMN)
 
 
 def read_observations(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_batches(spark, f"{table_dir}/observations")
+    return read_batches(spark, f"{table_dir}/observations",
+                        "imp_id bigint, event_time timestamp, label double, "
+                        "feats array<struct<feature_id: int, value: string>>").drop(BATCH_COLUMN)

@@ -19,6 +19,10 @@ from sparsefeat.streaming.sinks import (BATCH_COLUMN, read_batches, run_to_end,
                                         write_batch)
 
 LOG_LINES_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp"
+OBSERVATIONS_SCHEMA = ("file_name string, line_no bigint, split string, label double, "
+                       "feats array<struct<feature_id: int, value: string>>, received_at timestamp")
+VECTORS_SCHEMA = ("file_name string, line_no bigint, split string, label double, size int, "
+                  "indices array<int>, values array<double>")
 HASH_BUCKETS = 2**15
 
 
@@ -105,15 +109,15 @@ def stream_split_counts(spark: SparkSession, landing_dir: str, table_dir: str,
 
 
 def read_observations(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_batches(spark, f"{table_dir}/observations")
+    return read_batches(spark, f"{table_dir}/observations", OBSERVATIONS_SCHEMA).drop(BATCH_COLUMN)
 
 
 def read_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_batches(spark, f"{table_dir}/vectors")
+    return read_batches(spark, f"{table_dir}/vectors", VECTORS_SCHEMA).drop(BATCH_COLUMN)
 
 
 def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The counts of the newest trigger."""
-    counts = spark.read.parquet(f"{table_dir}/counts")
+    counts = read_batches(spark, f"{table_dir}/counts", "split string, rows bigint, positives bigint")
     newest = counts.agg(F.max(BATCH_COLUMN)).first()[0]
     return counts.filter(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)

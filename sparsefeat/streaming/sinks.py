@@ -7,6 +7,7 @@ earlier, possibly partial, output and never adds rows twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +20,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy(BATCH_COLUMN).parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """The table written by ``write_batch``, without the batch column."""
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table that ``write_batch`` fills, with its batch column; empty before any row is written."""
+    schema = f"{schema}, {BATCH_COLUMN} bigint"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def run_to_end(query) -> None:

@@ -48,6 +48,15 @@ def test_ingest_stream_restart_equals_batch(spark, scratch, arrivals):
     assert spark.read.parquet(f"{out}/quarantine").count() == rejected.count() == 1
 
 
+def test_streams_without_valid_lines_give_empty_tables(spark, scratch):
+    # A made-up file that holds nothing but a header.
+    _land(spark, [("d=01/h.tsv", 1, "label\ti1", dt.datetime(2026, 9, 1))], f"{scratch}/landing/1")
+    assert log_stream.read_observations(spark, f"{scratch}/none").count() == 0
+    log_stream.ingest_log_lines_stream(spark, f"{scratch}/landing/*", f"{scratch}/out", f"{scratch}/ck")
+    assert log_stream.read_observations(spark, f"{scratch}/out").count() == 0
+    assert spark.read.parquet(f"{scratch}/out/quarantine").count() == 1
+
+
 def test_split_counts_and_hashing_streams_equal_batch(spark, scratch, arrivals):
     a, b, late = arrivals
     landing = f"{scratch}/landing"
