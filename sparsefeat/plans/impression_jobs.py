@@ -220,7 +220,7 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
 # Training on impressions --------------------------------------------------------
 
 def impressions_model_report(spark: SparkSession, data_dir: str,
-                             out_dir: str | None = None) -> DataFrame:
+                             out_dir: str | None = None, **training) -> DataFrame:
     """Split labelled impressions by imp_id, fit the dictionary on train, train and report."""
     out = out_dir or run_dir(spark, "impressions_model_report")
     obs = _impressions(spark, data_dir).filter(F.col("label").isNotNull())
@@ -231,7 +231,7 @@ def impressions_model_report(spark: SparkSession, data_dir: str,
     vectors = write_table(encode(obs.filter(F.col("split").isin("train", "validation")), dictionary, KEY,
                                  ("split", "label")), f"{out}/vectors")
     model = train_logistic(vectors.filter(F.col("split") == "train"), dictionary.size,
-                           values=None)
+                           values=None, **training)
     model_table = model.write(spark, f"{out}/model")
     scored = predict_proba(vectors, model_table.filter(F.col("idx") >= 0), dictionary.size,
                            model.intercept, KEY, ("split", "label"))

@@ -236,6 +236,8 @@ def build_one_hot_training_set(spark: SparkSession, data_dir: str,
 
 
 # Training and evaluation ----------------------------------------------------
+#
+# ``training`` changes settings of the trainer, such as ``iterations`` or ``step``.
 
 def _train_one_hot(spark, data_dir, out, reg_type="l2", iterations=50, step=10.0,
                    reg_param=1e-6, tol=1e-3):
@@ -253,31 +255,31 @@ def _model_output(table: DataFrame) -> DataFrame:
     return table.select("idx", "weight")
 
 
-def train_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None, **training) -> DataFrame:
     """Train on one-hot train vectors (50 iterations, step 10, L2 1e-6); write the model."""
     out = out_dir or run_dir(spark, "train_logistic")
-    return _model_output(_train_one_hot(spark, data_dir, out)[4])
+    return _model_output(_train_one_hot(spark, data_dir, out, **training)[4])
 
 
-def train_logistic_l1(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_logistic_l1(spark: SparkSession, data_dir: str, out_dir: str | None = None, **training) -> DataFrame:
     """The one-hot model with L1 instead of L2 regularisation."""
     out = out_dir or run_dir(spark, "train_logistic_l1")
-    return _model_output(_train_one_hot(spark, data_dir, out, reg_type="l1")[4])
+    return _model_output(_train_one_hot(spark, data_dir, out, reg_type="l1", **training)[4])
 
 
 def train_logistic_unregularized(spark: SparkSession, data_dir: str,
-                                 out_dir: str | None = None) -> DataFrame:
+                                 out_dir: str | None = None, **training) -> DataFrame:
     """The one-hot model without regularisation."""
     out = out_dir or run_dir(spark, "train_logistic_unregularized")
-    return _model_output(_train_one_hot(spark, data_dir, out, reg_type=None)[4])
+    return _model_output(_train_one_hot(spark, data_dir, out, reg_type=None, **training)[4])
 
 
 def train_logistic_hashed(spark: SparkSession, data_dir: str,
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None, **training) -> DataFrame:
     """Train on hashed train vectors (32,768 buckets); write the model."""
     out = out_dir or run_dir(spark, "train_logistic_hashed")
     lines = SplitLines.of(read_log_lines(spark, data_dir))
-    model = train(hashed_lines(lines.split("train"), HASH_BUCKETS, ("label",)), HASH_BUCKETS)
+    model = train(hashed_lines(lines.split("train"), HASH_BUCKETS, ("label",)), HASH_BUCKETS, **training)
     return _model_output(model.write(spark, f"{out}/model"))
 
 
@@ -287,10 +289,10 @@ def _score(vectors: DataFrame, model: LogisticModel, table: DataFrame,
     return predict(vectors, weights, model.size, model.intercept, LINE_KEY, carry)
 
 
-def lowest_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def lowest_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None, **training) -> DataFrame:
     """The five lowest one-hot weights with their pairs, and the intercept."""
     out = out_dir or run_dir(spark, "lowest_weights")
-    _, dictionary, _, model, table = _train_one_hot(spark, data_dir, out)
+    _, dictionary, _, model, table = _train_one_hot(spark, data_dir, out, **training)
     low = (table.filter(F.col("idx") >= 0).orderBy("weight", "idx").limit(5)
            .withColumn("rank", F.row_number().over(Window.orderBy("weight", "idx"))))
     # The dictionary rows of the five weights: a broadcast of at most five rows.
@@ -300,27 +302,27 @@ def lowest_weights(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                     F.lit(model.intercept).alias("intercept")))
 
 
-def predict_proba(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_proba(spark: SparkSession, data_dir: str, out_dir: str | None = None, **training) -> DataFrame:
     """Click probability of every valid line under the one-hot model."""
     out = out_dir or run_dir(spark, "predict_proba")
-    _, _, vectors, model, table = _train_one_hot(spark, data_dir, out)
+    _, _, vectors, model, table = _train_one_hot(spark, data_dir, out, **training)
     return _score(vectors, model, table)
 
 
-def prediction_total(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prediction_total(spark: SparkSession, data_dir: str, out_dir: str | None = None, **training) -> DataFrame:
     """Per split: sum of predicted probabilities against observed clicks."""
     out = out_dir or run_dir(spark, "prediction_total")
-    _, _, vectors, model, table = _train_one_hot(spark, data_dir, out)
+    _, _, vectors, model, table = _train_one_hot(spark, data_dir, out, **training)
     return _score(vectors, model, table).groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("p").alias("expected_positives"),
         F.count(F.when(F.col("label") == 1.0, 1)).alias("positives"))
 
 
 def test_split_evaluation(spark: SparkSession, data_dir: str,
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None, **training) -> DataFrame:
     """The one-hot model on the held-out test lines: unseen entries, model and baseline loss."""
     out = out_dir or run_dir(spark, "test_split_evaluation")
-    lines, _, vectors, model, table = _train_one_hot(spark, data_dir, out)
+    lines, _, vectors, model, table = _train_one_hot(spark, data_dir, out, **training)
     rate = label_rate(lines.split("train"))
     test = (vectors.filter(F.col("split") == "test")
             .withColumn("unseen", F.col("n_pairs") - F.size("indices")))
@@ -347,12 +349,12 @@ def ctr_model_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
         F.lit(invalid).cast("bigint").alias("invalid_lines"))
 
 
-def hashed_model_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def hashed_model_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, **training) -> DataFrame:
     """Train on hashed vectors and report baseline and model loss for every split."""
     out = out_dir or run_dir(spark, "hashed_model_report")
     lines = SplitLines.of(read_log_lines(spark, data_dir))
     vectors = write_table(hashed_lines(lines.lines), f"{out}/vectors")
-    model = train(vectors.filter(F.col("split") == "train"), HASH_BUCKETS)
+    model = train(vectors.filter(F.col("split") == "train"), HASH_BUCKETS, **training)
     table = model.write(spark, f"{out}/model")
     rate = label_rate(vectors.filter(F.col("split") == "train"))
     return loss_report(_score(vectors, model, table), rate)
