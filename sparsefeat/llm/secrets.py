@@ -26,8 +26,14 @@ class Rule:
     least: int = 1
 
 
+#: A private key from its first line through the matching last one.  If that is missing, the key ends with its
+#: base64 lines, which may be indented, quoted or, as in JSON, parted by an escaped line end.
+_KEY = (r"""-----BEGIN ([A-Z ]{0,30}PRIVATE KEY)-----(?:(?:[^-]|-(?!----))*+-----END \1-----"""
+        r"""|(?:(?:\\[nrt]|[\s>|#*"',;])*+(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/]{20,}+={0,2}"""
+        r"""|[A-Za-z0-9+/]++={0,2}(?=[\x20\t"',;+]*+(?:\\[nr]|[\r\n]|\z))))*+)""")
+
 #: Change the version whenever a rule changes: contents are then scanned anew.
-RULES_VERSION = "1"
+RULES_VERSION = "2"
 BASE_RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
                    r"""([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -35,7 +41,7 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 MORE_RULES = (
-    Rule("pem", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule("pem", _KEY),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("host_token", r"(?:gh[pousr]_|glpat-|xox[abprs]-)[A-Za-z0-9_-]{16,}"),
 )
