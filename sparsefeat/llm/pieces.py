@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -123,32 +123,36 @@ class Decoder:
         spelled |= {number: bytes([b]) for b, number in enumerate(vocabulary.bytes_)}
         self._spelled = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self._spelled.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each document's pieces as ``(doc_id, pieces, n_pieces)``; other columns are ignored.
+    """Each document's pieces as ``(doc_id, pieces, same_text, n_pieces)``; other columns are ignored.
 
-    A null text has null pieces.  An empty text has the one piece of the space that
-    is put before every text.
+    ``same_text`` tells whether the pieces, decoded, give the document's text again.  A
+    null text has null pieces, which stand for it.  An empty text has the one piece of
+    the space that is put before every text.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder, decoder = Encoder(shared.value), Decoder(shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                ids = [None if t is None else encoder.encode(t) for t in part.column("text").to_pylist()]
+                texts = part.column("text").to_pylist()
+                ids = [None if t is None else encoder.encode(t) for t in texts]
+                same = [t is None or decoder.decode(array("i", x)) == t for t, x in zip(texts, ids)]
                 ends = np.cumsum([0, *(len(x or b"") // 4 for x in ids)]).astype(np.int32)
                 pieces = pa.ListArray.from_arrays(
                     pa.array(ends), pa.array(np.frombuffer(b"".join(x or b"" for x in ids), np.int32)),
                     mask=pa.array([x is None for x in ids]))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pieces], ["doc_id", "pieces"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pieces, pa.array(same, pa.bool_())],
+                                                 ["doc_id", "pieces", "same_text"])
 
     return (documents.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(encoded, "doc_id long, pieces array<int>")
+            .mapInArrow(encoded, "doc_id long, pieces array<int>, same_text boolean")
             .withColumn("n_pieces", F.when(F.col("pieces").isNotNull(), F.size("pieces"))))
 
 
