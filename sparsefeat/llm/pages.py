@@ -48,25 +48,54 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 #: A subtree is a template if it is on so many pages of its host, and on this share of them.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.3
 
+#: Left-out elements that may yet be laid around a whole page; so may any that is left out by name.
+WRAPPERS = {"form"}
+#: Marks what stands in any other left-out element.
+_SURELY = -1
+#: Where no article stands free, a block of this length outside may be the text instead.
+PARAGRAPH = 100
+
 
 @dataclass
 class _Element:
     tag: str
-    out: bool                  # its text is left out
-    inside: bool               # it is part of an article or the main element
+    out: tuple[int, ...]       # the left-out elements that it stands in or is
+    article: int               # which of the page's articles or main elements it is part of, or -1
     tree: int                  # which of the page's possible templates it is, or -1
     digest: "hashlib._Hash" = field(default_factory=lambda: hashlib.blake2b(digest_size=8))
 
 
+def _surroundings(blocks: list[tuple], articles: list[tuple[int, ...]]) -> set[int]:
+    """The left-out elements that merely surround the page's article, such as ``<div class="has-sidebar">``.
+
+    Comments and teasers are articles too, but they follow the page's own or are
+    shorter.  So an article in left-out elements counts only if it precedes all free ones
+    and is longer than they are.
+    """
+    sizes, paragraph = [0] * len(articles), 0
+    for text, _, article, out in blocks:
+        if article >= 0 and out == articles[article]:
+            sizes[article] += len(text)
+        elif article < 0 and len(text) >= PARAGRAPH:
+            paragraph = max(paragraph, len(text))
+    free = [i for i, out in enumerate(articles) if not out and sizes[i]]
+    least = max((sizes[i] for i in free), default=paragraph)
+    wrapped = [i for i, out in enumerate(articles[:free[0] if free else None])
+               if out and _SURELY not in out and sizes[i] > least]
+    return set(articles[min(wrapped, key=lambda i: (len(articles[i]), -sizes[i]))]) if wrapped else set()
+
+
 def parse(page: str) -> list[tuple[str, list[int]]]:
     """The blocks of the main text in page order, each with the hashes of the subtrees it stands in.
 
     If a page has article or main elements, their blocks are the text, else those of
-    the whole page.
+    the whole page.  What merely surrounds them doesn't make them left out.
     """
-    stack = [_Element("", False, False, -1)]
+    stack = [_Element("", (), -1, -1)]
+    articles: list[tuple[int, ...]] = []       # the left-out elements around each article
+    left_out = 0
     trees: list[int] = []                      # hash of each possible template
-    blocks: list[tuple[str, list[int], bool]] = []
+    blocks: list[tuple[str, list[int], int, tuple[int, ...]]] = []
     line: list[str] = []
 
     def end_block() -> None:
@@ -76,8 +105,8 @@ def parse(page: str) -> list[tuple[str, list[int]]]:
             top = stack[-1]
             for element in stack:
                 element.digest.update(text.encode("utf-8", "surrogatepass") + b"\n")
-            if not top.out:
-                blocks.append((text, [e.tree for e in stack if e.tree >= 0], top.inside))
+            if not top.out or top.article >= 0 and _SURELY not in top.out:
+                blocks.append((text, [e.tree for e in stack if e.tree >= 0], top.article, top.out))
 
     def leave(depth: int) -> None:
         end_block()
@@ -116,15 +145,24 @@ def parse(page: str) -> list[tuple[str, list[int]]]:
         if tag not in TEXT_BLOCKS:
             tree = len(trees)
             trees.append(0)
-        element = _Element(tag, above.out or tag in LEFT_OUT or bool(names & LEFT_OUT_NAMES and tag not in (
-            "html", "body", "article", "main")), above.inside or tag in ("article", "main") or "main" in names, tree)
+        out, article = () if tag == "main" else above.out, above.article
+        if tag in LEFT_OUT or names & LEFT_OUT_NAMES and tag not in ("html", "body", "article", "main"):
+            left_out += 1
+            out = (*out, _SURELY if tag in LEFT_OUT and tag not in WRAPPERS else left_out)
+        elif tag in ("article", "main") or "main" in names:
+            article = len(articles)
+            articles.append(out)
+        element = _Element(tag, out, article, tree)
         for e in (*stack, element):
             e.digest.update(tag.encode() + b"<")
         stack.append(element)
     line.append(page[at:])
     leave(1)
-    main = any(inside for _, _, inside in blocks)
-    return [(text, [trees[t] for t in within]) for text, within, inside in blocks if inside or not main]
+    if any(out for *_, out in blocks):
+        around = _surroundings(blocks, articles)
+        blocks = [b for b in blocks if around.issuperset(b[3])]
+    main = any(article >= 0 for _, _, article, _ in blocks)
+    return [(text, [trees[t] for t in within]) for text, within, article, _ in blocks if article >= 0 or not main]
 
 
 def extract(pages: DataFrame) -> DataFrame:
