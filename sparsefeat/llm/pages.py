@@ -45,8 +45,8 @@ _MARKUP = re.compile(
     r"""|<(/?)([a-z][a-z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
-#: A subtree is a template if it is on so many pages of its host, and on this share of them.
-TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.3
+#: A subtree is a template if it is on so many different pages of its host, however large the host is.
+TEMPLATE_PAGES = 10
 
 #: Left-out elements that may yet be laid around a whole page; so may any that is left out by name.
 WRAPPERS = {"form"}
@@ -193,12 +193,8 @@ def extract(pages: DataFrame) -> DataFrame:
     # Copies of a page count once, so that what they hold doesn't pass for a template.
     trees = stored.select("row", "host", F.xxhash64("texts").alias("page"),
                           F.explode(F.array_distinct(F.flatten("trees"))).alias("tree"))
-    sizes = (stored.select("host", F.xxhash64("texts").alias("page")).distinct()
-             .groupBy("host").agg(F.count("*").alias("pages")))
-    counts = trees.select("host", "tree", "page").distinct().groupBy("host", "tree").agg(F.count("*").alias("n"))
-    templates = (salted_join(counts, sizes, ["host"], "tree")
-                 .filter((F.col("n") >= TEMPLATE_PAGES) & (F.col("n") >= TEMPLATE_SHARE * F.col("pages")))
-                 .select("host", "tree"))
+    templates = (trees.select("host", "tree", "page").distinct().groupBy("host", "tree").agg(F.count("*").alias("n"))
+                 .filter(F.col("n") >= TEMPLATE_PAGES).select("host", "tree"))
     repeated = (salted_join(trees, templates, ["host", "tree"], "row", "inner")
                 .groupBy("row").agg(F.collect_set("tree").alias("templates")))
     # Most pages have no element in their text that could be a template; they need no join.
