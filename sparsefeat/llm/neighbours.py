@@ -110,11 +110,7 @@ def _nearest(queries: tuple, ids: np.ndarray, vectors: np.ndarray, hashing: Hash
     for a in range(0, len(query), 1 << 17):
         q, r = query[a:a + (1 << 17)], row[a:a + (1 << 17)]
         score[a:a + (1 << 17)] = np.einsum("ij,ij->i", query_vectors[q], vectors[r]) / (query_norms[q] * norms[r])
-    order = np.lexsort((ids[row], -score, query))
-    query, row, score = query[order], row[order], score[order]
-    rank = np.arange(len(query)) - np.searchsorted(query, query)
-    top = rank < k
-    return [query_ids[query[top]], ids[row[top]], score[top]]
+    return _best([query_ids[query], ids[row], score], k)
 
 
 def search(vectors: DataFrame, every: int = 50, k: int = 5, settings: Settings = Settings()) -> DataFrame:
@@ -172,6 +168,7 @@ def search(vectors: DataFrame, every: int = 50, k: int = 5, settings: Settings =
 
 
 def _best(rows: list[np.ndarray], k: int) -> list[np.ndarray]:
+    """The best ``k`` rows of each query; repeated rows count once."""
     query, ids, score = rows
     order = np.lexsort((ids, -score, query))
     query, ids, score = query[order], ids[order], score[order]
