@@ -3,7 +3,8 @@
 A table cuts unit vectors into cells by random projections, each divided into steps
 of equal width.  A query visits its own cell and then the cells next to it, in the
 order in which its distances to the cells' borders make success likely.  What the
-tables yield together is ranked again by exact distance.
+tables yield together is ranked again by exact distance.  A query that finds too few
+is compared with all vectors.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from sparsefeat.config import run_dir, write_table
 from sparsefeat.llm.words import mix
 
 
@@ -93,12 +95,12 @@ def _matrix(column: pa.Array, dimensions: int) -> np.ndarray:
     return column.flatten().to_numpy().reshape(-1, dimensions)
 
 
-def _nearest(queries: tuple, ids: np.ndarray, vectors: np.ndarray, hashing: Hashing, k: int) -> list:
-    """The best ``k`` of these vectors for each query, among those in a visited cell."""
+def _nearest(queries: tuple, ids: np.ndarray, vectors: np.ndarray, hashing: Hashing | None, k: int) -> list:
+    """The best ``k`` of these vectors for each query, among those in a visited cell or, without ``hashing``, all."""
     query_ids, query_vectors, query_norms, probes = queries
     norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    cells = hashing.cells(vectors / norms[:, None])
-    seen = np.zeros((len(query_ids), len(ids)), dtype=bool)
+    seen = np.full((len(query_ids), len(ids)), hashing is None)
+    cells = None if hashing is None else hashing.cells(vectors / norms[:, None])
     for table, (cell, query) in enumerate(probes):
         low = np.searchsorted(cell, cells[:, table])
         n = np.searchsorted(cell, cells[:, table], side="right") - low
@@ -113,40 +115,28 @@ def _nearest(queries: tuple, ids: np.ndarray, vectors: np.ndarray, hashing: Hash
     return _best([query_ids[query], ids[row], score], k)
 
 
-def search(vectors: DataFrame, every: int = 50, k: int = 5, settings: Settings = Settings()) -> DataFrame:
-    """The ``k`` nearest found rows for each row whose ``vec_id`` is divisible by ``every``.
+def _compare(usable: DataFrame, asked: DataFrame, dimensions: int, k: int, settings: Settings,
+             hashing: Hashing | None) -> DataFrame | None:
+    """The ``k`` nearest rows for each asked one with their rank, or None if nothing is asked.
 
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine in double
-    precision; ties go to the smaller ``vec_id``.  Rows whose id or vector is null, or
-    whose vector is zero, of another length than most or holds a null or non-finite
-    component, take no part.  A row never finds rows of its own id; rows repeated with
-    the same id and vector count once.
+    Without ``hashing``, each asked row is compared with all others.
     """
-    spark = vectors.sparkSession
-    usable = _usable(vectors)
-    length = usable.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    schema = "query_id long, vec_id long, score double"
-    if length is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    dimensions = length["n"]
-    usable = usable.filter(F.size("v") == dimensions)
-    hashing = Hashing.draw(dimensions, settings)
-    asked = usable.filter(F.col("vec_id") % every == 0).dropDuplicates(["vec_id"])
-    passes = max(1, -(-asked.count() * 5 // (settings.pass_queries * 4)))
     found = None
+    passes = max(1, -(-asked.count() * 5 // (settings.pass_queries * 4)))
     for i in range(passes):
         part = asked.filter(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == i).toArrow().combine_chunks()
         if not part.num_rows:
             continue
         q = _matrix(part["v"].combine_chunks(), dimensions)
         norms = np.sqrt(np.einsum("ij,ij->i", q, q))
-        cells = hashing.probes(q / norms[:, None])
         tables = []
-        for table in range(settings.tables):
-            cell = cells[:, table].ravel()
-            order = np.argsort(cell)
-            tables.append((cell[order], np.repeat(np.arange(len(q), dtype=np.int32), cells.shape[2])[order]))
-        shared = spark.sparkContext.broadcast((part["vec_id"].to_numpy(), q, norms, tables))
+        if hashing is not None:
+            cells = hashing.probes(q / norms[:, None])
+            for table in range(settings.tables):
+                cell = cells[:, table].ravel()
+                order = np.argsort(cell)
+                tables.append((cell[order], np.repeat(np.arange(len(q), dtype=np.int32), cells.shape[2])[order]))
+        shared = usable.sparkSession.sparkContext.broadcast((part["vec_id"].to_numpy(), q, norms, tables))
 
         def compared(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             best = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
@@ -158,15 +148,44 @@ def search(vectors: DataFrame, every: int = 50, k: int = 5, settings: Settings =
                     best = _best([np.concatenate(x) for x in zip(best, new)], k)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in best], ["query_id", "vec_id", "score"])
 
-        rows = usable.mapInArrow(compared, schema)
+        rows = usable.mapInArrow(compared, "query_id long, vec_id long, score double")
         found = rows if found is None else found.unionByName(rows)
     if found is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return None
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
+def search(vectors: DataFrame, every: int = 50, k: int = 5, settings: Settings = Settings()) -> DataFrame:
+    """The ``k`` nearest found rows for each row whose ``vec_id`` is divisible by ``every``.
+
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine in double
+    precision; ties go to the smaller ``vec_id``.  A row whose cells hold fewer than ``k``
+    others is compared with all, so it gets fewer only if there are no more.  Rows whose
+    id or vector is null, or whose vector is zero, of another length than most or holds a
+    null or non-finite component, take no part.  A row never finds rows of its own id;
+    rows repeated with the same id and vector count once.
+    """
+    spark = vectors.sparkSession
+    usable = _usable(vectors)
+    length = usable.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    nothing = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    if length is None:
+        return nothing
+    dimensions = length["n"]
+    usable = usable.filter(F.size("v") == dimensions)
+    asked = usable.filter(F.col("vec_id") % every == 0).dropDuplicates(["vec_id"])
+    found = _compare(usable, asked, dimensions, k, settings, Hashing.draw(dimensions, settings))
+    if found is None:
+        return nothing
+    found = write_table(found, f"{run_dir(spark, 'neighbours')}/found")
+    full = found.filter(F.col("rank") == k).select("query_id")
+    short = asked.join(full, asked["vec_id"] == full["query_id"], "left_anti")
+    rest = _compare(usable, short, dimensions, k, settings, None)
+    return found if rest is None else found.join(full, "query_id", "left_semi").unionByName(rest)
+
+
 def _best(rows: list[np.ndarray], k: int) -> list[np.ndarray]:
     """The best ``k`` rows of each query; repeated rows count once."""
     query, ids, score = rows
