@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparsefeat.config import run_dir, write_table
+
 SALTS = 32
 SLOTS = 1 << 22
 
@@ -30,6 +33,19 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
     return documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
 
+def with_row_key(table: DataFrame, name: str) -> DataFrame:
+    """``table`` with a number for each row that is the same whenever the table is read.
+
+    It is a 64-bit hash of the row's file and place there.  A table that isn't read
+    from files as it stands is stored first.
+    """
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    try:
+        return table.withColumn(name, place)
+    except AnalysisException:
+        return write_table(table, f"{run_dir(table.sparkSession, 'rows')}/rows").withColumn(name, place)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str,
                 how: str = "left") -> DataFrame:
     """Join ``rows`` to ``lookup`` (unique on ``keys``) with every key's rows dealt to many tasks.
