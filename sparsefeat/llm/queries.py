@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparsefeat.llm import (decontamination, licences, near_copies, neighbours, pages, pieces, quality, secrets,
-                            toxicity, urls)
+from sparsefeat.llm import (decontamination, filter_audit, licences, minhash, near_copies, neighbours, pages, pieces,
+                            quality, secrets, toxicity, urls)
 from sparsefeat.llm.common import id_remainder
 from sparsefeat.sources.tables import read_table
 
@@ -90,3 +90,13 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return pages.extract(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language's documents, in every order."""
+    return filter_audit.audit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share 85% of their three-word shingles, and which one of each group to keep."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), width=3, percent=85)
