@@ -13,32 +13,47 @@ With the intercept as one more weight on a constant feature 1, starting from
 
 The intercept is regularised like every other weight.
 
-Weights and gradient are tables with a row per index, so a model may be wider
-than any one machine's memory.  The training vectors are packed once into
-blocks of bounded size.  In each iteration a block receives the weights of the
-indices that occur in it and returns one partial sum for each of them; a hot
-index costs one row per block, not one per training row.  Every iteration's
-weights are stored, which keeps plans short and lets a run survive lost
-executors.  The Spark driver sees only the intercept and two norms.
+The training vectors are packed once into blocks of bounded size.  A model
+within the session's broadcast limit is an array on the Spark driver: each
+iteration sends it to all tasks, every task adds up the gradient of its blocks,
+and the partial sums are merged in a tree, so that neither a task nor the
+driver receives many of them.
+
+For a wider model, weights and gradient are tables with a row per index, and
+the driver sees only the intercept and two norms.  In each iteration a block
+receives the weights of the indices that occur in it and returns one partial
+sum for each of them; a hot index costs one row per block, not one per training
+row.  Every iteration's weights are stored, which keeps plans short and lets a
+run survive lost executors.  Both forms give the same weights.
+
+Training can go on from an earlier model: the number of its iterations is
+saved with it and counts on.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark import Broadcast, StorageLevel, TaskContext
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sparsefeat.config import run_dir, write_table
+from sparsefeat.config import broadcast_rows, run_dir, write_table
 
 INTERCEPT_IDX = -1
 # Stored entries of a block; only a single longer vector makes a larger one.
 ENTRIES_PER_BLOCK = 500_000
+# Partial sums of a model are cut into slices of so many weights.
+SLICE = 1 << 16
+# So many partial sums are added in one task of the tree.
+FAN_IN = 16
+# The driver adds up the rest once it is no more than so many numbers.
+DRIVER_VALUES = 4_000_000
+PARTIAL_SCHEMA = "slice int, part int, g binary"
 BLOCK_SCHEMA = ("rows long, bad long, lo int, hi int, known array<int>, "
                 "labels binary, lengths binary, positions binary, vals binary")
 
@@ -49,20 +64,24 @@ class TrainingDataError(ValueError):
 
 @dataclass
 class LogisticModel:
-    """A trained model: ``weights`` holds ``idx, weight``; an index without a row weighs 0."""
+    """A trained model: ``weights`` holds ``idx, weight``; an index without a row weighs 0.
+
+    ``iterations`` counts those of earlier models that training went on from.
+    """
     weights: DataFrame
     intercept: float
     size: int
     iterations: int
 
     def write(self, spark: SparkSession, path: str) -> DataFrame:
-        """Write ``idx, weight, size``, a row per index and ``idx = -1`` for the intercept."""
+        """Write ``idx, weight, size, iterations``, a row per index and ``idx = -1`` for the intercept."""
         every = spark.range(self.size).select(F.col("id").cast("int").alias("idx"))
         table = (every.join(self.weights, "idx", "left")
                  .select("idx", F.coalesce("weight", F.lit(0.0)).alias("weight"))
                  .unionByName(spark.range(1).select(F.lit(INTERCEPT_IDX).alias("idx"),
                                                     F.lit(self.intercept).alias("weight"))))
-        return write_table(table.withColumn("size", F.lit(self.size).cast("int")), path)
+        return write_table(table.withColumns({"size": F.lit(self.size).cast("int"),
+                                              "iterations": F.lit(self.iterations).cast("int")}), path)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> LogisticModel:
@@ -71,7 +90,7 @@ class LogisticModel:
         if head is None:
             raise ValueError("model table has no intercept row (idx = -1)")
         weights = table.filter(F.col("idx") >= 0).select("idx", "weight")
-        return cls(weights, head["weight"], head["size"], 0)
+        return cls(weights, head["weight"], head["size"], head["iterations"])
 
 
 def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,36 +126,96 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "positions": (positions + 1).astype(np.int32).tobytes(), "vals": vals}], schema=schema)
 
 
-def _block_gradient(block: pa.Table, weights: pa.Table) -> pa.Table:
-    """Sum of ``(sigmoid(x.w) - y) * x`` over one block, for each index that occurs in it."""
-    idx, w = weights["idx"].to_numpy(), weights["weight"].to_numpy()
-    order = np.argsort(idx)
-    idx, w = idx[order], w[order]
-    row = {name: block[name][0].as_py() for name in ("labels", "lengths", "positions", "vals")}
-    y = np.frombuffer(row["labels"])
-    rows = np.repeat(np.arange(len(y)), np.frombuffer(row["lengths"], np.int32))
-    at = np.frombuffer(row["positions"], np.int32)
-    vals = np.ones(len(at)) if row["vals"] is None else np.frombuffer(row["vals"])
+def _gradient(labels: bytes, lengths: bytes, positions: bytes, vals: bytes | None, w: np.ndarray) -> np.ndarray:
+    """Sum of ``(sigmoid(x.w) - y) * x`` over a block, for each index known in it; ``w`` holds their weights."""
+    y, at = np.frombuffer(labels), np.frombuffer(positions, np.int32)
+    rows = np.repeat(np.arange(len(y)), np.frombuffer(lengths, np.int32))
+    vals = np.ones(len(at)) if vals is None else np.frombuffer(vals)
     margin = np.bincount(rows, weights=vals * w[at], minlength=len(y)) + w[0]
     with np.errstate(over="ignore"):
         residual = 1.0 / (1.0 + np.exp(-margin)) - y
-    g = np.bincount(at, weights=residual[rows] * vals, minlength=len(idx))
+    g = np.bincount(at, weights=residual[rows] * vals, minlength=len(w))
     g[0] = residual.sum()
-    return pa.table({"idx": pa.array(idx, pa.int32()), "g": pa.array(g, pa.float64())})
+    return g
+
+
+PACKED = ("labels", "lengths", "positions", "vals")
+
+
+def _block_gradient(block: pa.Table, weights: pa.Table) -> pa.Table:
+    """The gradient of one block as ``idx, g``, given the weights of the indices known in it."""
+    weights = weights.sort_by("idx")
+    g = _gradient(*(block[name][0].as_py() for name in PACKED), weights["weight"].to_numpy())
+    return pa.table({"idx": weights["idx"], "g": pa.array(g, pa.float64())})
+
+
+def _partial_sums(weights: Broadcast) -> Callable:
+    """A function that adds up the gradients of a task's blocks, in slices."""
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        w = weights.value
+        total = np.zeros(len(w))
+        for batch in batches:
+            for i in range(batch.num_rows):
+                # The intercept is the last weight and has index -1.
+                known = batch.column("known")[i].values.to_numpy()
+                total[known] += _gradient(*(batch.column(name)[i].as_py() for name in PACKED), w[known])
+        for start in range(0, len(total), SLICE):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([start // SLICE], pa.int32()), pa.array([TaskContext.get().partitionId()], pa.int32()),
+                 pa.array([total[start:start + SLICE].tobytes()])], ["slice", "part", "g"])
+    return summed
+
 
+def _added(key: tuple, table: pa.Table) -> pa.Table:
+    total = np.sum([np.frombuffer(g.as_buffer()) for g in table["g"]], axis=0)
+    return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "part": pa.array([key[1].as_py()], pa.int32()),
+                     "g": pa.array([total.tobytes()])})
 
-def _updated(w: Column, g: Column, eta: Column, reg_param: float, reg_type: str | None) -> Column:
-    if reg_type == "l2":
-        return w * (F.lit(1.0) - eta * reg_param) - g * eta
-    moved = w - g * eta
-    if reg_type == "l1":
-        return F.signum(moved) * F.greatest(F.abs(moved) - eta * reg_param, F.lit(0.0))
-    return moved
 
+def _merged(partials: DataFrame, parts: int, width: int) -> np.ndarray:
+    """The sum of the partial sums of ``parts`` tasks."""
+    while parts > 1 and parts * width > DRIVER_VALUES:
+        parts = -(-parts // FAN_IN)
+        partials = (partials.withColumn("to", F.pmod("part", F.lit(parts)).cast("int")).groupBy("slice", "to")
+                    .applyInArrow(_added, PARTIAL_SCHEMA))
+    total = np.zeros(width)
+    for row in partials.toArrow().to_pylist():
+        part = np.frombuffer(row["g"])
+        total[row["slice"] * SLICE:row["slice"] * SLICE + len(part)] += part
+    return total
 
-def _checked_rows(blocks: DataFrame, size: int) -> int:
-    """Number of training rows, once labels and indices are known to be valid."""
-    check = blocks.agg(F.sum("rows").alias("n"), F.sum("bad").alias("bad"),
+
+@dataclass(frozen=True)
+class Rule:
+    """How weights follow the gradient, and when they have settled."""
+    step: float
+    reg_param: float
+    reg_type: str | None
+    intercept: bool
+    tol: float
+
+    def __post_init__(self) -> None:
+        if self.reg_type not in ("l2", "l1", None):
+            raise ValueError(f"reg_type must be 'l2', 'l1' or None, got {self.reg_type!r}")
+
+    def updated(self, w, g, eta, of):
+        """The next weights, of columns (``of`` is ``F``) or arrays (``np``)."""
+        if self.reg_type == "l2":
+            return w * (eta * -self.reg_param + 1.0) - g * eta
+        moved = w - g * eta
+        if self.reg_type is None:
+            return moved
+        size = of.abs(moved) - eta * self.reg_param
+        sign, positive = (of.sign(moved), np.maximum(size, 0.0) if of is np else F.greatest(size, F.lit(0.0)))
+        return sign * positive
+
+    def settled(self, change: float, norm: float) -> bool:
+        return change < self.tol * max(norm, 1.0)
+
+
+def _checked(blocks: DataFrame, size: int) -> tuple[int, int]:
+    """Number of training rows and of blocks, once labels and indices are known to be valid."""
+    check = blocks.agg(F.sum("rows").alias("n"), F.count("*").alias("blocks"), F.sum("bad").alias("bad"),
                        F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
     if not check["n"]:
         raise TrainingDataError("no training rows")
@@ -144,40 +223,54 @@ def _checked_rows(blocks: DataFrame, size: int) -> int:
         raise TrainingDataError(f"{check['bad']} training rows have a label other than 0 or 1")
     if check["hi"] is not None and (check["hi"] >= size or check["lo"] < 0):
         raise TrainingDataError(f"vector index outside [0, {size})")
-    return check["n"]
+    return check["n"], check["blocks"]
 
 
-def train_logistic(df: DataFrame, size: int, iterations: int = 50, step: float = 10.0,
-                   reg_param: float = 1e-6, reg_type: str | None = "l2",
-                   intercept: bool = True, tol: float = 1e-3, label: str = "label",
-                   indices: str = "indices", values: str | None = "values") -> LogisticModel:
-    """Train on ``label`` (0/1) and sparse vectors ``indices`` / ``values`` of ``size``.
+def _train_array(blocks: DataFrame, n: int, parts: int, start: LogisticModel, iterations: int,
+                 rule: Rule) -> LogisticModel:
+    """Train with the weights as one array, which every task receives."""
+    spark = blocks.sparkSession
+    known = start.weights.toArrow()
+    w = np.zeros(start.size + 1)
+    w[known["idx"].to_numpy()] = known["weight"].to_numpy()
+    w[INTERCEPT_IDX] = start.intercept
+    blocks = blocks.select("known", *PACKED).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    t = start.iterations
+    try:
+        for t in range(start.iterations + 1, start.iterations + iterations + 1):
+            sent = spark.sparkContext.broadcast(w)
+            partials = blocks.mapInArrow(_partial_sums(sent), PARTIAL_SCHEMA)
+            g = _merged(partials, parts, len(w)) / n
+            sent.unpersist()
+            new = rule.updated(w, g, rule.step / math.sqrt(t), np)
+            if not rule.intercept:
+                new[INTERCEPT_IDX] = 0.0
+            change, w = float(np.linalg.norm(new - w)), new
+            if t > start.iterations + (start.iterations == 0) and rule.settled(change, float(np.linalg.norm(w))):
+                break
+    finally:
+        blocks.unpersist()
+    table = pa.table({"idx": pa.array(np.arange(start.size), pa.int32()), "weight": pa.array(w[:-1])})
+    return LogisticModel(spark.createDataFrame(table), float(w[INTERCEPT_IDX]), start.size, t)
 
-    ``values=None`` means every stored entry is 1.0 (one-hot vectors).
-    """
-    spark = df.sparkSession
-    if reg_type not in ("l2", "l1", None):
-        raise ValueError(f"reg_type must be 'l2', 'l1' or None, got {reg_type!r}")
-    folder = run_dir(spark, "logistic-training")
-    cols = [F.col(label).cast("double").alias("label"), F.col(indices).alias("indices")]
-    if values is not None:
-        cols.append(F.col(values).alias("values"))
-    # Stored, so that a block holds the same rows whenever it is read again.
-    stored = write_table(df.select(*cols).mapInArrow(_pack, BLOCK_SCHEMA)
-                         .withColumn("block", F.monotonically_increasing_id()), f"{folder}/blocks")
-    n = _checked_rows(stored, size)
+
+def _train_tables(stored: DataFrame, n: int, start: LogisticModel, iterations: int, rule: Rule,
+                  folder: str) -> LogisticModel:
+    """Train with weights and gradient as tables by index."""
+    spark = stored.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = (stored.select("block", "labels", "lengths", "positions", "vals")
-              .repartition(partitions, "block").persist(StorageLevel.MEMORY_AND_DISK))
+    blocks = stored.select("block", *PACKED).repartition(partitions, "block").persist(StorageLevel.MEMORY_AND_DISK)
     occurs = (stored.select(F.col("block").alias("in_block"), F.explode("known").alias("idx"))
               .repartition(partitions, "idx").persist(StorageLevel.MEMORY_AND_DISK))
     is_intercept = F.col("idx") == INTERCEPT_IDX
-    bias, done = (1.0 if intercept else 0.0), 0
-    weights = write_table(occurs.select("idx").distinct().withColumn(
-        "weight", F.when(is_intercept, F.lit(bias)).otherwise(F.lit(0.0))).withColumn(
-        "t", F.lit(1)), f"{folder}/weights-0")
+    bias, t = start.intercept, start.iterations
+    # Earlier weights stay even where no training row has their index now.
+    first = (occurs.select("idx").distinct().join(start.weights, "idx", "full")
+             .select("idx", F.when(is_intercept, F.lit(bias)).otherwise(F.coalesce("weight", F.lit(0.0))).alias("weight"),
+                     F.lit(start.iterations + 1).alias("t")))
+    weights = write_table(first, f"{folder}/weights-{start.iterations % 2}")
     try:
-        for t in range(1, iterations + 1):
+        for t in range(start.iterations + 1, start.iterations + iterations + 1):
             partial = (blocks.groupBy("block")
                        .cogroup(occurs.join(weights.drop("t"), "idx").groupBy("in_block"))
                        .applyInArrow(_block_gradient, "idx int, g double"))
@@ -186,8 +279,8 @@ def train_logistic(df: DataFrame, size: int, iterations: int = 50, step: float =
                     .groupBy("idx").agg((F.sum("g") / n).alias("g"), F.max("old").alias("old"), F.max("t").alias("t")))
             # The iteration is read from the table: as a number in the plan it would have
             # Spark compile new code every time.
-            new = _updated(F.col("old"), F.col("g"), F.lit(float(step)) / F.sqrt("t"), reg_param, reg_type)
-            if not intercept:
+            new = rule.updated(F.col("old"), F.col("g"), F.lit(float(rule.step)) / F.sqrt("t"), F)
+            if not rule.intercept:
                 new = F.when(is_intercept, F.lit(0.0)).otherwise(new)
             seen = Observation()
             moved = both.select("idx", new.alias("weight"), "old", (F.col("t") + 1).alias("t")).observe(
@@ -198,11 +291,40 @@ def train_logistic(df: DataFrame, size: int, iterations: int = 50, step: float =
             path = f"{folder}/weights-{t % 2}"
             moved.select("idx", "weight", "t").write.mode("overwrite").parquet(path)
             weights = spark.read.schema(weights.schema).parquet(path)
-            norms, done = seen.get, t
-            bias = norms["intercept"]
-            if t > 1 and math.sqrt(norms["change"]) < tol * max(math.sqrt(norms["norm"]), 1.0):
+            bias = seen.get["intercept"]
+            if t > start.iterations + (start.iterations == 0) and rule.settled(
+                    math.sqrt(seen.get["change"]), math.sqrt(seen.get["norm"])):
                 break
-        return LogisticModel(weights.filter(~is_intercept).select("idx", "weight"), bias, size, done)
+        return LogisticModel(weights.filter(~is_intercept).select("idx", "weight"), bias, start.size, t)
     finally:
         blocks.unpersist()
         occurs.unpersist()
+
+
+def train_logistic(df: DataFrame, size: int, iterations: int = 50, step: float = 10.0,
+                   reg_param: float = 1e-6, reg_type: str | None = "l2",
+                   intercept: bool = True, tol: float = 1e-3, label: str = "label",
+                   indices: str = "indices", values: str | None = "values",
+                   start: LogisticModel | None = None) -> LogisticModel:
+    """Train on ``label`` (0/1) and sparse vectors ``indices`` / ``values`` of ``size``.
+
+    ``values=None`` means every stored entry is 1.0 (one-hot vectors).  With ``start``,
+    at most ``iterations`` more are done from that model, whose vectors may be shorter:
+    further indices begin at 0.  The stop rule then holds from the first of them.
+    """
+    spark, rule = df.sparkSession, Rule(step, reg_param, reg_type, intercept, tol)
+    folder = run_dir(spark, "logistic-training")
+    cols = [F.col(label).cast("double").alias("label"), F.col(indices).alias("indices")]
+    if values is not None:
+        cols.append(F.col(values).alias("values"))
+    # Stored, so that a block holds the same rows whenever it is read again.
+    stored = write_table(df.select(*cols).mapInArrow(_pack, BLOCK_SCHEMA)
+                         .withColumn("block", F.monotonically_increasing_id()), f"{folder}/blocks")
+    n, blocks = _checked(stored, size)
+    if start is None:
+        start = LogisticModel(spark.createDataFrame([], "idx int, weight double"), 1.0 if intercept else 0.0, size, 0)
+    start = replace(start, size=size)
+    if size <= broadcast_rows(spark):
+        parts = min(blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return _train_array(stored, n, parts, start, iterations, rule)
+    return _train_tables(stored, n, start, iterations, rule, folder)

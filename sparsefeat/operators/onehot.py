@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sparsefeat.functions.vectors import ones_like
 from sparsefeat.operators.dictionary import PAIR, Dictionary
 from sparsefeat.operators.joins import lookup_join
+from sparsefeat.operators.local_tables import fits, index_lookup
 
 
 class UnknownPairError(ValueError):
@@ -22,7 +23,13 @@ class UnknownPairError(ValueError):
 
 def one_hot_indices(obs: DataFrame, dictionary: Dictionary, keys: list[str],
                     carry: tuple[str, ...] = ()) -> DataFrame:
-    """``keys, carry, indices``: ascending indices of the observation's known pairs."""
+    """``keys, carry, indices``: ascending indices of the observation's known pairs.
+
+    With a dictionary within the broadcast limit this is one projection.  A larger one is
+    joined, and the entries of an observation meet again by its ``keys``, which must be unique.
+    """
+    if fits(obs, dictionary.size):
+        return obs.select(*keys, *carry, index_lookup(dictionary)(F.col("feats")).alias("indices"))
     entries = (obs.select(*keys, *carry, F.explode_outer("feats").alias("_p"))
                .select(*keys, *carry, F.col("_p.feature_id").alias("feature_id"),
                        F.col("_p.value").alias("value")))

@@ -1,11 +1,12 @@
 """Dot products, click probabilities and stored-model validation.
 
-Vectors are scored in long form: each stored entry is joined to the model's
-weight at its index (a left join, so an index without a weight adds 0) and the
-products are summed per row.  An empty vector gives a dot product of 0 and a
-margin equal to the intercept.  Weight tables are broadcast only when their
-row count is within the broadcast limit; otherwise the join shuffles, with hot
-indices split off (see ``operators.joins``).
+Weights within the broadcast limit go to every task, and each vector is scored
+where it is, in one projection (see ``operators.local_tables``).  Under a wider
+model vectors are scored in long form: each stored entry is joined to the
+model's weight at its index, and the products are summed per row, with hot
+indices split off (see ``operators.joins``).  Either way an index without a
+weight adds 0, and an empty vector gives a dot product of 0 and a margin equal
+to the intercept.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from sparsefeat.config import broadcast_rows
 from sparsefeat.functions.hashing import digest_bucket
 from sparsefeat.functions.loss import clamped_sigmoid
 from sparsefeat.operators.dictionary import PAIR, Dictionary
-from sparsefeat.operators.hashing import tokens_of
+from sparsefeat.operators.hashing import buckets_of, digests_of, tokens_of
 from sparsefeat.operators.joins import lookup_join
+from sparsefeat.operators.local_tables import fits, index_lookup, local_dot, local_model_dots
 
 
 class InvalidModelError(ValueError):
@@ -35,6 +37,8 @@ def vector_entries(vectors: DataFrame, keys: list[str], carry: tuple[str, ...] =
 def dot_with_weights(vectors: DataFrame, weights: DataFrame, weight_rows: int,
                      keys: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
     """``keys, carry, dot``: sparse vector times a weight table ``idx, weight``."""
+    if fits(vectors, weight_rows):
+        return vectors.select(*keys, *carry, local_dot(weights)(F.col("indices"), F.col("values")).alias("dot"))
     entries = vector_entries(vectors, keys, carry)
     joined = lookup_join(entries, weights.select("idx", "weight"), ["idx"], weight_rows, "left")
     return joined.groupBy(*keys, *carry).agg(
@@ -95,6 +99,24 @@ def _bucket_entry(entry, n: int):
     return make
 
 
+def _local_model_dots(obs: DataFrame, keys: list[str], carry: tuple[str, ...], dictionary: Dictionary,
+                      model_weights: DataFrame, model_rows: list) -> DataFrame:
+    """As ``stored_model_dots``, with no shuffle: all lookups happen inside the tasks."""
+    encodings = sorted({0 if r["encoding"] == "one_hot" else int(r["num_features"]) for r in model_rows})
+    staged = obs.select(*keys, *carry, "feats", digests_of(tokens_of(F.col("feats"))).alias("_d"))
+    staged = staged.select(*keys, *carry, *[
+        (buckets_of(F.col("_d"), n) if n else index_lookup(dictionary)(F.col("feats"))).alias(f"_{n}")
+        for n in encodings])
+    models = [(r["model_id"], encodings.index(0 if r["encoding"] == "one_hot" else int(r["num_features"])))
+              for r in model_rows]
+    dots = local_model_dots(model_weights, models)(*[F.col(f"_{n}") for n in encodings])
+    # One element for each stored model, in the order of ``model_rows``.
+    known = F.array(*[F.struct(F.lit(r["model_id"]).alias("model_id"), F.lit(r["intercept"]).alias("intercept"))
+                      for r in model_rows])
+    return (staged.select(*keys, *carry, F.explode(F.arrays_zip(known.alias("model"), dots.alias("dot"))).alias("_m"))
+            .select("_m.model.model_id", *keys, *carry, "_m.model.intercept", "_m.dot"))
+
+
 def stored_model_dots(obs: DataFrame, keys: list[str], carry: tuple[str, ...],
                       dictionary: Dictionary, models: DataFrame, model_weights: DataFrame,
                       model_rows: list, weight_rows: int | None = None) -> DataFrame:
@@ -102,12 +124,17 @@ def stored_model_dots(obs: DataFrame, keys: list[str], carry: tuple[str, ...],
 
     A one-hot model reads the dictionary index of each distinct pair found; a
     hashed model with ``N`` features reads bucket ``N`` of each distinct token.
-    Each observation is read once: its pairs, its bucketed tokens for every
-    hashed size and one entry without an index per encoding (which keeps
-    empty vectors scored) go into one array, exploded once and looked up in
-    the dictionary once; hashed and index-less entries carry no pair and so
-    never match it.
+    Where dictionary and weights are within the broadcast limit, all models
+    are scored in one projection.  Otherwise each observation is still read
+    once: its pairs, its bucketed tokens for every hashed size and one entry
+    without an index per encoding (which keeps empty vectors scored) go into
+    one array, exploded once and looked up in the dictionary once; hashed and
+    index-less entries carry no pair and so never match it.
     """
+    if weight_rows is None:
+        weight_rows = model_weights.count()
+    if model_rows and fits(obs, dictionary.size) and fits(obs, weight_rows):
+        return _local_model_dots(obs, keys, carry, dictionary, model_weights, model_rows)
     hashed_sizes = sorted({int(r["num_features"]) for r in model_rows if r["encoding"] == "hashed"})
     has_one_hot = any(r["encoding"] == "one_hot" for r in model_rows)
     encodings = (["one_hot"] if has_one_hot else []) + [f"hashed:{n}" for n in hashed_sizes]
@@ -140,8 +167,6 @@ def stored_model_dots(obs: DataFrame, keys: list[str], carry: tuple[str, ...],
     if len(model_rows) <= broadcast_rows(obs.sparkSession):
         model_keys = F.broadcast(model_keys)
     per_model = entries.select(*keys, *carry, "enc", "idx").join(model_keys, "enc")
-    if weight_rows is None:
-        weight_rows = model_weights.count()
     weighted = lookup_join(per_model, model_weights.select("model_id", "idx", "weight"),
                            ["model_id", "idx"], weight_rows, "left")
     return weighted.groupBy("model_id", *keys, *carry, "intercept").agg(

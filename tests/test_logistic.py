@@ -120,3 +120,43 @@ def test_many_blocks_and_a_very_wide_model(spark, monkeypatch):
     got = dict(m.weights.collect())
     assert np.allclose([got[i * 300_000_000] for i in range(7)], want[:7], atol=1e-10)
     assert math.isclose(m.intercept, want[7], abs_tol=1e-10)
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    """A session in which every dictionary and model counts as too large for one task."""
+    spark.conf.set("sparsefeat.broadcast.maxRows", "0")
+    yield
+    spark.conf.unset("sparsefeat.broadcast.maxRows")
+
+
+def made_up_rows(n, size):
+    rng = np.random.default_rng(11)
+    return [(float(rng.integers(0, 2)), sorted(rng.choice(size, 5, replace=False).tolist()), [1.0] * 5) for _ in range(n)]
+
+
+def test_both_forms_give_the_same_weights(spark, monkeypatch, request):
+    monkeypatch.setattr("sparsefeat.operators.logistic.ENTRIES_PER_BLOCK", 40)
+    monkeypatch.setattr("sparsefeat.operators.logistic.DRIVER_VALUES", 50)
+    monkeypatch.setattr("sparsefeat.operators.logistic.SLICE", 16)
+    monkeypatch.setattr("sparsefeat.operators.logistic.FAN_IN", 2)
+    df = spark.createDataFrame(made_up_rows(200, 40), SCHEMA)
+    array = train_logistic(df, 40, iterations=6, reg_type="l1", reg_param=1e-3)
+    request.getfixturevalue("no_broadcast")
+    table = train_logistic(df, 40, iterations=6, reg_type="l1", reg_param=1e-3)
+    assert np.allclose(dense(array), dense(table), atol=1e-10)
+    assert math.isclose(array.intercept, table.intercept, abs_tol=1e-10)
+
+
+@pytest.mark.parametrize("wide", [False, True])
+def test_training_goes_on_from_a_saved_model(spark, scratch, request, wide):
+    if wide:
+        request.getfixturevalue("no_broadcast")
+    df = spark.createDataFrame(made_up_rows(100, 12), SCHEMA)
+    whole = train_logistic(df, 14, iterations=7, tol=0.0)
+    half = train_logistic(df, 12, iterations=4, tol=0.0)
+    saved = LogisticModel.from_table(half.write(spark, f"{scratch}/half"))
+    rest = train_logistic(df, 14, iterations=3, tol=0.0, start=saved)
+    assert rest.iterations == 7 and rest.size == 14
+    assert np.allclose(dense(rest), dense(whole), atol=1e-12)
+    assert math.isclose(rest.intercept, whole.intercept, abs_tol=1e-12)
