@@ -6,6 +6,7 @@ filters that they fail, which settles every order without another look at the te
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from itertools import permutations
 
@@ -17,8 +18,6 @@ from sparsefeat.llm.common import with_row_key
 from sparsefeat.llm.term_matrix import dictionary, row_totals, term_matrix
 from sparsefeat.operators.joins import lookup_join
 
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 
 @dataclass(frozen=True)
 class Filters:
@@ -41,11 +40,10 @@ def failures(documents: DataFrame, labels: DataFrame, filters: Filters, part: st
     rows = with_row_key(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                                          F.coalesce(part, F.lit("")).alias("part")), "row")
     totals = row_totals(term_matrix(rows, dictionary(rows, folder), folder))
-    capitals = F.length("text") - F.length(F.translate("text", CAPITALS, ""))
     judged = rows.select(
         "row", "doc_id", "part", F.unhex(F.sha2("text", 256)).alias("same"),
-        (100 * capitals > filters.capitals * F.length("text")).alias("c"),
-        (F.length(F.translate("text", filters.symbols, "")) < F.length("text")).alias("d"))
+        (100 * F.regexp_count("text", F.lit("[A-Z]")) > filters.capitals * F.length("text")).alias("c"),
+        F.col("text").rlike(f"[{re.escape(filters.symbols)}]").alias("d"))
     words, distinct = (F.coalesce(n, F.lit(0)) for n in ("n_words", "n_distinct"))
     failed = F.concat(*[F.when(fails, letter).otherwise("") for letter, fails in (
         ("A", words < filters.words), ("B", 100 * distinct < filters.distinct * words), ("C", F.col("c")), ("D", F.col("d")))])

@@ -42,7 +42,10 @@ def _spelled(block: Block, at: np.ndarray) -> pa.Array:
 
 
 def dictionary(documents: DataFrame, folder: str) -> DataFrame:
-    """``word``, ``hash``, ``n`` (occurrences) and ``column`` of every word, the most frequent first, from 0."""
+    """``hash``, ``n`` (occurrences) and ``column`` of every word, the most frequent first, from 0.
+
+    The words themselves are in the table ``words`` of ``folder``, by ``hash``.
+    """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text"), CASED):
@@ -52,8 +55,8 @@ def dictionary(documents: DataFrame, folder: str) -> DataFrame:
 
     counts = (documents.select("text").mapInArrow(counted, "word string, hash long, n long")
               .groupBy("word", "hash").agg(F.sum("n").alias("n")))
-    stored = write_table(counts.withColumn("rarity", -F.col("n")), f"{folder}/words")
-    return with_row_index(stored, ["rarity", "hash"], "column").drop("rarity")
+    stored = write_table(counts, f"{folder}/words").select("hash", (-F.col("n")).alias("rarity"))
+    return with_row_index(stored, ["rarity", "hash"], "column").select("hash", (-F.col("rarity")).alias("n"), "column")
 
 
 def _compressed(rows: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:

@@ -23,7 +23,7 @@ def test_matrix_holds_every_word_count(spark, monkeypatch, frequent):
     folder = run_dir(spark, "matrix-test")
     words = term_matrix.dictionary(rows, folder)
     matrix = term_matrix.term_matrix(rows, words, folder).collect()
-    spelled = {r.column: r.word for r in words.collect()}
+    spelled = {r.column: r.word for r in words.join(spark.read.parquet(f"{folder}/words"), "hash").collect()}
     expected = [Counter(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for t in texts]
     assert sorted(spelled) == list(range(len(set().union(*expected))))
     found = [Counter() for _ in texts]
