@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,27 @@ def with_row_key(table: DataFrame, name: str) -> DataFrame:
         return write_table(table, f"{run_dir(table.sparkSession, 'rows')}/rows").withColumn(name, place)
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, or one like it that ``table`` has no column for."""
+    while name.lower() in map(str.lower, table.columns):
+        name = f"_{name}"
+    return name
+
+
+def without(table: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``key`` isn't among those of ``dropped``, a table of just that column.
+
+    Only rows that may be among them are sent to the join.
+    """
+    gone = Slots(F.col(key), dropped)
+
+    @F.arrow_udf("boolean")
+    def suspect(keys: pa.Array) -> pa.Array:
+        return pa.array(gone.may_hold(keys.to_numpy()))
+
+    return table.filter(~suspect(key)).unionByName(table.filter(suspect(key)).join(dropped, key, "left_anti"))
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str,
                 how: str = "left") -> DataFrame:
     """Join ``rows`` to ``lookup`` (unique on ``keys``) with every key's rows dealt to many tasks.

@@ -2,8 +2,10 @@
 
 A global order of all n-grams is cut into slices.  Rotating the order so that it
 begins with a slice makes the n-grams of that slice a document's prefix.  Two sets
-that differ in no more than ``d`` n-grams have, of ``d + 1`` slices, at least one in
-common: candidates share a whole prefix under the first order.  Under every further
+that differ in no more than ``d`` n-grams have, of ``d + 1 + e`` slices, at least
+``e + 1`` in common.  If one of them has no n-gram in up to ``e`` slices, they still have a
+slice with n-grams in common, so empty slices count as a prefix only for the rare sets that
+have more of them: candidates share a whole prefix under the first order.  Under every further
 order, cut finely, they may differ in no more than ``d`` slices.  Only pairs that pass
 under all orders are compared by their sets.
 
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +35,7 @@ FURTHER_ORDERS = 2
 #: Documents of a group that meet in one task are at most twice so many.
 BLOCK = 400
 #: Sizes up to this factor apart are sliced alike.
-BAND = 1.5
+BAND = 1.25
 
 
 @dataclass(frozen=True)
@@ -47,16 +50,28 @@ class Likeness:
         b = int(np.log(n) / np.log(BAND))
         return b + 1 if n >= BAND ** (b + 1) else b - (n < BAND ** b)
 
-    def slices(self, band: int) -> int:
-        """One more than the n-grams by which like sets of the band, or one below, can differ."""
+    @lru_cache(maxsize=None)
+    def slices(self, band: int) -> tuple[int, int]:
+        """Number of slices for sets of the band, and how many of them may be empty without counting.
+
+        The first is one more than the n-grams by which like sets can differ, and the second
+        on top.  That is what the smallest sets of the band hardly ever have, if half as many
+        slices again are enough for it.
+        """
         most = int(np.ceil(BAND ** (band + 1))) - 1
-        return 2 * most * (100 - self.percent) // (100 + self.percent) + 1
+        least = BAND ** band * self.percent / 100
+        differ = 2 * most * (100 - self.percent) // (100 + self.percent) + 1
+        spare = np.arange(differ // 2 + 1)
+        expected = (differ + spare) * np.exp(-least / (differ + spare))
+        enough = spare >= expected + 5 * np.sqrt(expected)
+        chosen = int(spare[enough.argmax()] if enough.any() else spare[-1])
+        return differ + chosen, chosen
 
     def bands(self, n: int) -> list[int]:
         """Bands in which a set of ``n`` n-grams can meet one like it."""
         band = self.band(n)
         longest = n * 100 // self.percent
-        return [band] if self.band(longest) == band else [band, band + 1]
+        return list(range(band, self.band(longest) + 1))
 
 
 def prefixes(ngrams: np.ndarray, slices: int, order: int) -> np.ndarray:
@@ -71,8 +86,11 @@ def prefixes(ngrams: np.ndarray, slices: int, order: int) -> np.ndarray:
 def _keys(ngrams: np.ndarray, like: Likeness) -> np.ndarray:
     out = []
     for band in like.bands(len(ngrams)):
-        found = prefixes(ngrams, like.slices(band), 0)
-        out.append(mix(found + mix(np.arange(len(found), dtype=np.uint64) + np.uint64((band + 1) << 40))))
+        slices, spare = like.slices(band)
+        found = prefixes(ngrams, slices, 0)
+        keys = mix(found + mix(np.arange(len(found), dtype=np.uint64) + np.uint64((band + 1) << 40)))
+        empty = found == 0
+        out.append(keys[~empty] if np.count_nonzero(empty) <= spare else keys)
     return np.concatenate(out)
 
 

@@ -76,6 +76,11 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
     return F.when(text.rlike(rule.pattern), found).otherwise(empty)
 
 
+def spans_of(content: Column) -> Column:
+    """All secrets in ``content``, by start and then by the order of ``RULES``."""
+    return F.array_sort(F.concat(*(_spans(content, rule, i) for i, rule in enumerate(RULES))))
+
+
 def blob_id(content: Column) -> Column:
     """The address of a content; a null content is an empty one."""
     return F.sha2(F.coalesce(content, F.lit("")), 256)
@@ -96,8 +101,7 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None) -> DataFra
                                blob_id(F.col("content")).alias("blob"))
     same = [contents[c].eqNullSafe(first[c]) for c in ("path", "version")]
     unseen = contents.join(first.hint("shuffle_hash"), [contents["blob"] == first["blob"], *same], "left_semi")
-    spans = F.array_sort(F.concat(*(_spans(F.col("content"), rule, i) for i, rule in enumerate(RULES))))
-    return (unseen.select("blob", spans.alias("spans"))
+    return (unseen.select("blob", spans_of(F.col("content")).alias("spans"))
             .dropDuplicates(["blob"]).select("blob", F.lit(RULES_VERSION).alias("rules"), "spans"))
 
 
