@@ -44,6 +44,23 @@ def from_entries(size: Column, entries: Column) -> tuple[Column, Column, Column]
             F.transform(kept, lambda e: e.getField("value").cast("double")))
 
 
+def from_dense(dense: Column) -> tuple[Column, Column, Column]:
+    """Vector columns of a dense list of numbers: NULL elements count as 0, and a NULL list gives NULLs."""
+    entries = F.transform(dense, lambda x, i: F.struct(i.alias("idx"), x.cast("double").alias("value")))
+    return from_entries(F.when(dense.isNotNull(), F.size(dense)), entries)
+
+
+def from_map(size: Column, values: Column) -> tuple[Column, Column, Column]:
+    """Vector columns of a map from index to value."""
+    return from_entries(size, F.transform(F.map_entries(values), lambda e: F.struct(
+        e["key"].alias("idx"), e["value"].alias("value"))))
+
+
+def from_lists(size: Column, indices: Column, values: Column) -> tuple[Column, Column, Column]:
+    """Vector columns of parallel lists of indices and values, in any order."""
+    return from_entries(size, F.arrays_zip(indices.alias("idx"), values.alias("value")))
+
+
 def dense_dot(indices: Column, values: Column, dense: Column) -> Column:
     """Dot product of a sparse vector with a dense ``array<double>`` column."""
     products = F.zip_with(indices, values,

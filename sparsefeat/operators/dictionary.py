@@ -51,6 +51,22 @@ def fit_dictionary(features: DataFrame) -> DataFrame:
             .select(*PAIR, F.col("idx").cast("int").alias("idx")))
 
 
+def extend_dictionary(saved: Dictionary, arrived: DataFrame) -> DataFrame:
+    """``saved`` with the pairs of ``arrived`` (``feature_id``, ``value``, ``day``) that it lacks.
+
+    Saved pairs keep their index, so earlier vectors and models stay valid.  New ones get
+    the next indices, by the day on which they first came (``added_on``) and then by pair:
+    one run over several days gives the same as a run for each.
+    """
+    first = arrived.groupBy(*PAIR).agg(F.min("day").alias("added_on"))
+    new = lookup_join(first, saved.table.select(*PAIR), PAIR, saved.size, "left_anti")
+    added = with_row_index(new, ["added_on", *PAIR], "_place").select(
+        *PAIR, (F.col("_place") + saved.size).cast("int").alias("idx"), "added_on")
+    known = saved.table if "added_on" in saved.table.columns else saved.table.withColumn(
+        "added_on", F.lit(None).cast("date"))
+    return known.select(*PAIR, "idx", "added_on").unionByName(added)
+
+
 def dictionary_stats(vocab: DataFrame) -> DataFrame:
     """One row: rows, entries, pairs, indices, min_idx, max_idx, valid.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsefeat.config import materialize, run_dir, write_table
+from sparsefeat.functions.vectors import from_dense
 from sparsefeat.operators.dictionary import Dictionary, distinct_features, fit_dictionary
 from sparsefeat.operators.hashing import bucket_comparison as compare_buckets
 from sparsefeat.operators.hashing import hash_features, hash_mapping as map_tokens
@@ -122,3 +123,10 @@ def events_hashed_report(spark: SparkSession, data_dir: str, out_dir: str | None
     scored = predict_proba(vectors, table.filter(F.col("idx") >= 0), HASH_BUCKETS,
                            model.intercept, ["_row"], ("split", "label"))
     return loss_report(scored, rate).withColumn("intercept", F.lit(model.intercept))
+
+
+def vectors_from_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dense lists of ``embeddings`` as sparse vectors, to be used beside encoded features."""
+    size, indices, values = from_dense(F.col("embedding"))
+    return read_table(spark, data_dir, "embeddings").select(
+        "vec_id", size.alias("size"), indices.alias("indices"), values.alias("values"))
