@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from sparsefeat.functions.vectors import from_dense, from_lists, from_map
 from sparsefeat.operators.dictionary import Dictionary, extend_dictionary
-from sparsefeat.plans.model_jobs import update_dictionary
+from sparsefeat.plans.model_jobs import daily_model_refresh, update_dictionary
 from sparsefeat.plans.observation_jobs import vectors_from_dense
 
 MONDAY, TUESDAY = datetime.date(2026, 9, 7), datetime.date(2026, 9, 8)
@@ -36,6 +36,16 @@ def test_saved_version_stays(spark, data_root, scratch):
         0, n - 1, n, n)
 
 
+def test_refreshed_model_goes_on_from_the_saved_one(spark, data_root, scratch):
+    rows = daily_model_refresh(spark, f"{data_root}/sf0.001", scratch, iterations=5).collect()
+    assert {r.split for r in rows} <= {"train", "validation", "test"} and rows
+    assert all(r.new_size > r.old_size and 0 < r.label_rate < 1 for r in rows if r.rows > 20)
+    train = next(r for r in rows if r.split == "train")
+    assert train.new_loss < train.old_loss
+    saved = [spark.read.parquet(f"{scratch}/version={v}/model").first() for v in (0, 1)]
+    assert [r.iterations for r in saved] == [5, 10]
+
+
 def test_all_forms_give_the_same_vector(spark):
     given = spark.sql("""SELECT array(0D, 3D, -0D, 4D, NULL) AS dense, map(3, 4D, 1, 3D, 0, 0D) AS by_index,
                          array(3, 0, 1) AS indices, array(4D, 0D, 3D) AS values""")
