@@ -12,8 +12,10 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,99 +29,185 @@ from sparsefeat.llm.urls import host_and_path
 LEFT_OUT = set("nav header footer aside form button select option textarea dialog template iframe object "
                "svg canvas audio video map menu".split())
 #: Elements whose content isn't markup; it is skipped up to their end tag.
-_RAW = "script|style|noscript|title|xmp|noembed|noframes"
-#: Words in the class, id or role of an element that say the same.
+RAW = set("script style noscript title xmp noembed noframes".split())
+#: Class names, ids and roles that say the same.
 LEFT_OUT_NAMES = set(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice nav navbar "
     "navigation menu breadcrumb breadcrumbs sidebar comment comments disqus respond footer header masthead related "
-    "share sharing social newsletter subscribe signup popup modal widget".split())
+    "share sharing social newsletter subscribe signup popup modal widget complementary contentinfo".split())
+#: Words that may stand beside those in a compound name, such as ``site-header`` or ``comment-list``.
+NEUTRAL_WORDS = set(
+    "area bar block bottom box button buttons container global group inner item items left link links list main "
+    "outer page right section site slot top unit wrap wrapper".split())
 #: Elements that stand within a line of text.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
              "samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements whose names tell how text looks, such as ``<tr class="header">``, not whether it belongs.
+UNNAMED = HEADINGS | set("html body article main table thead tbody tfoot tr td th caption figcaption pre "
+                         "blockquote dl dt dd".split())
 #: Plain blocks of text; the other block elements can be templates.
-TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd td th caption figcaption address article main body "
-                  "html".split())
-_MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-z][a-z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+TEXT_BLOCKS = UNNAMED - {"table", "dl"} | {"p", "li", "address"}
+
+_OPEN = re.compile(r"<(?:(!--)|([!?])|(/?)([a-z][a-z0-9:-]*))", re.I)
+_QUOTE_OR_END = re.compile(r"""=\s*+(["'])|>""")
+_ATTRIBUTE = re.compile(r"""(?<![^\s/"'])([^\s=/"'>]++)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+_RAW_ENDS = {tag: re.compile(rf"</{tag}(?![a-z0-9:-])", re.I) for tag in RAW}
 
 #: A subtree is a template if it is on so many different pages of its host, however large the host is.
 TEMPLATE_PAGES = 10
 
-#: Left-out elements that may yet be laid around a whole page; so may any that is left out by name.
-WRAPPERS = {"form"}
-#: Marks what stands in any other left-out element.
-_SURELY = -1
-#: Where no article stands free, a block of this length outside may be the text instead.
-PARAGRAPH = 100
+
+def _tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """All markup as ``(start, end, closing, tag, attributes)``, without a tag where it is a comment or raw.
+
+    Every character is passed a bounded number of times.  Where a quoted value never ends,
+    quotes are ignored from there on, and a last ``<`` without a ``>`` is text.
+    """
+    at, quotes = 0, True
+    while found := _OPEN.search(page, at):
+        start, tag = found.start(), (found[4] or "").lower()
+        if found[1]:
+            end = page.find("-->", start + 2)
+            at = end + 3 if end >= 0 else len(page)
+            yield start, at, False, "", ""
+            continue
+        end = found.end()
+        while tag and quotes and (mark := _QUOTE_OR_END.search(page, end)) and mark[1]:
+            end = page.find(mark[1], mark.end()) + 1
+            quotes = end > 0
+        if tag and quotes and not mark:
+            quotes = False
+        end = page.find(">", end if quotes else found.end())
+        if end < 0:
+            return
+        at = end + 1
+        if tag in RAW:
+            if not found[3]:
+                closed = _RAW_ENDS[tag].search(page, at)
+                at = closed.start() if closed else len(page)
+            tag = ""
+        yield start, at, bool(found[3]), tag, page[found.end():end]
+
+
+def _names(tag: str, attributes: str) -> set[str]:
+    """The classes and roles of an element, and its id unless that is an anchor in the text."""
+    read = ("class", "role") if tag in TEXT_BLOCKS else ("class", "role", "id")
+    return {name for key, *value in _ATTRIBUTE.findall(attributes) if key.lower() in read
+            for name in "".join(value).lower().split()}
+
+
+def _is_left_out(name: str) -> bool:
+    """Whether a whole name says so: ``site-header`` does, ``has-sidebar`` and ``social-policy`` don't."""
+    words = set(re.findall("[a-z]{2,}", name))
+    return bool(words & LEFT_OUT_NAMES) and words <= LEFT_OUT_NAMES | NEUTRAL_WORDS
 
 
 @dataclass
 class _Element:
     tag: str
-    out: tuple[int, ...]       # the left-out elements that it stands in or is
+    out: int                   # the innermost left-out element that it stands in or is, or -1
     article: int               # which of the page's articles or main elements it is part of, or -1
-    tree: int                  # which of the page's possible templates it is, or -1
+    holds_article: bool = False
     digest: "hashlib._Hash" = field(default_factory=lambda: hashlib.blake2b(digest_size=8))
+    blocks: list[int] = field(default_factory=list)   # those that no smaller possible template holds
+
 
+@dataclass
+class _LeftOut:
+    kind: str                  # "tag", "name" or "form"
+    above: int                 # the next left-out element around it, or -1
+    surrounds: bool = False    # whether it is merely laid around the page's text
+
+
+@dataclass
+class _Block:
+    text: str
+    tag: str
+    article: int
+    out: int
+    tree: int | None = None    # hash of the smallest possible template around it
 
-def _surroundings(blocks: list[tuple], articles: list[tuple[int, ...]]) -> set[int]:
-    """The left-out elements that merely surround the page's article, such as ``<div class="has-sidebar">``.
 
-    Comments and teasers are articles too, but they follow the page's own or are
-    shorter.  So an article in left-out elements counts only if it precedes all free ones
-    and is longer than they are.
+def _main_text(blocks: list[_Block], left_out: list[_LeftOut]) -> list[_Block]:
+    """Choose the blocks by where they stand, never by their length.
+
+    The articles and main elements outside left-out elements are the text.  If there are
+    none, an article in an element left out by its name still counts if no other heading
+    or paragraph precedes it; unless it has the page's heading, text outside is kept too.
     """
-    sizes, paragraph = [0] * len(articles), 0
-    for text, _, article, out in blocks:
-        if article >= 0 and out == articles[article]:
-            sizes[article] += len(text)
-        elif article < 0 and len(text) >= PARAGRAPH:
-            paragraph = max(paragraph, len(text))
-    free = [i for i, out in enumerate(articles) if not out and sizes[i]]
-    least = max((sizes[i] for i in free), default=paragraph)
-    wrapped = [i for i, out in enumerate(articles[:free[0] if free else None])
-               if out and _SURELY not in out and sizes[i] > least]
-    return set(articles[min(wrapped, key=lambda i: (len(articles[i]), -sizes[i]))]) if wrapped else set()
-
-
-def parse(page: str) -> list[tuple[str, list[int]]]:
-    """The blocks of the main text in page order, each with the hashes of the subtrees it stands in.
-
-    If a page has article or main elements, their blocks are the text, else those of
-    the whole page.  What merely surrounds them doesn't make them left out.
+    def free() -> list[bool]:
+        inside = [False] * len(left_out)
+        for i, element in enumerate(left_out):
+            inside[i] = element.surrounds and (element.above < 0 or inside[element.above])
+        return [b.out < 0 or inside[b.out] for b in blocks]
+
+    text = list(compress(blocks, free()))
+    articles = [b for b in text if b.article >= 0]
+    if articles or len(text) == len(blocks):
+        return articles or text
+    sure = [False] * len(left_out)
+    for i, element in enumerate(left_out):
+        sure[i] = element.kind == "tag" or element.above >= 0 and sure[element.above]
+    for block, outside in zip(blocks, free()):
+        if outside and (block.tag == "p" or block.tag in HEADINGS):
+            return text
+        if block.article >= 0 and not outside and not sure[block.out]:
+            break
+    else:
+        return text
+    around = block.out
+    while around >= 0:
+        left_out[around].surrounds, around = True, left_out[around].above
+    text = list(compress(blocks, free()))
+    articles = [b for b in text if b.article >= 0]
+    return articles if any(b.tag == "h1" for b in articles) else text
+
+
+def parse(page: str) -> list[tuple[str, int | None]]:
+    """The blocks of the main text in page order, each with the hash of the smallest subtree around it.
+
+    Only subtrees that could be templates of the site count.  If a larger one recurs, so does
+    the smallest in it, so that one hash is enough.  The time taken grows with the page's length.
     """
-    stack = [_Element("", (), -1, -1)]
-    articles: list[tuple[int, ...]] = []       # the left-out elements around each article
-    left_out = 0
-    trees: list[int] = []                      # hash of each possible template
-    blocks: list[tuple[str, list[int], int, tuple[int, ...]]] = []
+    stack = [_Element("", -1, -1, True)]
+    opened: Counter[str] = Counter()
+    left_out: list[_LeftOut] = []
+    blocks: list[_Block] = []
     line: list[str] = []
+    articles = 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(line)).split())
         line.clear()
         if text:
             top = stack[-1]
-            for element in stack:
-                element.digest.update(text.encode("utf-8", "surrogatepass") + b"\n")
-            if not top.out or top.article >= 0 and _SURELY not in top.out:
-                blocks.append((text, [e.tree for e in stack if e.tree >= 0], top.article, top.out))
+            top.digest.update(text.encode("utf-8", "surrogatepass") + b"\n")
+            top.blocks.append(len(blocks))
+            blocks.append(_Block(text, top.tag, top.article, top.out))
 
     def leave(depth: int) -> None:
         end_block()
         while len(stack) > depth:
             element = stack.pop()
-            if element.tree >= 0:
-                trees[element.tree] = int.from_bytes(element.digest.digest(), "big", signed=True)
+            opened[element.tag] -= 1
+            digest = element.digest.digest()
+            stack[-1].digest.update(element.tag.encode() + b"<" + digest)
+            if element.holds_article:
+                stack[-1].holds_article = True  # it is no template, even if whole pages recur
+            elif element.tag in TEXT_BLOCKS:
+                if len(stack[-1].blocks) < len(element.blocks):
+                    stack[-1].blocks, element.blocks = element.blocks, stack[-1].blocks
+                stack[-1].blocks += element.blocks
+            else:
+                for i in element.blocks:
+                    blocks[i].tree = int.from_bytes(digest, "big", signed=True)
 
     at = 0
-    for found in _MARKUP.finditer(page):
-        line.append(page[at:found.start()])
-        at = found.end()
-        closing, tag = found[2], (found[3] or "").lower()
+    for start, end, closing, tag, attributes in _tags(page):
+        line.append(page[at:start])
+        at = end
         if not tag:
             continue
         if tag in INLINE:
@@ -127,42 +215,36 @@ def parse(page: str) -> list[tuple[str, list[int]]]:
                 line.append(" ")
             continue
         if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            leave(depth) if depth else end_block()
+            if opened[tag]:
+                leave(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
+            else:
+                end_block()
             continue
         end_block()
         if tag in VOID:
             continue
-        if stack[-1].tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6") or stack[-1].tag == tag in ("li", "dt", "dd",
-                                                                                              "td", "th", "tr"):
+        if stack[-1].tag == "p" or stack[-1].tag in HEADINGS or stack[-1].tag == tag in ("li", "dt", "dd", "td", "th",
+                                                                                         "tr"):
             leave(len(stack) - 1)  # these end where the next block begins
-        above = stack[-1]
-        names = set(re.split(r"[^a-z]+", " ".join("".join(n) for n in _NAMES.findall(found[4])).lower()))
-        if tag in ("article", "main"):
-            for e in stack:
-                e.tree = -1  # what holds an article is no template, even if whole pages recur
-        tree = -1
-        if tag not in TEXT_BLOCKS:
-            tree = len(trees)
-            trees.append(0)
-        out, article = () if tag == "main" else above.out, above.article
-        if tag in LEFT_OUT or names & LEFT_OUT_NAMES and tag not in ("html", "body", "article", "main"):
-            left_out += 1
-            out = (*out, _SURELY if tag in LEFT_OUT and tag not in WRAPPERS else left_out)
-        elif tag in ("article", "main") or "main" in names:
-            article = len(articles)
-            articles.append(out)
-        element = _Element(tag, out, article, tree)
-        for e in (*stack, element):
-            e.digest.update(tag.encode() + b"<")
-        stack.append(element)
+        names = _names(tag, attributes) if "=" in attributes else set()
+        out, article = stack[-1].out, stack[-1].article
+        own = tag in ("article", "main") or "main" in names
+        if tag == "main":
+            out = -1
+        elif tag in LEFT_OUT or tag not in UNNAMED and not own and any(map(_is_left_out, names)):
+            left_out.append(_LeftOut("form" if tag == "form" else "tag" if tag in LEFT_OUT else "name", out))
+            out = len(left_out) - 1
+        if own:
+            article, articles = articles, articles + 1
+        if own or tag == "h1":
+            form = out
+            while form >= 0 and left_out[form].kind == "form" and not left_out[form].surrounds:
+                left_out[form].surrounds, form = True, left_out[form].above
+        opened[tag] += 1
+        stack.append(_Element(tag, out, article, tag in ("article", "main")))
     line.append(page[at:])
     leave(1)
-    if any(out for *_, out in blocks):
-        around = _surroundings(blocks, articles)
-        blocks = [b for b in blocks if around.issuperset(b[3])]
-    main = any(article >= 0 for _, _, article, _ in blocks)
-    return [(text, [trees[t] for t in within]) for text, within, article, _ in blocks if article >= 0 or not main]
+    return [(b.text, b.tree) for b in _main_text(blocks, left_out)]
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -173,7 +255,7 @@ def extract(pages: DataFrame) -> DataFrame:
     returned; other columns are ignored.
     """
     spark = pages.sparkSession
-    schema = "page_id long, url string, texts array<string>, trees array<array<long>>"
+    schema = "page_id long, url string, texts array<string>, trees array<long>"
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,7 +265,7 @@ def extract(pages: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("page_id"), part.column("url"),
                      pa.array([[t for t, _ in blocks] for blocks in found], pa.list_(pa.string())),
-                     pa.array([[w for _, w in blocks] for blocks in found], pa.list_(pa.list_(pa.int64())))],
+                     pa.array([[tree for _, tree in blocks] for blocks in found], pa.list_(pa.int64()))],
                     ["page_id", "url", "texts", "trees"])
 
     rows = pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(parsed, schema)
@@ -192,15 +274,15 @@ def extract(pages: DataFrame) -> DataFrame:
                          f"{run_dir(spark, 'pages')}/blocks")
     # Copies of a page count once, so that what they hold doesn't pass for a template.
     trees = stored.select("row", "host", F.xxhash64("texts").alias("page"),
-                          F.explode(F.array_distinct(F.flatten("trees"))).alias("tree"))
+                          F.explode(F.array_distinct(F.array_compact("trees"))).alias("tree"))
     templates = (trees.select("host", "tree", "page").distinct().groupBy("host", "tree").agg(F.count("*").alias("n"))
                  .filter(F.col("n") >= TEMPLATE_PAGES).select("host", "tree"))
     repeated = (salted_join(trees, templates, ["host", "tree"], "row", "inner")
                 .groupBy("row").agg(F.collect_set("tree").alias("templates")))
     # Most pages have no element in their text that could be a template; they need no join.
-    inner = F.size(F.flatten("trees")) > 0
+    inner = F.size(F.array_compact("trees")) > 0
     kept = F.transform(
-        F.filter(F.arrays_zip("texts", "trees"), lambda b: ~F.arrays_overlap(b["trees"], "templates")),
+        F.filter(F.arrays_zip("texts", "trees"), lambda b: b["trees"].isNull() | ~F.array_contains("templates", b["trees"])),
         lambda b: b["texts"])
     plain = stored.filter(~inner).select("page_id", "url", "texts")
     rest = (stored.filter(inner).join(repeated, "row", "left")
