@@ -35,13 +35,24 @@ MORE_NOTICES = {
     "cc by sa": "cc-by-sa",
     "public domain": "public-domain",
     "eclipse public license": "epl",
+    "boost software license": "bsl",
+    "isc license": "isc",
+    "creative commons attribution": "cc-by",
+    "creative commons zero": "cc0",
+    "cc0": "cc0",
+    "mit licence": "mit",
+    "apache licence": "apache",
+    "bsd licence": "bsd",
+    "general public licence": "gpl",
 }
 TAG = "spdx license identifier"
-_TAG_VALUE = re.compile(r"(?ai)spdx-license-identifier:[ \t]*([^\r\n]*)")
+_TAG = re.compile("(?ai)spdx-license-identifier:")
+#: A name may hold dots and colons but doesn't end with one.
+_TOKEN = re.compile(r"[ \t]*([()]|[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?)")
 
 #: How far a licence restricts what may be done with a text: 0 not at all, 1 entirely.
 RESTRICTION = {
-    "public-domain": 0.0, "cc0": 0.0, "unlicense": 0.0, "mit": 0.1, "bsd": 0.1, "isc": 0.1,
+    "public-domain": 0.0, "cc0": 0.0, "unlicense": 0.0, "mit": 0.1, "bsd": 0.1, "isc": 0.1, "bsl": 0.1,
     "apache": 0.1, "cc-by": 0.2, "mpl": 0.4, "epl": 0.4, "lgpl": 0.5, "cc-by-sa": 0.5,
     "gpl": 0.7, "agpl": 0.8, "cc-by-nc": 0.9, "reserved": 1.0,
 }
@@ -56,8 +67,10 @@ def restriction(licence: str) -> float:
     return RESTRICTION[max(names, key=len)] if names else UNLISTED
 
 
-def evaluate(expression: str) -> tuple[list[str], float] | None:
-    """The licences that an expression names and how far it restricts, or None if it is malformed.
+def evaluate(text: str, at: int = 0) -> tuple[list[str], float, int] | None:
+    """The licences that the expression at ``at`` names, how far it restricts and where it ends.
+
+    None if it is malformed.  Other text may follow it.
 
     Of licences joined by ``or`` the freest may be chosen, those joined by ``and`` all
     hold, and an exception added by ``with`` halves the restriction.
@@ -74,7 +87,8 @@ def evaluate(expression: str) -> tuple[list[str], float] | None:
         return True
 
     operand_due = True
-    for token in re.findall(r"[()]|[A-Za-z0-9.+:-]+", expression.lower()):
+    while found := _TOKEN.match(text, at):
+        token = found[1].lower()
         if token == "(" and operand_due:
             pending.append(token)
         elif token == ")" and not operand_due:
@@ -96,13 +110,14 @@ def evaluate(expression: str) -> tuple[list[str], float] | None:
             values.append(restriction(token))
             operand_due = False
         elif not operand_due and token not in _BINDING:
-            break  # the end of a comment or other text behind the expression
+            break  # other text behind the expression
         else:
             return None
+        at = found.end()
     while pending:
         if pending[-1] == "(" or not apply(pending.pop()):
             return None
-    return (licences, values[0]) if len(values) == 1 and not operand_due else None
+    return (licences, values[0], at) if len(values) == 1 and not operand_due else None
 
 
 class Scanner:
@@ -116,9 +131,24 @@ class Scanner:
         self._plain = bytes(int(ALPHANUMERIC.folded[b]) if ALPHANUMERIC.is_word[b] else 32
                             for b in range(256))
 
-    def scan(self, text: bytes) -> dict:
+    def _line(self, text: bytes) -> tuple[int, str]:
         words = text.translate(self._plain).split()
-        line = b" ".join([b"", *words, b""]).decode("utf-8", "replace")
+        return len(words), b" ".join([b"", *words, b""]).decode("utf-8", "replace")
+
+    @staticmethod
+    def _expressions(text: str) -> tuple[list[tuple[list[str], float, int]], str]:
+        """What the identifier tags say, and the text without it."""
+        expressions, rest, at = [], [], 0
+        while tag := _TAG.search(text, at):
+            rest.append(text[at:tag.end()])
+            at = tag.end()
+            if found := evaluate(text, at):
+                expressions.append(found)
+                at = found[2]
+        return expressions, " - ".join([*rest, text[at:]])
+
+    def scan(self, text: bytes) -> dict:
+        n_words, line = self._line(text)
         places: list[int] = []
         base: set[str] = set()
         more: set[str] = set()
@@ -134,14 +164,15 @@ class Scanner:
                 base.add(NOTICES[phrase])
             else:
                 more.add(MORE_NOTICES[phrase])
-        for found in _TAG_VALUE.findall(text.decode("utf-8", "replace")) if tagged else ():
-            value = evaluate(found)
-            if value:
-                more.update(value[0])
-                score = max(score, value[1])
-        score = max([score, *map(restriction, base | more)]) if not tagged else max(
-            [score, *map(restriction, base)])
-        return {"n_words": len(words), "n_base": len(places), "first_word": min(places, default=None),
+        said = base | more
+        if tagged:
+            expressions, rest = self._expressions(text.decode("utf-8", "replace"))
+            more.update(name for names, _, _ in expressions for name in names)
+            said = {(NOTICES | MORE_NOTICES)[phrase] for _, phrase in self._automaton.iter(self._line(rest.encode())[1])
+                    if phrase != TAG}
+            score = max((value for _, value, _ in expressions), default=0.0)
+        score = max([score, *map(restriction, said)])
+        return {"n_words": n_words, "n_base": len(places), "first_word": min(places, default=None),
                 "last_word": max(places, default=None), "base_labels": ",".join(sorted(base)),
                 "labels": ",".join(sorted(base | more)), "score": score}
 
@@ -152,7 +183,7 @@ def scan(documents: DataFrame) -> DataFrame:
     ``n_base`` counts the places of ``NOTICES``; ``first_word`` and ``last_word`` are the
     smallest and largest first word of them, or null.  ``labels`` also holds licences
     told by other notices and by identifier tags.  ``score`` is the strongest restriction
-    found, 0 if there is none.  A null text is an empty one; other columns are ignored.
+    of any notice or whole expression, 0 if there is none.  A null text is an empty one; other columns are ignored.
     """
     fields = {"doc_id": pa.int64(), "n_words": pa.int64(), "n_base": pa.int64(), "first_word": pa.int64(),
               "last_word": pa.int64(), "base_labels": pa.string(), "labels": pa.string(), "score": pa.float64()}

@@ -29,6 +29,8 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Encoded words that a worker keeps; words repeat far more often than they change.
 KEPT_WORDS = 600_000
+#: Longer words are encoded anew each time, so that what a worker keeps is bounded.
+LONGEST_KEPT = 40
 #: Marks a step over one character that is spelled in bytes.
 _SPELLED = (-1, 1, 0.0)
 
@@ -76,19 +78,25 @@ class Encoder:
         words = self._words.findall(" " + text)
         if len(self._kept) > KEPT_WORDS:
             self._kept.clear()
-        for word in set(words).difference(self._kept):
+        new = set(words).difference(self._kept)
+        for word in new:
             self._kept[word] = array("i", self.best_path(word)).tobytes()
-        return b"".join(map(self._kept.__getitem__, words))
+        encoded = b"".join(map(self._kept.__getitem__, words))
+        for word in new:
+            if len(word) > LONGEST_KEPT:
+                del self._kept[word]
+        return encoded
 
     def best_path(self, word: str) -> list[int]:
         """Ids of the best-scored way to cut ``word`` into pieces, in one pass over it."""
         n = len(word)
         best, back = [0.0] + [-np.inf] * n, [(0, 1)] * (n + 1)
-        lone = () if self._single.issuperset(word) else [
-            i for i, c in enumerate(word) if c not in self._single]
+        # Characters without a piece, from the last to the first.
+        lone = [] if self._single.issuperset(word) else [
+            i for i in range(n - 1, -1, -1) if word[i] not in self._single]
         for end, found in self._automaton.iter(word):
-            if lone and lone[0] <= end:
-                lone = self._spell(lone, end, best, back)
+            if lone and lone[-1] < end:
+                self._spell(lone, end, best, back)
             end += 1
             score = found[2] + best[end - found[1]]
             if score > best[end]:
@@ -105,14 +113,12 @@ class Encoder:
             n -= found[1]
         return ids[::-1]
 
-    def _spell(self, lone: list[int], before: int, best: list, back: list) -> list[int]:
-        """Step over the characters before ``before`` that have no piece; return those still ahead."""
-        while lone and lone[0] < before:
-            at = lone[0]
+    def _spell(self, lone: list[int], before: int, best: list, back: list) -> None:
+        """Step over the characters before ``before`` that have no piece and take them off ``lone``."""
+        while lone and lone[-1] < before:
+            at = lone.pop()
             if best[at] + self._unknown > best[at + 1]:
                 best[at + 1], back[at + 1] = best[at] + self._unknown, _SPELLED
-            lone = lone[1:]
-        return lone
 
 
 class Decoder:

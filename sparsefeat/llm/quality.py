@@ -39,13 +39,16 @@ class Settings:
 def _features(block: Block, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Bucket numbers of the words, then of each n-gram length, with the texts' bounds in them.
 
-    A word that stands right after the same word counts as the marker of a
+    A word that stands right after the same word of its text counts as the marker of a
     repetition instead.  An n-gram may begin or end with white space, which marks
     the edge of a word, but has none inside; it never reaches into the next text.
     """
     last = np.uint64(buckets - 1)
     words = (block.hashes & last).astype(np.int32)
-    words[1:][block.hashes[1:] == block.hashes[:-1]] = REPETITION
+    again = np.r_[False, block.hashes[1:] == block.hashes[:-1]][:len(words)]
+    starts = block.bounds[:-1]
+    again[starts[starts < len(words)]] = False
+    words[again] = REPETITION
     yield words, block.bounds
     data = np.where(WORDS.is_word[block.data], block.data, np.uint8(32)).astype(np.uint32)
     space = data == 32
