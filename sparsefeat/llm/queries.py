@@ -56,7 +56,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = read_table(spark, data_dir, "documents").select(
         F.col("doc_id").alias("path"), F.lit(1).alias("version"), F.col("text").alias("content"))
     base = F.filter("spans", lambda s: s["rank"] < len(secrets.BASE_RULES))
-    counts = [F.size(F.filter("spans", lambda s, i=i: s["rank"] == i)).cast("long").alias(f"n_{rule.kind}")
+    ranks = F.transform("spans", lambda s: s["rank"])
+    counts = [(F.size(ranks) - F.size(F.array_remove(ranks, i))).cast("long").alias(f"n_{rule.kind}")
               for i, rule in enumerate(secrets.BASE_RULES)]
     return secrets.find_secrets(versions).select(
         F.col("path").alias("doc_id"), *counts, F.sha2(secrets.span_text(base), 256).alias("base_sha256"),
