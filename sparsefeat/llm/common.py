@@ -54,18 +54,24 @@ def free_name(table: DataFrame, name: str) -> str:
     return name
 
 
-def without(table: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
-    """The rows of ``table`` whose ``key`` isn't among those of ``dropped``, a table of just that column.
+def parted(table: DataFrame, key: str, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``table`` whose ``key`` may be among those of ``chosen``, and the rows whose key surely isn't.
 
-    Only rows that may be among them are sent to the join.
+    Only the former, hardly more than there are in ``chosen``, have to be sent to a join with it.
     """
-    gone = Slots(F.col(key), dropped)
+    known = Slots(F.col(key), chosen)
 
     @F.arrow_udf("boolean")
     def suspect(keys: pa.Array) -> pa.Array:
-        return pa.array(gone.may_hold(keys.to_numpy()))
+        return pa.array(known.may_hold(keys.to_numpy()))
+
+    return table.filter(suspect(key)), table.filter(~suspect(key))
 
-    return table.filter(~suspect(key)).unionByName(table.filter(suspect(key)).join(dropped, key, "left_anti"))
+
+def without(table: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``key`` isn't among those of ``dropped``, a table of just that column."""
+    suspects, others = parted(table, key, dropped)
+    return others.unionByName(suspects.join(dropped, key, "left_anti"))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str,
