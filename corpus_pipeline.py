@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from sparsefeat.config import run_dir, write_table
 from sparsefeat.llm import decontamination, near_copies, pieces, queries, secrets, toxicity
-from sparsefeat.llm.common import free_name, id_remainder, parted, salted_join, with_row_key, without
+from sparsefeat.llm.common import free_name, id_remainder, parted, salted_join, without
+from sparsefeat.operators.joins import with_row_key
 from sparsefeat.sources.tables import read_table
 
 

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparsefeat.config import run_dir, write_table
 
 SALTS = 32
 SLOTS = 1 << 22
@@ -34,19 +32,6 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
     return documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
 
-def with_row_key(table: DataFrame, name: str) -> DataFrame:
-    """``table`` with a number for each row that is the same whenever the table is read.
-
-    It is a 64-bit hash of the row's file and place there.  A table that isn't read
-    from files as it stands is stored first.
-    """
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    try:
-        return table.withColumn(name, place)
-    except AnalysisException:
-        return write_table(table, f"{run_dir(table.sparkSession, 'rows')}/rows").withColumn(name, place)
-
-
 def free_name(table: DataFrame, name: str) -> str:
     """``name``, or one like it that ``table`` has no column for."""
     while name.lower() in map(str.lower, table.columns):
@@ -79,12 +64,14 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by:
     """Join ``rows`` to ``lookup`` (unique on ``keys``) with every key's rows dealt to many tasks.
 
     Each lookup row is repeated for every salt, so that a key which holds a large
-    part of ``rows`` is worked on by ``SALTS`` tasks instead of one.
+    part of ``rows`` is worked on by ``SALTS`` tasks instead of one.  Spark's estimate of
+    the lookup's size leaves out the repeats, so a broadcast is ruled out: it would gather
+    ``SALTS`` times what the limit allows on the driver.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"),
                                                              F.lit(SALTS - 1).cast("long"))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 class Slots:

@@ -10,14 +10,40 @@ dimension rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparsefeat.config import broadcast_rows, materialize, run_dir, write_table
 
 
+def with_row_key(table: DataFrame, name: str) -> DataFrame:
+    """``table`` with a number for each row that is the same whenever the table is read.
+
+    It is a 64-bit hash of the row's file and place there.  A table that isn't read
+    from files as it stands is stored first.
+    """
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    try:
+        return table.withColumn(name, place)
+    except AnalysisException:
+        return write_table(table, f"{run_dir(table.sparkSession, 'rows')}/rows").withColumn(name, place)
+
+
+def by_row(rows: DataFrame, entries: list, lookup: Callable[[DataFrame], DataFrame], result: Column) -> DataFrame:
+    """``rows`` with ``result``, an aggregate over what ``lookup`` finds for each row's ``entries``.
+
+    Entries carry the number of their row instead of its columns, which would be sent
+    along with every single one.  A row without entries gets a null.
+    """
+    numbered = with_row_key(rows, "_row")
+    found = lookup(numbered.select("_row", *entries)).groupBy("_row").agg(result)
+    return numbered.join(found, "_row", "left").drop("_row")
+
+
 def lookup_join(facts: DataFrame, dim: DataFrame, keys: list[str], dim_rows: int,
                 how: str = "left") -> DataFrame:
     """Join ``facts`` to ``dim`` (unique on ``keys``), broadcasting only bounded sides.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparsefeat.functions.vectors import ones_like
 from sparsefeat.operators.dictionary import PAIR, Dictionary
-from sparsefeat.operators.joins import lookup_join
+from sparsefeat.operators.joins import by_row, lookup_join
 from sparsefeat.operators.local_tables import fits, index_lookup
 
 
@@ -26,16 +26,15 @@ def one_hot_indices(obs: DataFrame, dictionary: Dictionary, keys: list[str],
     """``keys, carry, indices``: ascending indices of the observation's known pairs.
 
     With a dictionary within the broadcast limit this is one projection.  A larger one is
-    joined, and the entries of an observation meet again by its ``keys``, which must be unique.
+    joined, and the entries of an observation meet again by its row.
     """
     if fits(obs, dictionary.size):
         return obs.select(*keys, *carry, index_lookup(dictionary)(F.col("feats")).alias("indices"))
-    entries = (obs.select(*keys, *carry, F.explode_outer("feats").alias("_p"))
-               .select(*keys, *carry, F.col("_p.feature_id").alias("feature_id"),
-                       F.col("_p.value").alias("value")))
-    joined = lookup_join(entries, dictionary.table, PAIR, dictionary.size, "left")
-    return joined.groupBy(*keys, *carry).agg(
-        F.sort_array(F.collect_set("idx")).alias("indices"))
+    found = by_row(obs.select(*keys, *carry, "feats"), [F.inline("feats")],
+                   lambda entries: lookup_join(entries.select("_row", *PAIR), dictionary.table.select(*PAIR, "idx"), PAIR,
+                                               dictionary.size),
+                   F.sort_array(F.collect_set("idx")).alias("indices"))
+    return found.select(*keys, *carry, F.coalesce("indices", F.array().cast("array<int>")).alias("indices"))
 
 
 def one_hot(obs: DataFrame, dictionary: Dictionary, keys: list[str],

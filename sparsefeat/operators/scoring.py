@@ -19,7 +19,7 @@ from sparsefeat.functions.hashing import digest_bucket
 from sparsefeat.functions.loss import clamped_sigmoid
 from sparsefeat.operators.dictionary import PAIR, Dictionary
 from sparsefeat.operators.hashing import buckets_of, digests_of, tokens_of
-from sparsefeat.operators.joins import lookup_join
+from sparsefeat.operators.joins import by_row, lookup_join
 from sparsefeat.operators.local_tables import fits, index_lookup, local_dot, local_model_dots
 
 
@@ -27,22 +27,16 @@ class InvalidModelError(ValueError):
     """A stored model does not fit its encoding."""
 
 
-def vector_entries(vectors: DataFrame, keys: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
-    """``keys, carry, idx, val``; a row with an empty vector keeps one NULL entry."""
-    return (vectors.select(*keys, *carry, F.explode_outer(
-        F.arrays_zip(F.col("indices"), F.col("values"))).alias("_e"))
-        .select(*keys, *carry, F.col("_e.indices").alias("idx"), F.col("_e.values").alias("val")))
-
-
 def dot_with_weights(vectors: DataFrame, weights: DataFrame, weight_rows: int,
                      keys: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
     """``keys, carry, dot``: sparse vector times a weight table ``idx, weight``."""
     if fits(vectors, weight_rows):
         return vectors.select(*keys, *carry, local_dot(weights)(F.col("indices"), F.col("values")).alias("dot"))
-    entries = vector_entries(vectors, keys, carry)
-    joined = lookup_join(entries, weights.select("idx", "weight"), ["idx"], weight_rows, "left")
-    return joined.groupBy(*keys, *carry).agg(
-        F.coalesce(F.sum(F.col("val") * F.col("weight")), F.lit(0.0)).alias("dot"))
+    found = by_row(vectors.select(*keys, *carry, "indices", "values"),
+                   [F.inline(F.arrays_zip(F.col("indices").alias("idx"), F.col("values").alias("val")))],
+                   lambda entries: lookup_join(entries, weights.select("idx", "weight"), ["idx"], weight_rows),
+                   F.sum(F.col("val") * F.col("weight")).alias("dot"))
+    return found.select(*keys, *carry, F.coalesce("dot", F.lit(0.0)).alias("dot"))
 
 
 def predict_proba(vectors: DataFrame, weights: DataFrame, weight_rows: int, intercept: float,

@@ -4,6 +4,9 @@ import math
 
 import pytest
 
+from sparsefeat.llm.common import salted_join
+from sparsefeat.operators import onehot
+from sparsefeat.operators.dictionary import Dictionary
 from sparsefeat.operators.joins import lookup_join
 from sparsefeat.plans.log_line_jobs import score_log_lines
 
@@ -43,3 +46,21 @@ def test_stored_model_scores_without_broadcasts(spark, data_root):
         spark.conf.unset("sparsefeat.broadcast.maxRows")
     assert want and got.keys() == want.keys()
     assert all(math.isclose(got[k], want[k], abs_tol=1e-12) for k in want)
+
+
+def test_entries_of_a_wide_encoding_carry_only_their_row(spark, no_broadcast, monkeypatch):
+    sent = []
+    monkeypatch.setattr(onehot, "lookup_join", lambda facts, *rest: sent.append(facts.columns) or lookup_join(facts, *rest))
+    obs = spark.createDataFrame([("a", 1.0, [(1, "x"), (2, "y"), (1, "z")]), ("b", 0.0, []), ("c", None, [(2, None)]), ("d", 1.0, None)],
+                                "name string, label double, feats array<struct<feature_id:int,value:string>>")
+    table = spark.createDataFrame([(2, "y", 0), (1, "x", 1)], "feature_id int, value string, idx int")
+    found = onehot.one_hot(obs, Dictionary(table, 2), ["name"]).orderBy("name").collect()
+    assert [(r.name, r.label, r.indices) for r in found] == [("a", 1.0, [0, 1]), ("b", 0.0, []), ("c", None, []), ("d", 1.0, [])]
+    assert sent == [["_row", "feature_id", "value"]]
+
+
+def test_repeated_lookup_rows_are_not_broadcast(spark):
+    rows = spark.range(100).withColumnRenamed("id", "n").selectExpr("n", "n % 3 AS k")
+    joined = salted_join(rows, spark.createDataFrame([(0, "a"), (1, "b")], "k long, v string"), ["k"], "n")
+    assert joined.filter("v IS NOT NULL").count() == 67
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
