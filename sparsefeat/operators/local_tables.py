@@ -32,6 +32,13 @@ def _flat(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return lists.value_lengths().fill_null(0).to_numpy(), lists.flatten()
 
 
+def ascending(rows: np.ndarray, idx: np.ndarray, n: int) -> pa.Array:
+    """The ascending distinct indices of each of ``n`` rows; ``rows`` tells whose each index is."""
+    found = np.unique(rows.astype(np.int64) << 32 | idx)
+    ends = np.searchsorted(found, np.arange(n + 1) << 32)
+    return pa.ListArray.from_arrays(ends.astype(np.int32), (found & 0xFFFFFFFF).astype(np.int32))
+
+
 def index_lookup(dictionary: Dictionary) -> Callable[[Column], Column]:
     """An expression for the ascending distinct indices of a list of pairs; unknown pairs are left out."""
     table = dictionary.table.select(_pair_key(F.col("feature_id"), F.col("value")).alias("key"), "idx").toArrow()
@@ -44,9 +51,7 @@ def index_lookup(dictionary: Dictionary) -> Callable[[Column], Column]:
         lengths, flat = _flat(keys)
         at = pc.index_in(flat, value_set=names)
         rows = np.repeat(np.arange(len(keys)), lengths)[at.is_valid().to_numpy(zero_copy_only=False)]
-        found = np.unique(rows << 32 | idx[at.drop_null().to_numpy()])
-        ends = np.searchsorted(found, np.arange(len(keys) + 1) << 32)
-        return pa.ListArray.from_arrays(ends.astype(np.int32), (found & 0xFFFFFFFF).astype(np.int32))
+        return ascending(rows, idx[at.drop_null().to_numpy()], len(keys))
 
     return lambda feats: indices(F.transform(feats, lambda p: _pair_key(p["feature_id"], p["value"])))
 

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from sparsefeat.functions.vectors import ones_like
+from sparsefeat.operators.block_lookup import found_in_blocks
 from sparsefeat.operators.dictionary import PAIR, Dictionary
-from sparsefeat.operators.joins import by_row, lookup_join
-from sparsefeat.operators.local_tables import fits, index_lookup
+from sparsefeat.operators.joins import lookup_join
+from sparsefeat.operators.local_tables import ascending, fits, index_lookup
 
 
 class UnknownPairError(ValueError):
@@ -26,15 +28,15 @@ def one_hot_indices(obs: DataFrame, dictionary: Dictionary, keys: list[str],
     """``keys, carry, indices``: ascending indices of the observation's known pairs.
 
     With a dictionary within the broadcast limit this is one projection.  A larger one is
-    joined, and the entries of an observation meet again by its row.
+    joined with the distinct pairs of each block of observations.
     """
     if fits(obs, dictionary.size):
         return obs.select(*keys, *carry, index_lookup(dictionary)(F.col("feats")).alias("indices"))
-    found = by_row(obs.select(*keys, *carry, "feats"), [F.inline("feats")],
-                   lambda entries: lookup_join(entries.select("_row", *PAIR), dictionary.table.select(*PAIR, "idx"), PAIR,
-                                               dictionary.size),
-                   F.sort_array(F.collect_set("idx")).alias("indices"))
-    return found.select(*keys, *carry, F.coalesce("indices", F.array().cast("array<int>")).alias("indices"))
+    return found_in_blocks(
+        obs.select(*keys, *carry, "feats"), "feats", PAIR,
+        lambda pairs: lookup_join(pairs.select("_row", *PAIR), dictionary.table.select(*PAIR, "idx"), PAIR, dictionary.size),
+        "idx", lambda block, rows, _, idx: ascending(rows, idx, len(block)), "indices",
+        ArrayType(IntegerType()))
 
 
 def one_hot(obs: DataFrame, dictionary: Dictionary, keys: list[str],

@@ -2,24 +2,27 @@
 
 Weights within the broadcast limit go to every task, and each vector is scored
 where it is, in one projection (see ``operators.local_tables``).  Under a wider
-model vectors are scored in long form: each stored entry is joined to the
-model's weight at its index, and the products are summed per row, with hot
-indices split off (see ``operators.joins``).  Either way an index without a
+model, the distinct indices of each block of vectors are joined to the model's
+weights, and the products are summed in the block (see ``operators.block_lookup``).  Either way an index without a
 weight adds 0, and an empty vector gives a dot product of 0 and a margin equal
 to the intercept.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from sparsefeat.config import broadcast_rows
 from sparsefeat.functions.hashing import digest_bucket
 from sparsefeat.functions.loss import clamped_sigmoid
+from sparsefeat.operators.block_lookup import found_in_blocks
 from sparsefeat.operators.dictionary import PAIR, Dictionary
 from sparsefeat.operators.hashing import buckets_of, digests_of, tokens_of
-from sparsefeat.operators.joins import by_row, lookup_join
+from sparsefeat.operators.joins import lookup_join
 from sparsefeat.operators.local_tables import fits, index_lookup, local_dot, local_model_dots
 
 
@@ -32,11 +35,15 @@ def dot_with_weights(vectors: DataFrame, weights: DataFrame, weight_rows: int,
     """``keys, carry, dot``: sparse vector times a weight table ``idx, weight``."""
     if fits(vectors, weight_rows):
         return vectors.select(*keys, *carry, local_dot(weights)(F.col("indices"), F.col("values")).alias("dot"))
-    found = by_row(vectors.select(*keys, *carry, "indices", "values"),
-                   [F.inline(F.arrays_zip(F.col("indices").alias("idx"), F.col("values").alias("val")))],
-                   lambda entries: lookup_join(entries, weights.select("idx", "weight"), ["idx"], weight_rows),
-                   F.sum(F.col("val") * F.col("weight")).alias("dot"))
-    return found.select(*keys, *carry, F.coalesce("dot", F.lit(0.0)).alias("dot"))
+    def summed(block: pa.Table, rows: np.ndarray, places: np.ndarray, weight: np.ndarray) -> pa.Array:
+        values = block["values"].combine_chunks().flatten().to_numpy()[places]
+        return pa.array(np.bincount(rows, weights=values * weight, minlength=len(block)), pa.float64())
+
+    found = found_in_blocks(
+        vectors.select(*keys, *carry, "values", "indices"), "indices", ["idx"],
+        lambda entries: lookup_join(entries, weights.select("idx", "weight"), ["idx"], weight_rows),
+        "weight", summed, "dot", DoubleType())
+    return found.select(*keys, *carry, "dot")
 
 
 def predict_proba(vectors: DataFrame, weights: DataFrame, weight_rows: int, intercept: float,

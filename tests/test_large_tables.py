@@ -2,10 +2,11 @@
 
 import math
 
+import pyarrow as pa
 import pytest
 
 from sparsefeat.llm.common import salted_join
-from sparsefeat.operators import onehot
+from sparsefeat.operators import block_lookup, onehot
 from sparsefeat.operators.dictionary import Dictionary
 from sparsefeat.operators.joins import lookup_join
 from sparsefeat.plans.log_line_jobs import score_log_lines
@@ -64,3 +65,24 @@ def test_repeated_lookup_rows_are_not_broadcast(spark):
     joined = salted_join(rows, spark.createDataFrame([(0, "a"), (1, "b")], "k long, v string"), ["k"], "n")
     assert joined.filter("v IS NOT NULL").count() == 67
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_block_looks_up_each_distinct_pair_once(spark, no_broadcast, monkeypatch):
+    sent = []
+    monkeypatch.setattr(onehot, "lookup_join", lambda facts, *rest: sent.append(facts.count()) or lookup_join(facts, *rest))
+    obs = spark.range(0, 100, 1, 1).selectExpr("id", "array(named_struct('feature_id', 1, 'value', 'x'), "
+                                               "named_struct('feature_id', 2, 'value', string(id % 2))) AS feats")
+    table = spark.createDataFrame([(1, "x", 0), (2, "1", 1)], "feature_id int, value string, idx int")
+    found = onehot.one_hot(obs, Dictionary(table, 2), ["id"], ()).collect()
+    assert {r.id: r.indices for r in found} == {i: [0, 1] if i % 2 else [0] for i in range(100)}
+    assert sent == [3]
+
+
+def test_blocks_hold_all_rows_in_order(monkeypatch):
+    monkeypatch.setattr(block_lookup, "ELEMENTS_PER_BLOCK", 10)
+    lists = [[1] * n for n in (3, 0, 9, 25, 1, 4, 4, 2)] + [None]
+    batches = pa.table({"n": range(9), "x": pa.array(lists)}).to_batches(max_chunksize=4)
+    cut = list(block_lookup._cut(iter(batches), "x"))
+    assert [n for batch in cut for n in batch.column("n").to_pylist()] == list(range(9))
+    assert all(len(batch.column("x").flatten()) < 10 + max(map(len, batch.column("x").drop_null().to_pylist())) for batch in cut)
+    assert len(cut) > 2
