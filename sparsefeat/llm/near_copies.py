@@ -161,11 +161,16 @@ def _shared_prefixes(documents: DataFrame, like: Likeness, folder: str) -> DataF
 
 
 def _meetings(members: DataFrame) -> DataFrame:
-    """Which sets meet in which block: ``(group, i, j, set)`` for groups of ``n`` sets."""
+    """Which sets meet in which block: ``(group, i, j, set)`` for groups of ``n`` sets.
+
+    Spark's estimate of the size leaves out that a set is listed for every block, so a broadcast
+    is ruled out: of a large group, it would gather many times what the limit allows on the driver.
+    """
     blocks_ = F.ceil(F.col("n") / BLOCK)
     return (members.withColumn("block", F.pmod(F.xxhash64("set", F.lit(1)), blocks_))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks_ - 1)))
-            .select("group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "set"))
+            .select("group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "set")
+            .hint("merge"))
 
 
 def parities(ngrams: np.ndarray, order: int) -> np.ndarray:
