@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sparsefeat.config import run_dir, write_table
 from sparsefeat.llm import decontamination, near_copies, pieces, queries, secrets, toxicity
-from sparsefeat.llm.common import free_name, id_remainder, parted, salted_join, without
+from sparsefeat.llm.common import free_name, id_remainder, salted_join, without
 from sparsefeat.operators.joins import with_row_key
 from sparsefeat.sources.tables import read_table
 
@@ -55,19 +55,18 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Replace each secret in the texts by a mask; all rows stay, and null and empty texts stay as they are.
 
     Each distinct text is scanned once, and what was found is written to a ledger of
-    contents.  Only rows that may hold a secret are joined with the findings.
+    contents.
     """
     row, spans = free_name(docs, "row"), free_name(docs, "spans")
     rows = with_row_key(docs, row)
     found = secrets.find_secrets(rows.select(F.col(row).alias("path"), F.lit(1).alias("version"), F.col("text").alias("content")))
     found = write_table(found.filter(F.size("spans") > 0).select(F.col("path").alias(row), F.col("spans").alias(spans)),
                         f"{run_dir(spark, 'secrets')}/rows")
-    suspects, clean = parted(rows, row, found)
     holds = F.col(spans).isNotNull()
-    masked = (suspects.join(found, row, "left")
+    masked = (rows.join(found, row, "left")
               .withColumn("text", F.when(holds, secrets.masked(F.col("text"), F.col(spans))).otherwise(F.col("text")))
               .withColumn("n_chars", F.when(holds, F.length("text").cast("long")).otherwise(F.col("n_chars"))))
-    return clean.select(*docs.columns).unionByName(masked.select(*docs.columns))
+    return masked.select(*docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
