@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparsefeat.config import broadcast_rows
+from sparsefeat.llm.words import span_hashes, text_bytes
 from sparsefeat.operators.dictionary import Dictionary
 
 
@@ -39,19 +40,53 @@ def ascending(rows: np.ndarray, idx: np.ndarray, n: int) -> pa.Array:
     return pa.ListArray.from_arrays(ends.astype(np.int32), (found & 0xFFFFFFFF).astype(np.int32))
 
 
+def _hashes(names: pa.Array) -> np.ndarray:
+    data, ends = text_bytes(names)
+    return span_hashes(data, ends[:-1], ends[1:], np.arange(256))
+
+
+class PairTable:
+    """The index of each known pair, in the order of their hashes: a batch costs the same however many are known."""
+
+    def __init__(self, names: pa.Array, idx: np.ndarray) -> None:
+        known = names.is_valid().to_numpy(zero_copy_only=False)
+        self.null = idx[~known][0] if not known.all() else -1
+        names, idx = names.drop_null(), idx[known]
+        hashes = _hashes(names)
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.names, self.idx = hashes[order], names.take(pa.array(order)), idx[order]
+
+    def of(self, names: pa.Array) -> np.ndarray:
+        """The index of each pair, -1 for unknown ones."""
+        encoded = names.dictionary_encode()
+        distinct = encoded.dictionary
+        hashes = _hashes(distinct)
+        found = np.full(len(distinct) + 1, -1, dtype=np.int64)
+        found[-1] = self.null
+        at, left = np.searchsorted(self.hashes, hashes), np.arange(len(distinct))
+        while True:
+            # Names with equal hashes stand side by side.
+            left = left[at[left] < len(self.hashes)]
+            left = left[self.hashes[at[left]] == hashes[left]]
+            if not len(left):
+                return found[encoded.indices.fill_null(len(distinct)).to_numpy()]
+            same = pc.equal(self.names.take(pa.array(at[left])), distinct.take(pa.array(left))).to_numpy(zero_copy_only=False)
+            found[left[same]] = self.idx[at[left[same]]]
+            left = left[~same]
+            at[left] += 1
+
+
 def index_lookup(dictionary: Dictionary) -> Callable[[Column], Column]:
     """An expression for the ascending distinct indices of a list of pairs; unknown pairs are left out."""
     table = dictionary.table.select(_pair_key(F.col("feature_id"), F.col("value")).alias("key"), "idx").toArrow()
     known = dictionary.table.sparkSession.sparkContext.broadcast(
-        (table["key"].combine_chunks(), table["idx"].to_numpy()))
+        PairTable(table["key"].combine_chunks(), table["idx"].to_numpy()))
 
     @F.arrow_udf("array<int>")
     def indices(keys: pa.Array) -> pa.Array:
-        names, idx = known.value
         lengths, flat = _flat(keys)
-        at = pc.index_in(flat, value_set=names)
-        rows = np.repeat(np.arange(len(keys)), lengths)[at.is_valid().to_numpy(zero_copy_only=False)]
-        return ascending(rows, idx[at.drop_null().to_numpy()], len(keys))
+        idx = known.value.of(flat)
+        return ascending(np.repeat(np.arange(len(keys)), lengths)[idx >= 0], idx[idx >= 0], len(keys))
 
     return lambda feats: indices(F.transform(feats, lambda p: _pair_key(p["feature_id"], p["value"])))
 

@@ -1,7 +1,10 @@
 """Lookups inside tasks against the joins that serve larger tables."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from sparsefeat.operators import local_tables
 from sparsefeat.operators.dictionary import Dictionary
 from sparsefeat.operators.onehot import one_hot
 from sparsefeat.operators.scoring import dot_with_weights, stored_model_dots
@@ -56,3 +59,12 @@ def test_stored_models(spark, observations, dictionary):
     local, joined = both_ways(spark, lambda: stored_model_dots(observations, ["row"], (), dictionary, models, weights,
                                                                models.collect(), 20))
     assert local == joined and len(local) == 9
+
+
+@pytest.mark.parametrize("equal", [False, True])
+def test_pairs_are_told_apart_even_if_their_hashes_are_equal(monkeypatch, equal):
+    if equal:
+        monkeypatch.setattr(local_tables, "_hashes", lambda names: np.zeros(len(names), np.uint64))
+    table = local_tables.PairTable(pa.array(["1:a", "1:b", "2:", "2:é"]), np.array([3, 0, 2, 1]))
+    assert table.of(pa.array(["2:é", "x", None, "1:a", "2:", "1:a", "1:b", ""])).tolist() == [1, -1, -1, 3, 2, 3, 0, -1]
+    assert local_tables.PairTable(pa.array([], pa.string()), np.array([], np.int64)).of(pa.array(["a"])).tolist() == [-1]
