@@ -34,7 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     # Only rows of groups with several are looked at further.
     shared = groups.groupBy("component_id").agg(F.count("*").alias("n")).filter("n > 1").select("component_id")
     members = (salted_join(groups, shared, ["component_id"], "row", "inner")
-               .join(rows.select(F.col(row).alias("row"), F.col("doc_id").alias("id")), "row"))
+               .join(rows.select(F.col(row).alias("row"), F.col("doc_id").alias("id")).hint("merge"), "row"))
     members = write_table(members, f"{run_dir(spark, 'near-copy-groups')}/members")
     first = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "row")).alias("first")
     copies = (salted_join(members, members.groupBy("component_id").agg(first), ["component_id"], "row", "inner")

@@ -56,7 +56,7 @@ def parted(table: DataFrame, key: str, chosen: DataFrame) -> tuple[DataFrame, Da
 def without(table: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     """The rows of ``table`` whose ``key`` isn't among those of ``dropped``, a table of just that column."""
     suspects, others = parted(table, key, dropped)
-    return others.unionByName(suspects.join(dropped, key, "left_anti"))
+    return others.unionByName(suspects.join(dropped.hint("merge"), key, "left_anti"))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str,

@@ -12,6 +12,9 @@ under all orders are compared by their sets.
 Equal sets are one node from the start.  Groups of candidates are compared in square
 blocks of bounded size, and each block returns only as many links as keep its
 documents together, so no group becomes one task and no group lists all its pairs.
+
+All tables joined here grow with the documents, so none is broadcast: several at once, each just
+below Spark's limit and larger once it is a hash table, would fill the memory of Spark's driver.
 """
 
 from __future__ import annotations
@@ -152,12 +155,12 @@ def _shared_prefixes(documents: DataFrame, like: Likeness, folder: str) -> DataF
     """``(group, set, n)`` for prefixes that ``n`` sets have, more than one; equal groups are one."""
     repeated = write_table(_prefix_rows(documents, like).groupBy("key").count().filter(F.col("count") > 1).select("key"),
                            f"{folder}/keys")
-    rows = write_table(_prefix_rows(documents, like, Slots(F.col("key"), repeated)).join(repeated, "key").distinct(),
+    rows = write_table(_prefix_rows(documents, like, Slots(F.col("key"), repeated)).join(repeated.hint("merge"), "key").distinct(),
                        f"{folder}/prefixes")
     groups = (rows.groupBy("key").agg(F.count("*").alias("n"),
                                       F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("members"))
               .filter(F.col("n") > 1).groupBy("n", "members").agg(F.min("key").alias("key")))
-    return rows.join(groups.select("key", "n"), "key").withColumnRenamed("key", "group")
+    return rows.join(groups.select("key", "n").hint("merge"), "key").withColumnRenamed("key", "group")
 
 
 def _meetings(members: DataFrame) -> DataFrame:
@@ -242,7 +245,7 @@ def _spark_schema(fields: list[tuple[str, pa.DataType]]) -> str:
 def _ngrams(documents: DataFrame, sets: DataFrame, chosen_sets: DataFrame, width: int, describe,
             schema: list[tuple[str, pa.DataType]]) -> DataFrame:
     """``describe`` of each chosen set's n-grams, taken from one document for each set."""
-    first = (sets.join(chosen_sets.select("set").distinct(), "set", "left_semi")
+    first = (sets.join(chosen_sets.select("set").distinct().hint("merge"), "set", "left_semi")
              .groupBy("set").agg(F.min("doc_id").alias("doc_id")))
     wanted = Slots(F.col("doc_id"), first)
 
@@ -262,7 +265,7 @@ def _ngrams(documents: DataFrame, sets: DataFrame, chosen_sets: DataFrame, width
                 yield pa.RecordBatch.from_pylist([{"set": name, **describe(s)} for name, s in found], schema=fields)
 
     texts = (documents.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
-             .mapInArrow(chosen, "doc_id long, text string").join(first, "doc_id"))
+             .mapInArrow(chosen, "doc_id long, text string").join(first.hint("merge"), "doc_id"))
     return texts.select("set", "text").mapInArrow(hashed, _spark_schema(schema))
 
 
@@ -307,7 +310,7 @@ def near_copies(documents: DataFrame, like: Likeness = Likeness()) -> DataFrame:
         [np.frombuffer(x.as_py(), np.uint64) for x in table["ngrams"]], like))
     components = connected_components(write_table(edges, f"{folder}/links"))
     least = sets.filter("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("least"))
-    named = (least.join(components.withColumnRenamed("node", "set"), "set", "left")
+    named = (least.join(components.withColumnRenamed("node", "set").hint("merge"), "set", "left")
              .withColumn("component", F.coalesce("component", "set")))
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
     classes = salted_join(named.select("set", "component"), smallest, ["component"], "set").select("set", "component_id")
