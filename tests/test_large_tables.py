@@ -86,3 +86,9 @@ def test_blocks_hold_all_rows_in_order(monkeypatch):
     assert [n for batch in cut for n in batch.column("n").to_pylist()] == list(range(9))
     assert all(len(batch.column("x").flatten()) < 10 + max(map(len, batch.column("x").drop_null().to_pylist())) for batch in cut)
     assert len(cut) > 2
+
+
+def test_rows_of_a_block_travel_as_one(spark):
+    rows = spark.range(0, 100, 1, 1).selectExpr("id", "array(id % 3, NULL) AS x")
+    blocks = block_lookup._blocks(rows, "x").collect()
+    assert [sorted(b["_elements"]) for b in blocks] == [[0, 1, 2]]
