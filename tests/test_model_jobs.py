@@ -6,7 +6,8 @@ import math
 import numpy as np
 import pytest
 
-from sparsefeat.plans import impression_jobs, log_line_jobs as jobs
+from sparsefeat.operators import onehot
+from sparsefeat.plans import impression_jobs, log_line_jobs as jobs, model_jobs
 from tests.test_logistic import brute_force
 
 SHORT = {"iterations": 3, "step": 2.0}
@@ -94,3 +95,21 @@ def test_impressions_report_agrees_with_its_stored_model(spark, data_root, scrat
         own = [v for v in vectors if v.split == r.split]
         losses = [loss(1 / (1 + math.exp(-(sum(w[i] for i in v.indices) + w[-1]))), v.label) for v in own]
         assert r.rows == len(own) and abs(r.model_loss - np.mean(losses)) < 1e-9
+
+
+@pytest.fixture()
+def with_new_files(spark, log, tmp_path):
+    """A folder with the made-up lines and two made-up files."""
+    at = dt.datetime(2026, 9, 8)
+    files = [(f"{name}.tsv", at, "\n".join(f"{int(k % 3 == 0)}\t{k % 4}\tc{k % 6}\t{name}{k % 11}" for k in range(40))) for name in "bc"]
+    spark.createDataFrame(files, "file_name string, received_at timestamp, content string").write.parquet(f"{tmp_path}/log_files.parquet")
+    spark.read.parquet(f"{log[0]}/log_lines.parquet").write.parquet(f"{tmp_path}/log_lines.parquet")
+    return str(tmp_path)
+
+
+def test_a_refresh_encodes_only_new_lines(spark, with_new_files, monkeypatch):
+    encoded = []
+    monkeypatch.setattr(model_jobs, "one_hot_lines", lambda lines, *rest: encoded.append(lines.count()) or onehot.one_hot(
+        lines, rest[0], model_jobs.LINE_KEY, ("split", "label")))
+    rows = model_jobs.daily_model_refresh(spark, with_new_files, iterations=2).collect()
+    assert encoded == [80] and sum(r.rows for r in rows) == 80
