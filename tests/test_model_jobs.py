@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from sparsefeat.operators import onehot
+from sparsefeat.operators import block_lookup, onehot
 from sparsefeat.plans import impression_jobs, log_line_jobs as jobs, model_jobs
 from tests.test_logistic import brute_force
 
@@ -107,6 +107,20 @@ def with_new_files(spark, log, tmp_path):
     return str(tmp_path)
 
 
+def test_folds_share_their_blocks(spark, with_new_files, monkeypatch):
+    made, train = [], model_jobs.train_logistic
+    monkeypatch.setattr(model_jobs, "train_logistic", lambda *args, **rest: train(*args, iterations=2, **rest))
+    want = {r.fold: r for r in model_jobs.cross_validation_report(spark, with_new_files, weights=(0.5, 0.5)).collect()}
+    monkeypatch.setattr(block_lookup, "_blocks", lambda rows, lists, make=block_lookup._blocks: made.append(lists) or make(rows, lists))
+    spark.conf.set("sparsefeat.broadcast.maxRows", "0")
+    try:
+        got = {r.fold: r for r in model_jobs.cross_validation_report(spark, with_new_files, weights=(0.5, 0.5)).collect()}
+    finally:
+        spark.conf.unset("sparsefeat.broadcast.maxRows")
+    assert set(got) == set(want) == {0, 1} and made.count("feats") == 1
+    assert all(np.allclose(got[k], want[k], atol=1e-10) for k in want)
+
+
 def test_a_refresh_encodes_only_new_lines(spark, with_new_files, monkeypatch):
     encoded = []
     monkeypatch.setattr(model_jobs, "one_hot_lines", lambda lines, *rest: encoded.append(lines.count()) or onehot.one_hot(
